@@ -1,0 +1,255 @@
+"""Load pipelines: raw -> silver -> gold, partial reloads and the KPI reports.
+
+These are ordinary functions chaining Spark reads and writes. Each stored
+table is replaced as a whole, so a rerun after a stopped run ends with
+exactly the tables one clean run stores. Silver is stored (not fused into
+the gold plan) so gold can be rebuilt, and single silver tables reloaded,
+without touching the rest.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import logging
+import time
+from dataclasses import dataclass, field
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+
+from ..sources.raw import read_raw
+from ..sources.schemas import RAW_TABLES
+from ..sources.warehouse import Warehouse
+from . import gold, kpi
+from .silver import SILVER_BUILDS, build_silver
+
+log = logging.getLogger(__name__)
+
+SILVER = "silver"
+GOLD = "gold"
+REPORTS = "reports"
+
+
+@dataclass
+class LoadResult:
+    """What a load stored: rows per table, orphan counts and elapsed time."""
+
+    rows: list[tuple]
+    schema: str
+    orphans: dict = field(default_factory=dict)
+    elapsed_seconds: float = 0.0
+
+    def to_df(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(self.rows, self.schema)
+
+
+def _warehouse(spark: SparkSession, warehouse) -> Warehouse:
+    return warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
+
+
+def _resolve_times(as_of, load_ts):
+    load_ts = load_ts or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    as_of = as_of or load_ts.date()
+    return as_of, load_ts
+
+
+def _load_silver_table(spark, raw_dir, wh: Warehouse, table: str, as_of, load_ts) -> int:
+    raw = read_raw(spark, raw_dir, table)
+    return wh.write(build_silver(table, raw, as_of=as_of, load_ts=load_ts), SILVER, table)
+
+
+def silver_load(spark: SparkSession, raw_dir: str, warehouse, as_of=None,
+                load_ts=None) -> LoadResult:
+    """Clean the six raw tables into six stored silver tables."""
+    started = time.monotonic()
+    wh = _warehouse(spark, warehouse)
+    wh.checkpoints()
+    as_of, load_ts = _resolve_times(as_of, load_ts)
+    rows = []
+    for table, (summary_name, _) in SILVER_BUILDS.items():
+        n = _load_silver_table(spark, raw_dir, wh, table, as_of, load_ts)
+        log.info("silver %s: %d rows", table, n)
+        rows.append((summary_name, n))
+    return LoadResult(rows, "name string, rows bigint",
+                      elapsed_seconds=time.monotonic() - started)
+
+
+def gold_reload(spark: SparkSession, warehouse, load_ts=None,
+                detect_hot_keys: bool = True) -> LoadResult:
+    """Rebuild the gold tables from stored silver; silver is left unchanged.
+
+    Both dimensions are stored before the fact is keyed against the stored
+    copies. The keyed lines are persisted once and written twice: kept
+    lines to ``fact_sales`` and unkeyed ones to ``rejected_sales`` beside it.
+    """
+    started = time.monotonic()
+    wh = _warehouse(spark, warehouse)
+    wh.checkpoints()
+    _, load_ts = _resolve_times(None, load_ts)
+    s = {t: wh.read(SILVER, t) for t in RAW_TABLES}
+
+    n_cust = wh.write(
+        gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"],
+                           load_ts=load_ts), GOLD, "dim_customers")
+    n_prod = wh.write(
+        gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], load_ts=load_ts),
+        GOLD, "dim_products")
+
+    resolved = gold.resolve_keys(
+        s["crm_sales_details"], wh.read(GOLD, "dim_customers"), wh.read(GOLD, "dim_products"),
+        detect_hot_keys=detect_hot_keys,
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_fact = wh.write(gold.fact_rows(resolved, load_ts), GOLD, "fact_sales")
+        wh.write(gold.rejected_rows(resolved, load_ts), GOLD, "rejected_sales")
+    finally:
+        resolved.unpersist()
+
+    orphans = gold.orphan_report(wh.read(GOLD, "rejected_sales")).first().asDict()
+    if orphans["skipped"]:
+        log.warning("fact load skipped %d lines (%d unknown customers, %d unknown products)",
+                    orphans["skipped"], orphans["missing_customers"], orphans["missing_products"])
+    elapsed = time.monotonic() - started
+    log.info("gold load took %.1f s", elapsed)
+    rows = [("dim_customers", n_cust), ("dim_products", n_prod), ("fact_sales", n_fact)]
+    return LoadResult(rows, "name string, rows bigint", orphans, elapsed)
+
+
+def full_load(spark: SparkSession, raw_dir: str, warehouse, as_of=None, load_ts=None,
+              detect_hot_keys: bool = True) -> LoadResult:
+    """Refresh silver then gold; nine rows of (layer, table_name, rows).
+
+    Any error stops the run and propagates.
+    """
+    started = time.monotonic()
+    as_of, load_ts = _resolve_times(as_of, load_ts)
+    silver = silver_load(spark, raw_dir, warehouse, as_of=as_of, load_ts=load_ts)
+    golds = gold_reload(spark, warehouse, load_ts=load_ts, detect_hot_keys=detect_hot_keys)
+    names = dict(zip([v[0] for v in SILVER_BUILDS.values()], SILVER_BUILDS))
+    rows = [(SILVER, names[name], n) for name, n in silver.rows]
+    rows += [(GOLD, name, n) for name, n in golds.rows]
+    elapsed = time.monotonic() - started
+    log.info("full load took %.1f s", elapsed)
+    return LoadResult(rows, "layer string, table_name string, rows bigint", golds.orphans,
+                      elapsed)
+
+
+def single_table_reload(spark: SparkSession, raw_dir: str, warehouse, table_name: str,
+                        as_of=None, load_ts=None) -> LoadResult:
+    """Reload one silver table by its raw name; everything else is untouched.
+
+    An unknown name raises before anything is read or written.
+    """
+    if table_name not in SILVER_BUILDS:
+        raise ValueError(
+            f"unknown table {table_name!r}; valid names: {', '.join(SILVER_BUILDS)}")
+    started = time.monotonic()
+    wh = _warehouse(spark, warehouse)
+    wh.checkpoints()
+    as_of, load_ts = _resolve_times(as_of, load_ts)
+    n = _load_silver_table(spark, raw_dir, wh, table_name, as_of, load_ts)
+    return LoadResult([(table_name, n)], "table_name string, rows bigint",
+                      elapsed_seconds=time.monotonic() - started)
+
+
+def gold_tables(spark: SparkSession, warehouse) -> dict[str, DataFrame]:
+    wh = _warehouse(spark, warehouse)
+    return {t: wh.read(GOLD, t) for t in ("dim_customers", "dim_products", "fact_sales")}
+
+
+def report_tables(fact: DataFrame, products: DataFrame, customers: DataFrame) -> dict:
+    """The nine reports, each a mapping of table name -> DataFrame builder.
+
+    Category, country and month aggregates are shared between the reports
+    that read them (built lazily once per report run).
+    """
+    shared: dict[str, DataFrame] = {}
+
+    def by_category():
+        if "category" not in shared:
+            shared["category"] = kpi.category_revenue(fact, products).persist()
+        return shared["category"]
+
+    def by_country():
+        if "country" not in shared:
+            shared["country"] = kpi.country_revenue(fact, customers).persist()
+        return shared["country"]
+
+    def by_month():
+        if "month" not in shared:
+            shared["month"] = kpi.monthly(fact).persist()
+        return shared["month"]
+
+    reports = {
+        "kpi_dashboard_summary": {
+            "kpi_summary_totals": lambda: kpi.kpi_summary_totals(fact),
+            "kpi_top_category": lambda: kpi.kpi_top_category(fact, products, by_category()),
+            "kpi_top_country": lambda: kpi.kpi_top_country(fact, customers, by_country()),
+            "kpi_top5_categories": lambda: kpi.kpi_top5_categories(fact, products, by_category()),
+            "kpi_top5_countries": lambda: kpi.kpi_top5_countries(fact, customers, by_country()),
+            "kpi_monthly_revenue": lambda: kpi.kpi_monthly_revenue(fact, by_month()),
+        },
+        "kpi_sales_by_category": {
+            "kpi_sales_by_category": lambda: kpi.kpi_sales_by_category(fact, products,
+                                                                        by_category())},
+        "kpi_sales_by_country": {
+            "kpi_sales_by_country": lambda: kpi.kpi_sales_by_country(fact, customers,
+                                                                      by_country())},
+        "kpi_sales_over_time": {
+            "kpi_sales_over_time": lambda: kpi.kpi_sales_over_time(fact, by_month())},
+        "kpi_top_products": {"kpi_top_products": lambda: kpi.kpi_top_products(fact, products)},
+        "kpi_top_customers": {
+            "kpi_top_customers": lambda: kpi.kpi_top_customers(fact, customers)},
+        "kpi_sales_by_gender": {
+            "kpi_sales_by_gender": lambda: kpi.kpi_sales_by_gender(fact, customers)},
+        "kpi_sales_by_product_line": {
+            "kpi_sales_by_product_line": lambda: kpi.kpi_sales_by_product_line(fact, products)},
+        "kpi_sales_by_marital_status": {
+            "kpi_sales_by_marital_status": lambda: kpi.kpi_sales_by_marital_status(
+                fact, customers)},
+    }
+    return reports, shared
+
+
+def kpi_reports(spark: SparkSession, warehouse, output=None) -> list[tuple[str, str]]:
+    """Run the nine reports over stored gold, storing every result table.
+
+    Returns (report, status) pairs; a failing report is recorded as
+    'failed' and the others still run.
+    """
+    wh = _warehouse(spark, warehouse)
+    out = _warehouse(spark, output) if output is not None else wh
+    statuses = []
+    try:
+        g = gold_tables(spark, wh)
+        reports, shared = report_tables(g["fact_sales"], g["dim_products"], g["dim_customers"])
+    except Exception:
+        log.exception("gold tables could not be read")
+        return [(name, "failed") for name in REPORT_NAMES]
+    try:
+        for report, tables in reports.items():
+            try:
+                for table, build in tables.items():
+                    out.write(build(), f"{REPORTS}/{report}", table)
+                statuses.append((report, "ok"))
+            except Exception:
+                log.exception("report %s failed", report)
+                statuses.append((report, "failed"))
+    finally:
+        for df in shared.values():
+            df.unpersist()
+    return statuses
+
+
+REPORT_NAMES = (
+    "kpi_dashboard_summary", "kpi_sales_by_category", "kpi_sales_by_country",
+    "kpi_sales_over_time", "kpi_top_products", "kpi_top_customers", "kpi_sales_by_gender",
+    "kpi_sales_by_product_line", "kpi_sales_by_marital_status",
+)
+
+
+def run_gold_sql(spark: SparkSession, warehouse, sql: str) -> DataFrame:
+    """Run caller SQL over the stored gold tables, registered as temp views."""
+    for name, df in gold_tables(spark, warehouse).items():
+        df.createOrReplaceTempView(name)
+    return spark.sql(sql)
