@@ -17,14 +17,23 @@ def parse_yyyymmdd(c) -> Column:
 
     Only values whose decimal text has exactly eight characters and names a
     real calendar day parse; NULL, 0, negatives, short values and
-    impossible days give NULL. ``try_to_date`` keeps ANSI mode from failing
-    the job on a bad value.
+    impossible days or months give NULL. The check is integer arithmetic
+    (year, month and day digits, then the month's length), which stays in
+    generated code and never fails under ANSI mode.
     """
     col = _col(c)
-    return F.when(
-        col.between(10000000, 99999999),
-        F.try_to_date(col.cast("string"), "yyyyMMdd"),
+    eight_digits = col.between(10000000, 99999999)
+    year = (col / 10000).cast("int")
+    month = ((col / 100).cast("int") % 100)
+    day = col % 100
+    first = F.make_date(
+        F.when(eight_digits, year).otherwise(F.lit(2000)),
+        F.when(month.between(1, 12), month).otherwise(F.lit(1)),
+        F.lit(1),
     )
+    valid = (eight_digits & month.between(1, 12) & (day >= 1)
+             & (day <= F.dayofmonth(F.last_day(first))))
+    return F.when(valid, F.date_add(first, (day - 1).cast("int")))
 
 
 def as_of_date(as_of: dt.date | str | None) -> Column:

@@ -6,8 +6,9 @@ customer with a tenth of all lines (or the NULL key) becomes one straggler
 task. ``lookup_join`` isolates such hot keys and salts them:
 
 - ``hot_keys`` finds keys holding at least ``min_share`` of a sample of the
-  probe side. At most ``1 / min_share`` keys can qualify, so the table is
-  bounded and safe to broadcast.
+  probe side. At most ``1 / min_share`` keys can qualify, so the list is
+  bounded whatever the data size and travels inside the plan as a literal
+  set.
 - Lines of hot keys (and NULL keys) get a salt in ``[0, buckets)`` spread
   round-robin; all other lines get salt 0.
 - Lookup rows of hot keys are replicated once per salt (bounded: hot keys
@@ -25,7 +26,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-HOT = "_hot"
 
 
 def hot_keys(
@@ -34,16 +34,30 @@ def hot_keys(
     min_share: float = 0.002,
     sample_fraction: float = 0.05,
     seed: int = 17,
-) -> DataFrame:
+) -> list:
     """Keys with at least ``min_share`` of a Bernoulli sample of ``df``.
 
-    NULL counts as a key. Returns one column named ``key``; at most
-    ``1 / min_share`` rows.
+    NULL counts as a key. Shares of distinct keys add up to at most 1, so
+    at most ``1 / min_share`` keys qualify; the returned list is bounded by
+    that number whatever the data size.
     """
     sample = df.select(key).sample(fraction=sample_fraction, seed=seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
     total = counts.select(F.sum("_c")).scalar()
-    return counts.where(F.col("_c") >= total * F.lit(min_share)).select(key)
+    hot = counts.where(F.col("_c") >= total * F.lit(min_share)).select(key)
+    limit = int(1 / min_share)
+    found = [r[0] for r in hot.limit(limit + 1).collect()]
+    if len(found) > limit:
+        raise AssertionError("more hot keys than shares allow")
+    return found
+
+
+def _is_hot(c, hot: list):
+    values = [v for v in hot if v is not None]
+    flag = F.col(c).isNull()
+    if values:
+        flag = flag | F.col(c).isin(values)
+    return flag
 
 
 def lookup_join(
@@ -53,7 +67,7 @@ def lookup_join(
     lookup_key: str,
     null_safe: bool = False,
     how: str = "left",
-    hot: DataFrame | None = None,
+    hot: list | None = None,
     buckets: int = 32,
 ) -> DataFrame:
     """Join ``probe`` to ``lookup`` (unique on ``lookup_key``) with salted hot keys.
@@ -67,31 +81,19 @@ def lookup_join(
     """
     if hot is None:
         hot = hot_keys(probe, probe_key)
-    hot_flags = F.broadcast(
-        hot.select(F.col(hot.columns[0]).alias("_hot_key"), F.lit(True).alias(HOT))
-    )
-
-    p_hot = probe.join(hot_flags, F.col(probe_key).eqNullSafe(F.col("_hot_key")), "left")
-    salted_probe = p_hot.withColumn(
+    salted_probe = probe.withColumn(
         SALT,
-        F.when(
-            F.col(HOT) | F.col(probe_key).isNull(),
-            F.pmod(F.monotonically_increasing_id(), F.lit(buckets)),
-        ).otherwise(F.lit(0)).cast("int"),
-    ).drop("_hot_key", HOT)
-
+        F.when(_is_hot(probe_key, hot), F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
+        .otherwise(F.lit(0)).cast("int"),
+    )
     lk = "_lookup_key"
-    renamed = lookup.withColumnRenamed(lookup_key, lk)
-    l_hot = renamed.join(hot_flags, F.col(lk).eqNullSafe(F.col("_hot_key")), "left")
-    salted_lookup = l_hot.withColumn(
-        SALT,
+    salted_lookup = lookup.withColumnRenamed(lookup_key, lk).withColumn(
+        "_lsalt",
         F.explode(
-            F.when(
-                F.col(HOT) | F.col(lk).isNull(),
-                F.sequence(F.lit(0), F.lit(buckets - 1)),
-            ).otherwise(F.array(F.lit(0)))
+            F.when(_is_hot(lk, hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
+            .otherwise(F.array(F.lit(0)))
         ),
-    ).drop("_hot_key", HOT).withColumnRenamed(SALT, "_lsalt")
+    )
 
     key_match = (
         F.col(probe_key).eqNullSafe(F.col(lk)) if null_safe

@@ -117,21 +117,26 @@ def product_key_map(dim: DataFrame) -> DataFrame:
     return dim.groupBy("product_number").agg(F.max("product_key").alias("product_key"))
 
 
+# Below this many sales lines a hot key cannot overload a task, so the
+# sampling pass that finds hot keys is skipped.
+SALTING_MIN_ROWS = 2_000_000
+
+
 def resolve_with_maps(sales: DataFrame, cmap: DataFrame, pmap: DataFrame,
-                      detect_hot_keys: bool = True) -> DataFrame:
+                      detect_hot_keys: bool | None = None) -> DataFrame:
     """Silver sales lines with ``customer_key`` and ``product_key`` (NULL when unknown).
 
     Customer ids match by plain equality (NULL matches nothing); product
     numbers match NULL-safely and exactly. Both lookups are salted for hot
     keys (``operators.lookup``), so one dominant customer or product does
-    not pile into one task.
+    not pile into one task. ``detect_hot_keys`` None detects them when the
+    input has at least ``SALTING_MIN_ROWS`` lines; NULL keys are always
+    spread.
     """
-    if detect_hot_keys:
-        cust_hot = hot_keys(sales, "sls_cust_id")
-        prod_hot = hot_keys(sales, "sls_prd_key")
-    else:
-        cust_hot = sales.select("sls_cust_id").where(F.lit(False))
-        prod_hot = sales.select("sls_prd_key").where(F.lit(False))
+    if detect_hot_keys is None:
+        detect_hot_keys = sales.count() >= SALTING_MIN_ROWS
+    cust_hot = hot_keys(sales, "sls_cust_id") if detect_hot_keys else []
+    prod_hot = hot_keys(sales, "sls_prd_key") if detect_hot_keys else []
     with_customer = lookup_join(sales, cmap, "sls_cust_id", "customer_id",
                                 null_safe=False, hot=cust_hot).drop("customer_id")
     return lookup_join(with_customer, pmap, "sls_prd_key", "product_number",
@@ -139,7 +144,7 @@ def resolve_with_maps(sales: DataFrame, cmap: DataFrame, pmap: DataFrame,
 
 
 def resolve_keys(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame,
-                 detect_hot_keys: bool = True) -> DataFrame:
+                 detect_hot_keys: bool | None = None) -> DataFrame:
     """Key silver sales lines against the stored dimensions through the key maps."""
     return resolve_with_maps(sales, customer_key_map(customers_dim),
                              product_key_map(products_dim), detect_hot_keys)
@@ -199,7 +204,7 @@ def orphan_report(rejected: DataFrame) -> DataFrame:
 
 
 def star_view(fact: DataFrame, products_dim: DataFrame, customers_dim: DataFrame,
-              detect_hot_keys: bool = True) -> DataFrame:
+              detect_hot_keys: bool | None = None) -> DataFrame:
     """Each fact line with its product and customer attributes.
 
     Dimension keys are unique, so each fact row yields one row. Both joins
@@ -211,14 +216,12 @@ def star_view(fact: DataFrame, products_dim: DataFrame, customers_dim: DataFrame
                              "country", "gender", "marital_status")
     f = fact.select("order_number", "order_date", "shipping_date", "due_date", "sales_amount",
                     "quantity", "price", "product_key", "customer_key")
-    hot_p = hot_keys(f, "product_key") if detect_hot_keys else None
-    hot_c = hot_keys(f, "customer_key") if detect_hot_keys else None
-    empty = f.select("product_key").where(F.lit(False))
-    with_p = lookup_join(f, p, "product_key", "product_key", how="inner",
-                         hot=hot_p if hot_p is not None else empty)
-    with_c = lookup_join(with_p, c, "customer_key", "customer_key", how="inner",
-                         hot=hot_c if hot_c is not None else empty.withColumnRenamed(
-                             "product_key", "customer_key"))
+    if detect_hot_keys is None:
+        detect_hot_keys = f.count() >= SALTING_MIN_ROWS
+    hot_p = hot_keys(f, "product_key") if detect_hot_keys else []
+    hot_c = hot_keys(f, "customer_key") if detect_hot_keys else []
+    with_p = lookup_join(f, p, "product_key", "product_key", how="inner", hot=hot_p)
+    with_c = lookup_join(with_p, c, "customer_key", "customer_key", how="inner", hot=hot_c)
     return with_c.select(
         "order_number", "order_date", "shipping_date", "due_date", "sales_amount", "quantity",
         "price", "product_key", "product_number", "product_name", "category", "subcategory",

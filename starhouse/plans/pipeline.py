@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -53,6 +54,17 @@ def _resolve_times(as_of, load_ts):
     return as_of, load_ts
 
 
+def run_concurrently(jobs: dict, max_workers: int = 6) -> dict:
+    """Run independent Spark jobs from driver threads; re-raise the first error.
+
+    Independent table builds then share the cluster instead of queueing,
+    which matters when some of them are small.
+    """
+    with ThreadPoolExecutor(max_workers=max_workers) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: future.result() for name, future in futures.items()}
+
+
 def _load_silver_table(spark, raw_dir, wh: Warehouse, table: str, as_of, load_ts) -> int:
     raw = read_raw(spark, raw_dir, table)
     return wh.write(build_silver(table, raw, as_of=as_of, load_ts=load_ts), SILVER, table)
@@ -65,17 +77,20 @@ def silver_load(spark: SparkSession, raw_dir: str, warehouse, as_of=None,
     wh = _warehouse(spark, warehouse)
     wh.checkpoints()
     as_of, load_ts = _resolve_times(as_of, load_ts)
+    counts = run_concurrently({
+        table: (lambda t=table: _load_silver_table(spark, raw_dir, wh, t, as_of, load_ts))
+        for table in SILVER_BUILDS
+    })
     rows = []
     for table, (summary_name, _) in SILVER_BUILDS.items():
-        n = _load_silver_table(spark, raw_dir, wh, table, as_of, load_ts)
-        log.info("silver %s: %d rows", table, n)
-        rows.append((summary_name, n))
+        log.info("silver %s: %d rows", table, counts[table])
+        rows.append((summary_name, counts[table]))
     return LoadResult(rows, "name string, rows bigint",
                       elapsed_seconds=time.monotonic() - started)
 
 
 def gold_reload(spark: SparkSession, warehouse, load_ts=None,
-                detect_hot_keys: bool = True) -> LoadResult:
+                detect_hot_keys: bool | None = None) -> LoadResult:
     """Rebuild the gold tables from stored silver; silver is left unchanged.
 
     Both dimensions are stored before the fact is keyed against the stored
@@ -88,12 +103,15 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
     _, load_ts = _resolve_times(None, load_ts)
     s = {t: wh.read(SILVER, t) for t in RAW_TABLES}
 
-    n_cust = wh.write(
-        gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"],
-                           load_ts=load_ts), GOLD, "dim_customers")
-    n_prod = wh.write(
-        gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], load_ts=load_ts),
-        GOLD, "dim_products")
+    dims = run_concurrently({
+        "dim_customers": lambda: wh.write(
+            gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"],
+                               load_ts=load_ts), GOLD, "dim_customers"),
+        "dim_products": lambda: wh.write(
+            gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], load_ts=load_ts),
+            GOLD, "dim_products"),
+    })
+    n_cust, n_prod = dims["dim_customers"], dims["dim_products"]
 
     resolved = gold.resolve_keys(
         s["crm_sales_details"], wh.read(GOLD, "dim_customers"), wh.read(GOLD, "dim_products"),
@@ -116,7 +134,7 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
 
 
 def full_load(spark: SparkSession, raw_dir: str, warehouse, as_of=None, load_ts=None,
-              detect_hot_keys: bool = True) -> LoadResult:
+              detect_hot_keys: bool | None = None) -> LoadResult:
     """Refresh silver then gold; nine rows of (layer, table_name, rows).
 
     Any error stops the run and propagates.

@@ -92,6 +92,7 @@ def run_fact_sales_stream(spark: SparkSession, source: str, dims: Warehouse, out
     cleaned = silver_sales(read_sales_stream(spark, source, max_files_per_trigger, file_glob))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         resolved = gold.resolve_with_maps(batch, cmap, pmap).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
@@ -101,6 +102,7 @@ def run_fact_sales_stream(spark: SparkSession, source: str, dims: Warehouse, out
                 join_path(out, "rejected", f"batch_id={batch_id}"))
         finally:
             resolved.unpersist()
+            batch.unpersist()
 
     writer = (cleaned.writeStream.foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))

@@ -137,3 +137,14 @@ def test_gold_sql(spark, raw, tmp_path):
     pipeline.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
     got = pipeline.run_gold_sql(spark, wh, "SELECT count(*) AS n FROM fact_sales").first().n
     assert got == 5
+
+
+def test_salted_fact_build_equals_plain(spark, data_dir, tmp_path):
+    raw = os.path.join(data_dir, "sf0.001")
+    salted = Warehouse(spark, str(tmp_path / "salted"))
+    plain = Warehouse(spark, str(tmp_path / "plain"))
+    pipeline.full_load(spark, raw, salted, as_of=sw.AS_OF, load_ts=LOAD_TS,
+                       detect_hot_keys=True)
+    pipeline.full_load(spark, raw, plain, as_of=sw.AS_OF, load_ts=LOAD_TS,
+                       detect_hot_keys=False)
+    assert snapshot(salted) == snapshot(plain)
