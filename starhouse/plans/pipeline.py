@@ -18,7 +18,7 @@ from dataclasses import dataclass, field
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from ..sources.raw import read_raw
+from ..sources.raw import as_source
 from ..sources.schemas import RAW_TABLES
 from ..sources.warehouse import Warehouse
 from . import gold, kpi
@@ -66,13 +66,17 @@ def run_concurrently(jobs: dict, max_workers: int = 6) -> dict:
 
 
 def _load_silver_table(spark, raw_dir, wh: Warehouse, table: str, as_of, load_ts) -> int:
-    raw = read_raw(spark, raw_dir, table)
+    raw = as_source(raw_dir).read(spark, table)
     return wh.write(build_silver(table, raw, as_of=as_of, load_ts=load_ts), SILVER, table)
 
 
-def silver_load(spark: SparkSession, raw_dir: str, warehouse, as_of=None,
+def silver_load(spark: SparkSession, raw_dir, warehouse, as_of=None,
                 load_ts=None) -> LoadResult:
-    """Clean the six raw tables into six stored silver tables."""
+    """Clean the six raw tables into six stored silver tables.
+
+    ``raw_dir`` is a folder of ``<table>.parquet`` extracts or any raw source
+    with a ``read(spark, table)`` method (for example ``jdbc.RawDatabase``).
+    """
     started = time.monotonic()
     wh = _warehouse(spark, warehouse)
     wh.checkpoints()

@@ -56,6 +56,21 @@ def read_all_raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
     return {t: read_raw(spark, raw_dir, t) for t in BRONZE}
 
 
+class RawFolder:
+    """Raw tables stored as ``<folder>/<table>.parquet``."""
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return read_raw(spark, self.folder, table)
+
+
+def as_source(raw):
+    """A folder path becomes a ``RawFolder``; objects with ``read`` pass through."""
+    return RawFolder(raw) if isinstance(raw, str) else raw
+
+
 def bronze_schema_check(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Per declared column: declared type, presence, type match and table rows.
 

@@ -148,3 +148,25 @@ def test_salted_fact_build_equals_plain(spark, data_dir, tmp_path):
     pipeline.full_load(spark, raw, plain, as_of=sw.AS_OF, load_ts=LOAD_TS,
                        detect_hot_keys=False)
     assert snapshot(salted) == snapshot(plain)
+
+
+def test_jdbc_reader_options():
+    from starhouse.sources.jdbc import RangeSplit, jdbc_options
+
+    opts = jdbc_options("jdbc:postgresql://db.example/warehouse", "crm_sales_details", "bronze",
+                        {"user": "etl"}, RangeSplit("sls_cust_id", 0, 1_000_000, 64))
+    assert opts["dbtable"] == "bronze.crm_sales_details"
+    assert opts["partitionColumn"] == "sls_cust_id" and opts["numPartitions"] == "64"
+    assert opts["customSchema"].startswith("sls_ord_num STRING, sls_prd_key STRING, "
+                                           "sls_cust_id BIGINT, sls_order_dt INT")
+    assert opts["user"] == "etl"
+    with pytest.raises(ValueError):
+        jdbc_options("jdbc:x", "sales")
+
+
+def test_load_from_a_raw_source_object(spark, raw, tmp_path):
+    from starhouse.sources.raw import RawFolder
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    result = pipeline.full_load(spark, RawFolder(raw), wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    assert [r[2] for r in result.rows] == [4, 5, 8, 3, 4, 2, 5, 4, 5]
