@@ -14,6 +14,8 @@ the time of the load.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import json
 import os
 import uuid
 
@@ -38,14 +40,64 @@ def _checkpoints(spark: SparkSession) -> None:
     ensure_checkpoint_dir(spark, join_path(warehouse_root(spark), "_checkpoints"))
 
 
+def _local(path: str) -> bool:
+    return "://" not in path and not path.startswith("file:")
+
+
+def _fingerprint(raw_dir: str) -> str | None:
+    """Digest of the raw inputs (paths, sizes, times), the run date and this code.
+
+    Only for local folders; None means the inputs cannot be fingerprinted.
+    """
+    if not _local(raw_dir):
+        return None
+    digest = hashlib.sha1(os.path.abspath(raw_dir).encode())
+    for table in raw_source.BRONZE:
+        path = raw_source.raw_path(raw_dir, table)
+        if not os.path.exists(path):
+            return None
+        for base, _, files in sorted(os.walk(path)) if os.path.isdir(path) else [("", [], [path])]:
+            for name in sorted(files):
+                st = os.stat(os.path.join(base, name))
+                digest.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode())
+    digest.update(_today().isoformat().encode())
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    for base, _, files in sorted(os.walk(package)):
+        for name in sorted(f for f in files if f.endswith(".py")):
+            with open(os.path.join(base, name), "rb") as fh:
+                digest.update(fh.read())
+    return digest.hexdigest()[:16]
+
+
 def built_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """Warehouse fully loaded from ``raw_dir``, built once per application."""
+    """Warehouse fully loaded from ``raw_dir``.
+
+    Built once per application. For local folders a completed build is
+    also reused across applications while the raw files, the run date and
+    this code are unchanged: a pointer file naming the finished warehouse is
+    written only after the full load succeeds.
+    """
     key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
-    if key not in _GOLD_BUILT:
-        wh = new_warehouse(spark, "warehouse")
-        pipeline.full_load(spark, raw_dir, wh)
-        _GOLD_BUILT[key] = wh.root
-    return Warehouse(spark, _GOLD_BUILT[key])
+    if key in _GOLD_BUILT:
+        return Warehouse(spark, _GOLD_BUILT[key])
+    root = warehouse_root(spark)
+    fp = _fingerprint(raw_dir) if _local(root) else None
+    pointer = os.path.join(root, f"warehouse-{fp}.json") if fp else None
+    if pointer and os.path.exists(pointer):
+        with open(pointer) as fh:
+            done = json.load(fh)["root"]
+        if os.path.isdir(os.path.join(done, "gold", "fact_sales")):
+            _GOLD_BUILT[key] = done
+            return Warehouse(spark, done)
+    wh = new_warehouse(spark, "warehouse")
+    pipeline.full_load(spark, raw_dir, wh)
+    if pointer:
+        staged = f"{pointer}.{uuid.uuid4().hex}"
+        with open(staged, "w") as fh:
+            json.dump({"root": wh.root, "raw_dir": os.path.abspath(raw_dir)}, fh)
+        os.replace(staged, pointer)
+    _GOLD_BUILT[key] = wh.root
+    return Warehouse(spark, wh.root)
 
 
 def _raw(spark, raw_dir, table) -> DataFrame:
