@@ -104,3 +104,22 @@ def lookup_join(
     if lookup_key == probe_key:
         return joined.drop(lk)
     return joined.withColumnRenamed(lk, lookup_key)
+
+
+def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
+                              right_key: str, buckets: int = 32) -> DataFrame:
+    """Plain-equality left join where NULL left keys do not pile into one task.
+
+    A NULL key never matches, but hashing sends every NULL-key row to the
+    same shuffle partition. Those rows get a salt in ``[0, buckets)``; all
+    other rows, and every right row, get salt 0, so matches are unchanged
+    and no right row is replicated.
+    """
+    salted = left.withColumn(
+        "_nsalt",
+        F.when(F.col(left_key).isNull(), F.pmod(F.monotonically_increasing_id(),
+                                                F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
+    )
+    r = right.withColumn("_rsalt", F.lit(0))
+    cond = (F.col(left_key) == F.col(right_key)) & (F.col("_nsalt") == F.col("_rsalt"))
+    return salted.join(r, cond, "left").drop("_nsalt", "_rsalt")
