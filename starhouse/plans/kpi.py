@@ -406,3 +406,24 @@ def kpi_display_labels(fact: DataFrame, products: DataFrame, customers: DataFram
              "item", "total_customers", L.count_label("total_customers")),
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def customer_cohorts(fact: DataFrame) -> DataFrame:
+    """Buyers grouped by the month of their first dated order, followed month by month.
+
+    One row per (cohort_month, order_month): customers, the distinct buyers
+    of the cohort who ordered that month; total_sales; months_since, whole
+    months from the cohort month. Lines are first reduced to one row per
+    (customer, month); the first month per customer is a window over that
+    customer's months only, so a dominant customer adds rows per month, not
+    per line.
+    """
+    per_month = _dated(fact).groupBy("customer_key", "month").agg(
+        _sum("sales_amount").alias("_sales"))
+    first = per_month.withColumn(
+        "cohort_month", F.min("month").over(Window.partitionBy("customer_key")))
+    return first.groupBy("cohort_month", F.col("month").alias("order_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum("_sales").alias("total_sales"),
+    ).withColumn("months_since",
+                 F.months_between("order_month", "cohort_month").cast("int"))

@@ -25,7 +25,7 @@ from ..config import ensure_checkpoint_dir, join_path, warehouse_root
 from ..functions import dates, measures, text
 from ..sources import raw as raw_source
 from ..sources.warehouse import Warehouse
-from . import gold, kpi, pipeline, silver
+from . import gold, kpi, pipeline, quality, silver
 
 _GOLD_BUILT: dict[tuple[str, str], str] = {}
 
@@ -468,9 +468,18 @@ def order_totals(spark, raw_dir):
     return kpi.order_totals(fact)
 
 
-def kpi_flagship(spark, raw_dir):
-    """Monthly revenue and distinct orders, from raw tables through the whole model."""
-    return kpi_sales_over_time(spark, raw_dir)
+def customer_cohorts(spark, raw_dir):
+    fact, _, _ = _gold(spark, raw_dir)
+    return kpi.customer_cohorts(fact)
+
+
+def repaired_sales_audit(spark, raw_dir):
+    return quality.repaired_sales_audit(_raw(spark, raw_dir, "crm_sales_details"))
+
+
+def product_version_history(spark, raw_dir):
+    return quality.product_version_history(
+        built_warehouse(spark, raw_dir).read("silver", "crm_prd_info"))
 
 
 

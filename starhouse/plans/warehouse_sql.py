@@ -456,3 +456,45 @@ SILVER_CATEGORIES_SQL = "WITH " + SILVER_CTES + "\nSELECT * FROM silver_categori
 DIM_CUSTOMERS_SQL = _with("SELECT * FROM dim_customers")
 DIM_PRODUCTS_SQL = _with("SELECT * FROM dim_products")
 FACT_SALES_SQL = _with("SELECT * FROM fact_sales")
+
+CUSTOMER_COHORTS_SQL = _with("""
+SELECT cohort_month, order_month, count(*) AS customers,
+       CAST(sum(sales) AS BIGINT) AS total_sales,
+       CAST(datediff('month', cohort_month, order_month) AS INTEGER) AS months_since
+FROM (SELECT customer_key, month AS order_month, sales,
+             min(month) OVER (PARTITION BY customer_key) AS cohort_month
+      FROM (SELECT customer_key, CAST(date_trunc('month', order_date) AS DATE) AS month,
+                   sum(sales_amount) AS sales
+            FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1, 2))
+GROUP BY cohort_month, order_month""")
+
+REPAIRED_SALES_AUDIT_SQL = f"""
+WITH flags AS (
+  SELECT sls_sales IS DISTINCT FROM {_AMOUNT.format(q='sls_quantity', p='sls_price')}
+           AS amount_recomputed,
+         sls_price IS NULL OR sls_price <= 0 AS price_derived,
+         sls_quantity IS NULL AS quantity_missing,
+         sls_order_dt IS NOT NULL AND ({_date('sls_order_dt')}) IS NULL AS order_date_nulled,
+         sls_ship_dt IS NOT NULL AND ({_date('sls_ship_dt')}) IS NULL AS ship_date_nulled,
+         sls_due_dt IS NOT NULL AND ({_date('sls_due_dt')}) IS NULL AS due_date_nulled
+  FROM crm_sales_details),
+counts AS (
+  SELECT count(*) AS n_all,
+         count(*) FILTER (WHERE amount_recomputed) AS amount_recomputed,
+         count(*) FILTER (WHERE price_derived) AS price_derived,
+         count(*) FILTER (WHERE quantity_missing) AS quantity_missing,
+         count(*) FILTER (WHERE order_date_nulled) AS order_date_nulled,
+         count(*) FILTER (WHERE ship_date_nulled) AS ship_date_nulled,
+         count(*) FILTER (WHERE due_date_nulled) AS due_date_nulled
+  FROM flags)
+SELECT rule, lines, CAST(lines AS DOUBLE) * 100.0 / nullif(n_all, 0) AS share_pct
+FROM counts UNPIVOT (lines FOR rule IN (amount_recomputed, price_derived, quantity_missing,
+                                        order_date_nulled, ship_date_nulled, due_date_nulled))"""
+
+PRODUCT_VERSION_HISTORY_SQL = "WITH " + SILVER_CTES + """
+SELECT prd_key AS product_number, count(*) AS versions, count(DISTINCT cat_id) AS category_ids,
+       min(prd_start_dt) AS first_start, max(prd_start_dt) AS last_start,
+       count(*) FILTER (WHERE prd_end_dt IS NULL) AS open_versions,
+       count(*) FILTER (WHERE prd_start_dt IS NULL) AS null_starts,
+       count(*) FILTER (WHERE prd_end_dt < prd_start_dt) AS inverted_ranges
+FROM silver_products GROUP BY prd_key"""
