@@ -61,3 +61,39 @@ def product_version_history(products: DataFrame) -> DataFrame:
     )
 
 
+
+
+def customer_profile_conflicts(customers: DataFrame, demographics: DataFrame,
+                               locations: DataFrame) -> DataFrame:
+    """Customer numbers whose ERP rows disagree on birth date, gender or country.
+
+    Each ERP table is first reduced to one row per customer number (row
+    count and distinct values), then both are joined to the CRM customer
+    numbers. Only numbers with more than one distinct birth date, gender or
+    country are returned; NULL counts as a value.
+    """
+    def distinct_with_null(c):
+        return (F.count_distinct(c) + F.max(F.when(F.col(c).isNull(), 1).otherwise(0)))
+
+    d = demographics.groupBy(F.col("cid").alias("_d_cid")).agg(
+        F.count(F.lit(1)).alias("demographic_rows"),
+        distinct_with_null("bdate").alias("birthdates"),
+        distinct_with_null("gen").alias("genders"),
+    )
+    loc = locations.groupBy(F.col("cid").alias("_l_cid")).agg(
+        F.count(F.lit(1)).alias("location_rows"),
+        distinct_with_null("cntry").alias("countries"),
+    )
+    numbers = customers.select(F.col("cst_key").alias("customer_number")).distinct()
+    joined = (numbers.join(d, F.col("customer_number") == F.col("_d_cid"), "left")
+              .join(loc, F.col("customer_number") == F.col("_l_cid"), "left"))
+    out = joined.select(
+        "customer_number",
+        F.coalesce("demographic_rows", F.lit(0)).cast("long").alias("demographic_rows"),
+        F.coalesce("birthdates", F.lit(0)).cast("long").alias("birthdates"),
+        F.coalesce("genders", F.lit(0)).cast("long").alias("genders"),
+        F.coalesce("location_rows", F.lit(0)).cast("long").alias("location_rows"),
+        F.coalesce("countries", F.lit(0)).cast("long").alias("countries"),
+    )
+    return out.where((F.col("birthdates") > 1) | (F.col("genders") > 1)
+                     | (F.col("countries") > 1))

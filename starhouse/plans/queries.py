@@ -477,6 +477,13 @@ def repaired_sales_audit(spark, raw_dir):
     return quality.repaired_sales_audit(_raw(spark, raw_dir, "crm_sales_details"))
 
 
+def customer_profile_conflicts(spark, raw_dir):
+    wh = built_warehouse(spark, raw_dir)
+    return quality.customer_profile_conflicts(
+        wh.read("silver", "crm_cust_info"), wh.read("silver", "erp_cust_az12"),
+        wh.read("silver", "erp_loc_a101"))
+
+
 def product_version_history(spark, raw_dir):
     return quality.product_version_history(
         built_warehouse(spark, raw_dir).read("silver", "crm_prd_info"))

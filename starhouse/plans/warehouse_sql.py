@@ -498,3 +498,20 @@ SELECT prd_key AS product_number, count(*) AS versions, count(DISTINCT cat_id) A
        count(*) FILTER (WHERE prd_start_dt IS NULL) AS null_starts,
        count(*) FILTER (WHERE prd_end_dt < prd_start_dt) AS inverted_ranges
 FROM silver_products GROUP BY prd_key"""
+
+CUSTOMER_PROFILE_CONFLICTS_SQL = "WITH " + SILVER_CTES + """,
+d AS (SELECT cid, count(*) AS demographic_rows,
+             count(DISTINCT bdate) + max(CASE WHEN bdate IS NULL THEN 1 ELSE 0 END) AS birthdates,
+             count(DISTINCT gen) + max(CASE WHEN gen IS NULL THEN 1 ELSE 0 END) AS genders
+      FROM silver_demographics GROUP BY cid),
+l AS (SELECT cid, count(*) AS location_rows,
+             count(DISTINCT cntry) + max(CASE WHEN cntry IS NULL THEN 1 ELSE 0 END) AS countries
+      FROM silver_locations GROUP BY cid),
+c AS (SELECT DISTINCT cst_key AS customer_number FROM silver_customers)
+SELECT customer_number, CAST(coalesce(demographic_rows, 0) AS BIGINT) AS demographic_rows,
+       CAST(coalesce(birthdates, 0) AS BIGINT) AS birthdates,
+       CAST(coalesce(genders, 0) AS BIGINT) AS genders,
+       CAST(coalesce(location_rows, 0) AS BIGINT) AS location_rows,
+       CAST(coalesce(countries, 0) AS BIGINT) AS countries
+FROM c LEFT JOIN d ON c.customer_number = d.cid LEFT JOIN l ON c.customer_number = l.cid
+WHERE coalesce(birthdates, 0) > 1 OR coalesce(genders, 0) > 1 OR coalesce(countries, 0) > 1"""
