@@ -169,7 +169,7 @@ def fact_rows(resolved: DataFrame, load_ts=None) -> DataFrame:
 
 
 def rejected_rows(resolved: DataFrame, load_ts=None) -> DataFrame:
-    """Lines left out of the fact, tagged with why (customer tested first)."""
+    """Keyed lines that lack a key, tagged with why (customer tested first)."""
     missing = resolved.where(F.col("customer_key").isNull() | F.col("product_key").isNull())
     out = missing.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
@@ -181,6 +181,39 @@ def rejected_rows(resolved: DataFrame, load_ts=None) -> DataFrame:
     return conform(out, GOLD["rejected_sales"])
 
 
+def unknown_key_lines(sales: DataFrame, cmap: DataFrame, pmap: DataFrame,
+                      load_ts=None) -> DataFrame:
+    """The lines ``resolve_with_maps`` leaves unkeyed, without keying every line.
+
+    The distinct customer ids and product numbers of the sales lines (map-
+    side aggregates of one column each) are anti-joined to the key maps,
+    giving the unknown ids and numbers. Lines are then flagged by joining to
+    those sets, which the planner broadcasts when their measured size
+    allows. Same rows and reasons as filtering the keyed lines.
+    """
+    ids = sales.select(F.col("sls_cust_id").alias("_id")).where(F.col("_id").isNotNull())
+    unknown_ids = ids.distinct().join(
+        cmap, F.col("_id") == F.col("customer_id"), "left_anti").withColumn("_uc", F.lit(True))
+    numbers = sales.select(F.col("sls_prd_key").alias("_pk")).distinct()
+    unknown_numbers = numbers.join(
+        pmap, F.col("_pk").eqNullSafe(F.col("product_number")), "left_anti"
+    ).withColumn("_up", F.lit(True))
+    flagged = (
+        left_join_spreading_nulls(sales, unknown_ids, "sls_cust_id", "_id")
+        .join(unknown_numbers, F.col("sls_prd_key").eqNullSafe(F.col("_pk")), "left")
+    )
+    no_customer = F.col("sls_cust_id").isNull() | F.col("_uc").isNotNull()
+    no_product = F.col("_up").isNotNull()
+    out = flagged.where(no_customer | no_product).select(
+        "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt",
+        "sls_due_dt", "sls_sales", "sls_quantity", "sls_price",
+        F.when(no_customer, F.lit(UNKNOWN_CUSTOMER)).otherwise(F.lit(UNKNOWN_PRODUCT))
+        .alias("reason"),
+        load_time(load_ts).alias("dwh_create_date"),
+    )
+    return conform(out, GOLD["rejected_sales"])
+
+
 def orphan_report(rejected: DataFrame) -> DataFrame:
     """Skipped lines and distinct unknown customers and products; zeros when none.
 

@@ -15,7 +15,6 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.raw import as_source
@@ -65,8 +64,22 @@ def run_concurrently(jobs: dict, max_workers: int = 6) -> dict:
         return {name: future.result() for name, future in futures.items()}
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread an input read in fewer partitions than the cluster has cores.
+
+    Few partitions means few (and small) files or row groups, so the
+    round-robin shuffle is cheap, and it keeps a one-file extract from
+    running its build, and every later read of the stored table, in one
+    task. Inputs with enough partitions are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _load_silver_table(spark, raw_dir, wh: Warehouse, table: str, as_of, load_ts) -> int:
-    raw = as_source(raw_dir).read(spark, table)
+    raw = spread_small_input(as_source(raw_dir).read(spark, table))
     return wh.write(build_silver(table, raw, as_of=as_of, load_ts=load_ts), SILVER, table)
 
 
@@ -98,8 +111,9 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
     """Rebuild the gold tables from stored silver; silver is left unchanged.
 
     Both dimensions are stored before the fact is keyed against the stored
-    copies. The keyed lines are persisted once and written twice: kept
-    lines to ``fact_sales`` and unkeyed ones to ``rejected_sales`` beside it.
+    copies. Keyed lines go to ``fact_sales``; lines lacking a key go to
+    ``rejected_sales`` beside it, found from the distinct unknown keys so
+    the lines are not keyed twice.
     """
     started = time.monotonic()
     wh = _warehouse(spark, warehouse)
@@ -117,15 +131,12 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
     })
     n_cust, n_prod = dims["dim_customers"], dims["dim_products"]
 
-    resolved = gold.resolve_keys(
-        s["crm_sales_details"], wh.read(GOLD, "dim_customers"), wh.read(GOLD, "dim_products"),
-        detect_hot_keys=detect_hot_keys,
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        n_fact = wh.write(gold.fact_rows(resolved, load_ts), GOLD, "fact_sales")
-        wh.write(gold.rejected_rows(resolved, load_ts), GOLD, "rejected_sales")
-    finally:
-        resolved.unpersist()
+    cmap = gold.customer_key_map(wh.read(GOLD, "dim_customers"))
+    pmap = gold.product_key_map(wh.read(GOLD, "dim_products"))
+    sales = s["crm_sales_details"]
+    resolved = gold.resolve_with_maps(sales, cmap, pmap, detect_hot_keys=detect_hot_keys)
+    n_fact = wh.write(gold.fact_rows(resolved, load_ts), GOLD, "fact_sales")
+    wh.write(gold.unknown_key_lines(sales, cmap, pmap, load_ts), GOLD, "rejected_sales")
 
     orphans = gold.orphan_report(wh.read(GOLD, "rejected_sales")).first().asDict()
     if orphans["skipped"]:
