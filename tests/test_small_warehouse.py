@@ -104,3 +104,11 @@ def test_shares_and_short_names(loaded):
     assert shares[0].share_pct == pytest.approx(230 * 100 / 360)
     gender = kpi.kpi_sales_by_gender(g["fact_sales"], g["dim_customers"]).collect()
     assert [round(r.customers_share_pct, 6) for r in gender] == [33.333333] * 3
+
+
+def test_top_customers_when_a_key_is_missing_from_the_dimension(loaded):
+    _, wh, _ = loaded
+    g = pipeline.gold_tables(wh.spark, wh)
+    partial = g["dim_customers"].where("customer_key <> 1")
+    got = [tuple(r) for r in kpi.kpi_top_customers(g["fact_sales"], partial).collect()]
+    assert got == [("Bo Lind", "United States", 100, 1), (None, "n/a", 30, 2)]
