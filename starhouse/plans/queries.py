@@ -14,6 +14,7 @@ the time of the load.
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import hashlib
 import json
 import os
@@ -74,28 +75,30 @@ def built_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
 
     Built once per application. For local folders a completed build is
     also reused across applications while the raw files, the run date and
-    this code are unchanged: a pointer file naming the finished warehouse is
-    written only after the full load succeeds.
+    this code are unchanged: a new pointer file naming the finished
+    warehouse is written only after the full load succeeds (nothing is
+    replaced or removed).
     """
     key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
     if key in _GOLD_BUILT:
         return Warehouse(spark, _GOLD_BUILT[key])
     root = warehouse_root(spark)
     fp = _fingerprint(raw_dir) if _local(root) else None
-    pointer = os.path.join(root, f"warehouse-{fp}.json") if fp else None
-    if pointer and os.path.exists(pointer):
-        with open(pointer) as fh:
-            done = json.load(fh)["root"]
-        if os.path.isdir(os.path.join(done, "gold", "fact_sales")):
-            _GOLD_BUILT[key] = done
-            return Warehouse(spark, done)
+    if fp:
+        for pointer in sorted(glob.glob(os.path.join(root, f"warehouse-{fp}-*.json"))):
+            with open(pointer) as fh:
+                done = json.load(fh)["root"]
+            if os.path.isdir(os.path.join(done, "gold", "fact_sales")):
+                _GOLD_BUILT[key] = done
+                return Warehouse(spark, done)
     wh = new_warehouse(spark, "warehouse")
     pipeline.full_load(spark, raw_dir, wh)
-    if pointer:
-        staged = f"{pointer}.{uuid.uuid4().hex}"
+    if fp:
+        tag = uuid.uuid4().hex[:12]
+        staged = os.path.join(root, f".warehouse-{fp}-{tag}.json.tmp")
         with open(staged, "w") as fh:
             json.dump({"root": wh.root, "raw_dir": os.path.abspath(raw_dir)}, fh)
-        os.replace(staged, pointer)
+        os.rename(staged, os.path.join(root, f"warehouse-{fp}-{tag}.json"))
     _GOLD_BUILT[key] = wh.root
     return Warehouse(spark, wh.root)
 
