@@ -121,21 +121,30 @@ def product_key_map(dim: DataFrame) -> DataFrame:
 SALTING_MIN_ROWS = 2_000_000
 
 
+def sales_hot_keys(sales: DataFrame, detect_hot_keys: bool | None = None):
+    """Hot customer ids and product numbers of ``sales`` (bounded lists).
+
+    ``detect_hot_keys`` None detects them when the input has at least
+    ``SALTING_MIN_ROWS`` lines; below that no key can overload a task.
+    """
+    if detect_hot_keys is None:
+        detect_hot_keys = sales.count() >= SALTING_MIN_ROWS
+    if not detect_hot_keys:
+        return [], []
+    return hot_keys(sales, "sls_cust_id"), hot_keys(sales, "sls_prd_key")
+
+
 def resolve_with_maps(sales: DataFrame, cmap: DataFrame, pmap: DataFrame,
-                      detect_hot_keys: bool | None = None) -> DataFrame:
+                      detect_hot_keys: bool | None = None, hot=None) -> DataFrame:
     """Silver sales lines with ``customer_key`` and ``product_key`` (NULL when unknown).
 
     Customer ids match by plain equality (NULL matches nothing); product
     numbers match NULL-safely and exactly. Both lookups are salted for hot
     keys (``operators.lookup``), so one dominant customer or product does
-    not pile into one task. ``detect_hot_keys`` None detects them when the
-    input has at least ``SALTING_MIN_ROWS`` lines; NULL keys are always
-    spread.
+    not pile into one task; NULL keys are always spread. ``hot`` is a pair
+    of hot-key lists from ``sales_hot_keys``, found here when not given.
     """
-    if detect_hot_keys is None:
-        detect_hot_keys = sales.count() >= SALTING_MIN_ROWS
-    cust_hot = hot_keys(sales, "sls_cust_id") if detect_hot_keys else []
-    prod_hot = hot_keys(sales, "sls_prd_key") if detect_hot_keys else []
+    cust_hot, prod_hot = hot if hot is not None else sales_hot_keys(sales, detect_hot_keys)
     with_customer = lookup_join(sales, cmap, "sls_cust_id", "customer_id",
                                 null_safe=False, hot=cust_hot).drop("customer_id")
     return lookup_join(with_customer, pmap, "sls_prd_key", "product_number",
@@ -182,15 +191,17 @@ def rejected_rows(resolved: DataFrame, load_ts=None) -> DataFrame:
 
 
 def unknown_key_lines(sales: DataFrame, cmap: DataFrame, pmap: DataFrame,
-                      load_ts=None) -> DataFrame:
+                      load_ts=None, hot=None) -> DataFrame:
     """The lines ``resolve_with_maps`` leaves unkeyed, without keying every line.
 
     The distinct customer ids and product numbers of the sales lines (map-
     side aggregates of one column each) are anti-joined to the key maps,
-    giving the unknown ids and numbers. Lines are then flagged by joining to
-    those sets, which the planner broadcasts when their measured size
-    allows. Same rows and reasons as filtering the keyed lines.
+    giving the unknown ids and numbers. Lines are then flagged by salted
+    lookups into those sets (each holds a key once), so NULL and hot keys
+    stay spread when the sets are too large to broadcast. Same rows and
+    reasons as filtering the keyed lines.
     """
+    cust_hot, prod_hot = hot if hot is not None else sales_hot_keys(sales)
     ids = sales.select(F.col("sls_cust_id").alias("_id")).where(F.col("_id").isNotNull())
     unknown_ids = ids.distinct().join(
         cmap, F.col("_id") == F.col("customer_id"), "left_anti").withColumn("_uc", F.lit(True))
@@ -198,10 +209,9 @@ def unknown_key_lines(sales: DataFrame, cmap: DataFrame, pmap: DataFrame,
     unknown_numbers = numbers.join(
         pmap, F.col("_pk").eqNullSafe(F.col("product_number")), "left_anti"
     ).withColumn("_up", F.lit(True))
-    flagged = (
-        left_join_spreading_nulls(sales, unknown_ids, "sls_cust_id", "_id")
-        .join(unknown_numbers, F.col("sls_prd_key").eqNullSafe(F.col("_pk")), "left")
-    )
+    flagged = lookup_join(
+        lookup_join(sales, unknown_ids, "sls_cust_id", "_id", hot=cust_hot),
+        unknown_numbers, "sls_prd_key", "_pk", null_safe=True, hot=prod_hot)
     no_customer = F.col("sls_cust_id").isNull() | F.col("_uc").isNotNull()
     no_product = F.col("_up").isNotNull()
     out = flagged.where(no_customer | no_product).select(

@@ -134,9 +134,11 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
     cmap = gold.customer_key_map(wh.read(GOLD, "dim_customers"))
     pmap = gold.product_key_map(wh.read(GOLD, "dim_products"))
     sales = s["crm_sales_details"]
-    resolved = gold.resolve_with_maps(sales, cmap, pmap, detect_hot_keys=detect_hot_keys)
+    hot = gold.sales_hot_keys(sales, detect_hot_keys)
+    resolved = gold.resolve_with_maps(sales, cmap, pmap, hot=hot)
     n_fact = wh.write(gold.fact_rows(resolved, load_ts), GOLD, "fact_sales")
-    wh.write(gold.unknown_key_lines(sales, cmap, pmap, load_ts), GOLD, "rejected_sales")
+    wh.write(gold.unknown_key_lines(sales, cmap, pmap, load_ts, hot=hot), GOLD,
+             "rejected_sales")
 
     orphans = gold.orphan_report(wh.read(GOLD, "rejected_sales")).first().asDict()
     if orphans["skipped"]:
