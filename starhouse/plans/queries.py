@@ -3,7 +3,7 @@
 ``raw_dir`` is a folder holding the six raw extracts as
 ``<table>.parquet``. Column rules and silver builds run straight off the raw
 tables. Gold queries run over a warehouse built from ``raw_dir`` by
-``pipeline.full_load`` once per Spark application, stored under the
+``loads.full_load`` once per Spark application, stored under the
 session's warehouse root (``config.warehouse_root``), and read back, the
 way a data team runs reports on stored gold.
 
@@ -26,7 +26,7 @@ from ..config import ensure_checkpoint_dir, join_path, warehouse_root
 from ..functions import dates, measures, text
 from ..sources import raw as raw_source
 from ..sources.warehouse import Warehouse
-from . import gold, kpi, pipeline, quality, silver
+from . import gold, kpi, loads, quality, silver
 
 _GOLD_BUILT: dict[tuple[str, str], str] = {}
 
@@ -92,7 +92,7 @@ def built_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
                 _GOLD_BUILT[key] = done
                 return Warehouse(spark, done)
     wh = new_warehouse(spark, "warehouse")
-    pipeline.full_load(spark, raw_dir, wh)
+    loads.full_load(spark, raw_dir, wh)
     if fp:
         tag = uuid.uuid4().hex[:12]
         staged = os.path.join(root, f".warehouse-{fp}-{tag}.json.tmp")
@@ -302,23 +302,23 @@ def product_number_conflicts(spark, raw_dir):
 
 
 def full_load(spark, raw_dir):
-    return pipeline.full_load(spark, raw_dir, new_warehouse(spark, "full-load")).to_df(spark)
+    return loads.full_load(spark, raw_dir, new_warehouse(spark, "full-load")).to_df(spark)
 
 
 def silver_load(spark, raw_dir):
-    return pipeline.silver_load(spark, raw_dir, new_warehouse(spark, "silver-load")).to_df(spark)
+    return loads.silver_load(spark, raw_dir, new_warehouse(spark, "silver-load")).to_df(spark)
 
 
 def gold_reload(spark, raw_dir):
     wh = new_warehouse(spark, "gold-reload")
-    pipeline.silver_load(spark, raw_dir, wh)
-    return pipeline.gold_reload(spark, wh).to_df(spark)
+    loads.silver_load(spark, raw_dir, wh)
+    return loads.gold_reload(spark, wh).to_df(spark)
 
 
 def kpi_reports(spark, raw_dir):
     wh = built_warehouse(spark, raw_dir)
     out = new_warehouse(spark, "reports")
-    statuses = pipeline.kpi_reports(spark, wh, out)
+    statuses = loads.kpi_reports(spark, wh, out)
     return spark.createDataFrame(statuses, "report string, status string")
 
 
@@ -335,7 +335,7 @@ ORDER BY order_year
 
 
 def ad_hoc_gold_query(spark, raw_dir, sql: str = EXAMPLE_GOLD_SQL):
-    return pipeline.run_gold_sql(spark, built_warehouse(spark, raw_dir), sql)
+    return loads.run_gold_sql(spark, built_warehouse(spark, raw_dir), sql)
 
 
 # ---- KPIs ------------------------------------------------------------------------
@@ -496,5 +496,5 @@ def product_version_history(spark, raw_dir):
 def single_table_reload(spark, raw_dir, table_name: str = "crm_sales_details"):
     """Load silver into a new warehouse, then reload ``table_name`` alone."""
     wh = new_warehouse(spark, "single-reload")
-    pipeline.silver_load(spark, raw_dir, wh)
-    return pipeline.single_table_reload(spark, raw_dir, wh, table_name).to_df(spark)
+    loads.silver_load(spark, raw_dir, wh)
+    return loads.single_table_reload(spark, raw_dir, wh, table_name).to_df(spark)

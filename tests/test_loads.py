@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import small_warehouse as sw
-from starhouse.plans import pipeline
+from starhouse.plans import loads
 from starhouse.sources.raw import SchemaMismatch, bronze_schema_check
 from starhouse.sources.warehouse import Warehouse
 
@@ -33,9 +33,9 @@ def raw(spark, tmp_path):
 
 def test_rerun_gives_the_same_rows(spark, raw, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    pipeline.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    loads.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
     first = snapshot(wh)
-    again = pipeline.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    again = loads.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
     assert snapshot(wh) == first
     assert [r[2] for r in again.rows] == [4, 5, 8, 3, 4, 2, 5, 4, 5]
 
@@ -43,9 +43,9 @@ def test_rerun_gives_the_same_rows(spark, raw, tmp_path):
 def test_rerun_after_a_stopped_run(spark, raw, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     clean = Warehouse(spark, str(tmp_path / "clean"))
-    pipeline.full_load(spark, raw, clean, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    loads.full_load(spark, raw, clean, as_of=sw.AS_OF, load_ts=LOAD_TS)
     # The stopped run left one silver table, a doubled dimension and a stray part file.
-    pipeline.single_table_reload(spark, raw, wh, "crm_cust_info", as_of=sw.AS_OF,
+    loads.single_table_reload(spark, raw, wh, "crm_cust_info", as_of=sw.AS_OF,
                                  load_ts=LOAD_TS)
     dims = clean.read("gold", "dim_customers")
     wh.write(dims.unionByName(dims), "gold", "dim_customers")
@@ -53,16 +53,16 @@ def test_rerun_after_a_stopped_run(spark, raw, tmp_path):
     os.makedirs(stray)
     with open(os.path.join(stray, "part-0.parquet"), "wb") as fh:
         fh.write(b"partial")
-    pipeline.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    loads.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
     assert snapshot(wh) == snapshot(clean)
 
 
 def test_gold_reload_leaves_silver_untouched(spark, raw, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    pipeline.silver_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    loads.silver_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
     before = {t: sorted(map(tuple, wh.read("silver", t).collect()), key=repr) for t in sw.RAW}
-    first = pipeline.gold_reload(spark, wh, load_ts=LOAD_TS)
-    second = pipeline.gold_reload(spark, wh, load_ts=LOAD_TS)
+    first = loads.gold_reload(spark, wh, load_ts=LOAD_TS)
+    second = loads.gold_reload(spark, wh, load_ts=LOAD_TS)
     after = {t: sorted(map(tuple, wh.read("silver", t).collect()), key=repr) for t in sw.RAW}
     assert before == after
     assert first.rows == second.rows == [("dim_customers", 5), ("dim_products", 4),
@@ -72,10 +72,10 @@ def test_gold_reload_leaves_silver_untouched(spark, raw, tmp_path):
 
 def test_single_table_reload(spark, raw, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    pipeline.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    loads.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
     before = snapshot(wh)
     later = dt.datetime(2025, 2, 1)
-    result = pipeline.single_table_reload(spark, raw, wh, "erp_loc_a101", load_ts=later)
+    result = loads.single_table_reload(spark, raw, wh, "erp_loc_a101", load_ts=later)
     assert result.rows == [("erp_loc_a101", 4)]
     after = snapshot(wh)
     changed = [k for k in before if before[k] != after[k]]
@@ -85,15 +85,15 @@ def test_single_table_reload(spark, raw, tmp_path):
 def test_single_table_reload_rejects_unknown_names(spark, raw, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     with pytest.raises(ValueError, match="crm_cust_info.*erp_px_cat_g1v2"):
-        pipeline.single_table_reload(spark, raw, wh, "CRM_CUST_INFO")
+        loads.single_table_reload(spark, raw, wh, "CRM_CUST_INFO")
     assert not os.path.exists(str(tmp_path / "wh"))
 
 
 def test_kpi_reports_continue_after_a_failure(spark, raw, tmp_path, monkeypatch):
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    pipeline.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
-    statuses = pipeline.kpi_reports(spark, wh, str(tmp_path / "out"))
-    assert statuses == [(n, "ok") for n in pipeline.REPORT_NAMES]
+    loads.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    statuses = loads.kpi_reports(spark, wh, str(tmp_path / "out"))
+    assert statuses == [(n, "ok") for n in loads.REPORT_NAMES]
     stored = Warehouse(spark, str(tmp_path / "out")).read(
         "reports/kpi_dashboard_summary", "kpi_top5_countries")
     assert stored.count() == 3
@@ -101,8 +101,8 @@ def test_kpi_reports_continue_after_a_failure(spark, raw, tmp_path, monkeypatch)
     def broken(*_args, **_kwargs):
         raise RuntimeError("report failed on purpose")
 
-    monkeypatch.setattr(pipeline.kpi, "kpi_top_products", broken)
-    statuses = dict(pipeline.kpi_reports(spark, wh, str(tmp_path / "out2")))
+    monkeypatch.setattr(loads.kpi, "kpi_top_products", broken)
+    statuses = dict(loads.kpi_reports(spark, wh, str(tmp_path / "out2")))
     assert statuses.pop("kpi_top_products") == "failed"
     assert set(statuses.values()) == {"ok"}
 
@@ -110,13 +110,13 @@ def test_kpi_reports_continue_after_a_failure(spark, raw, tmp_path, monkeypatch)
 def test_empty_inputs(spark, tmp_path):
     raw = sw.write_raw(spark, str(tmp_path / "raw"), {t: [] for t in sw.RAW})
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    result = pipeline.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    result = loads.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
     assert [r[2] for r in result.rows] == [0] * 9
     assert result.orphans == {"skipped": 0, "missing_customers": 0, "missing_products": 0}
-    g = pipeline.gold_tables(spark, wh)
-    totals = pipeline.kpi.kpi_summary_totals(g["fact_sales"]).first()
+    g = loads.gold_tables(spark, wh)
+    totals = loads.kpi.kpi_summary_totals(g["fact_sales"]).first()
     assert tuple(totals) == (None, 0, 0, None, None)
-    assert pipeline.kpi.kpi_top_category(g["fact_sales"], g["dim_products"]).count() == 0
+    assert loads.kpi.kpi_top_category(g["fact_sales"], g["dim_products"]).count() == 0
 
 
 def test_drifted_raw_table_fails_the_load(spark, raw, tmp_path):
@@ -129,13 +129,13 @@ def test_drifted_raw_table_fails_the_load(spark, raw, tmp_path):
     assert len(report) == 31
     assert report[("crm_prd_info", "prd_cost")] == (True, False)
     with pytest.raises(SchemaMismatch, match="prd_cost int"):
-        pipeline.full_load(spark, raw, Warehouse(spark, str(tmp_path / "wh")))
+        loads.full_load(spark, raw, Warehouse(spark, str(tmp_path / "wh")))
 
 
 def test_gold_sql(spark, raw, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    pipeline.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
-    got = pipeline.run_gold_sql(spark, wh, "SELECT count(*) AS n FROM fact_sales").first().n
+    loads.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    got = loads.run_gold_sql(spark, wh, "SELECT count(*) AS n FROM fact_sales").first().n
     assert got == 5
 
 
@@ -143,9 +143,9 @@ def test_salted_fact_build_equals_plain(spark, data_dir, tmp_path):
     raw = os.path.join(data_dir, "sf0.001")
     salted = Warehouse(spark, str(tmp_path / "salted"))
     plain = Warehouse(spark, str(tmp_path / "plain"))
-    pipeline.full_load(spark, raw, salted, as_of=sw.AS_OF, load_ts=LOAD_TS,
+    loads.full_load(spark, raw, salted, as_of=sw.AS_OF, load_ts=LOAD_TS,
                        detect_hot_keys=True)
-    pipeline.full_load(spark, raw, plain, as_of=sw.AS_OF, load_ts=LOAD_TS,
+    loads.full_load(spark, raw, plain, as_of=sw.AS_OF, load_ts=LOAD_TS,
                        detect_hot_keys=False)
     assert snapshot(salted) == snapshot(plain)
 
@@ -168,5 +168,5 @@ def test_load_from_a_raw_source_object(spark, raw, tmp_path):
     from starhouse.sources.raw import RawFolder
 
     wh = Warehouse(spark, str(tmp_path / "wh"))
-    result = pipeline.full_load(spark, RawFolder(raw), wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    result = loads.full_load(spark, RawFolder(raw), wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
     assert [r[2] for r in result.rows] == [4, 5, 8, 3, 4, 2, 5, 4, 5]

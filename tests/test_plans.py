@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 import small_warehouse as sw
-from starhouse.plans import gold, kpi, pipeline, silver
+from starhouse.plans import gold, kpi, loads, silver
 from starhouse.sources.raw import read_raw
 from starhouse.sources.warehouse import Warehouse
 
@@ -23,14 +23,14 @@ def plan(df) -> str:
 def wh(spark, tmp_path_factory):
     raw = sw.write_raw(spark, str(tmp_path_factory.mktemp("raw")))
     warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("wh")))
-    pipeline.full_load(spark, raw, warehouse, as_of=sw.AS_OF,
+    loads.full_load(spark, raw, warehouse, as_of=sw.AS_OF,
                        load_ts=dt.datetime(2025, 1, 1))
     return raw, warehouse
 
 
 def all_plans(spark, wh):
     raw, warehouse = wh
-    g = pipeline.gold_tables(spark, warehouse)
+    g = loads.gold_tables(spark, warehouse)
     f, p, c = g["fact_sales"], g["dim_products"], g["dim_customers"]
     yield silver.silver_customers(read_raw(spark, raw, "crm_cust_info"))
     yield silver.silver_sales(read_raw(spark, raw, "crm_sales_details"))
@@ -60,7 +60,7 @@ def test_no_python_in_any_plan(spark, wh):
 
 def test_kpi_scans_read_only_needed_columns(spark, wh):
     _, warehouse = wh
-    g = pipeline.gold_tables(spark, warehouse)
+    g = loads.gold_tables(spark, warehouse)
     text = plan(kpi.kpi_sales_by_category(g["fact_sales"], g["dim_products"]))
     assert "ReadSchema: struct<product_key:int,sales_amount:int,quantity:int>" in text
     assert "ReadSchema: struct<product_key:int,category:string>" in text
@@ -76,14 +76,14 @@ def test_dedup_and_top_k_per_group_limit_before_the_shuffle(spark, wh):
     raw, warehouse = wh
     dedup = plan(silver.silver_customers(read_raw(spark, raw, "crm_cust_info")))
     assert "WindowGroupLimit" in dedup and "Partial" in dedup
-    g = pipeline.gold_tables(spark, warehouse)
+    g = loads.gold_tables(spark, warehouse)
     ranked = plan(kpi.top_products_per_category(g["fact_sales"], g["dim_products"]))
     assert "Partial" in ranked and "WindowGroupLimit" in ranked
 
 
 def test_fact_keying_has_no_single_partition_exchange(spark, wh):
     _, warehouse = wh
-    g = pipeline.gold_tables(spark, warehouse)
+    g = loads.gold_tables(spark, warehouse)
     resolved = gold.resolve_keys(warehouse.read("silver", "crm_sales_details"),
                                  g["dim_customers"], g["dim_products"], detect_hot_keys=True)
     assert "SinglePartition" not in plan(resolved)

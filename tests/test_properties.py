@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starhouse.functions import dates, measures, text
-from starhouse.plans import kpi, pipeline
+from starhouse.plans import kpi, loads
 from starhouse.plans import queries as q
 
 SETTINGS = settings(max_examples=8, deadline=None,
@@ -126,7 +126,7 @@ def test_dimension_keys_are_one_to_n(built):
 
 def test_unlimited_totals_equal_the_headline_total(built):
     _, wh = built
-    g = pipeline.gold_tables(wh.spark, wh)
+    g = loads.gold_tables(wh.spark, wh)
     f, p, c = g["fact_sales"], g["dim_products"], g["dim_customers"]
     total = kpi.kpi_summary_totals(f).first().total_revenue
     for df, col in ((kpi.kpi_sales_by_category(f, p), "total_sales"),
@@ -149,7 +149,7 @@ def test_results_do_not_depend_on_partitioning(spark, built, tmp_path):
     raw_dir, wh = built
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        other = pipeline.full_load(spark, raw_dir, str(tmp_path / "wh3"), load_ts=dt.datetime(
+        other = loads.full_load(spark, raw_dir, str(tmp_path / "wh3"), load_ts=dt.datetime(
             2025, 1, 1))
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")

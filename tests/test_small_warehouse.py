@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 import small_warehouse as sw
-from starhouse.plans import gold, kpi, pipeline
+from starhouse.plans import gold, kpi, loads
 from starhouse.sources.warehouse import Warehouse
 
 LOAD_TS = dt.datetime(2025, 1, 1, 12, 0, 0)
@@ -17,7 +17,7 @@ LOAD_TS = dt.datetime(2025, 1, 1, 12, 0, 0)
 def loaded(spark, tmp_path_factory):
     raw = sw.write_raw(spark, str(tmp_path_factory.mktemp("raw")))
     wh = Warehouse(spark, str(tmp_path_factory.mktemp("wh")))
-    result = pipeline.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    result = loads.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
     return raw, wh, result
 
 
@@ -70,7 +70,7 @@ def test_rejected_and_orphans(loaded):
 
 def test_integrity(loaded):
     _, wh, _ = loaded
-    g = pipeline.gold_tables(wh.spark, wh)
+    g = loads.gold_tables(wh.spark, wh)
     checks = gold.key_integrity_check(g["dim_customers"], g["dim_products"], g["fact_sales"])
     assert {r.check: r.violations for r in checks.collect()} == {
         name: 0 for name in ("customer_key_unique", "product_key_unique", "sale_key_unique",
@@ -82,7 +82,7 @@ def test_integrity(loaded):
 @pytest.mark.parametrize("name", sorted(sw.KPIS))
 def test_kpis(loaded, name):
     _, wh, _ = loaded
-    g = pipeline.gold_tables(wh.spark, wh)
+    g = loads.gold_tables(wh.spark, wh)
     fact, products, customers = g["fact_sales"], g["dim_products"], g["dim_customers"]
     fn = getattr(kpi, name)
     args = {"fact": fact, "products": products, "customers": customers}
@@ -98,7 +98,7 @@ def test_kpis(loaded, name):
 
 def test_shares_and_short_names(loaded):
     _, wh, _ = loaded
-    g = pipeline.gold_tables(wh.spark, wh)
+    g = loads.gold_tables(wh.spark, wh)
     shares = kpi.kpi_sales_by_country(g["fact_sales"], g["dim_customers"]).collect()
     assert sum(r.share_pct for r in shares) == pytest.approx(100.0)
     assert shares[0].share_pct == pytest.approx(230 * 100 / 360)
@@ -108,7 +108,7 @@ def test_shares_and_short_names(loaded):
 
 def test_top_customers_when_a_key_is_missing_from_the_dimension(loaded):
     _, wh, _ = loaded
-    g = pipeline.gold_tables(wh.spark, wh)
+    g = loads.gold_tables(wh.spark, wh)
     partial = g["dim_customers"].where("customer_key <> 1")
     got = [tuple(r) for r in kpi.kpi_top_customers(g["fact_sales"], partial).collect()]
     assert got == [("Bo Lind", "United States", 100, 1), (None, "n/a", 30, 2)]

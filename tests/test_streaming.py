@@ -8,7 +8,7 @@ import os
 import pytest
 
 import small_warehouse as sw
-from starhouse.plans import pipeline
+from starhouse.plans import loads
 from starhouse.plans.silver import silver_sales
 from starhouse.sources.raw import read_raw
 from starhouse.sources.warehouse import Warehouse
@@ -53,7 +53,7 @@ def setup(spark, data_dir, tmp_path_factory):
     base = tmp_path_factory.mktemp("streams")
     paths = split_into_files(spark, raw_dir, str(base / "parts"), 5)
     dims = Warehouse(spark, str(base / "dims"))
-    pipeline.full_load(spark, raw_dir, dims, load_ts=LOAD_TS)
+    loads.full_load(spark, raw_dir, dims, load_ts=LOAD_TS)
     return raw_dir, base, paths, dims
 
 
@@ -94,5 +94,5 @@ def test_monthly_stream_with_restart(spark, setup):
     stream.run_monthly_revenue_stream(spark, source, dims, out, ckpt, max_files_per_trigger=1)
     stage(paths, source, 5)
     stream.run_monthly_revenue_stream(spark, source, dims, out, ckpt, max_files_per_trigger=1)
-    want = pipeline.kpi.kpi_monthly_revenue(dims.read("gold", "fact_sales"))
+    want = loads.kpi.kpi_monthly_revenue(dims.read("gold", "fact_sales"))
     assert rows(spark.read.parquet(out)) == rows(want)

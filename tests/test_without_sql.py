@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import frames
-from starhouse.plans import kpi, pipeline
+from starhouse.plans import kpi, loads
 from starhouse.plans import queries as q
 from starhouse.plans import warehouse_sql as sql
 from starhouse.sources.schemas import BRONZE
@@ -68,10 +68,10 @@ def test_full_load_counts_against_sql(spark, raw_dir):
 def test_stored_reports_equal_the_kpis(spark, raw_dir):
     wh = q.built_warehouse(spark, raw_dir)
     out = q.new_warehouse(spark, "reports-test")
-    statuses = pipeline.kpi_reports(spark, wh, out)
+    statuses = loads.kpi_reports(spark, wh, out)
     assert all(status == "ok" for _, status in statuses)
-    g = pipeline.gold_tables(spark, wh)
-    reports, _ = pipeline.report_tables(g["fact_sales"], g["dim_products"], g["dim_customers"])
+    g = loads.gold_tables(spark, wh)
+    reports, _ = loads.report_tables(g["fact_sales"], g["dim_products"], g["dim_customers"])
     for report, tables in reports.items():
         for table, build in tables.items():
             stored = out.read(f"reports/{report}", table)
