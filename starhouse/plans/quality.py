@@ -97,3 +97,42 @@ def customer_profile_conflicts(customers: DataFrame, demographics: DataFrame,
     )
     return out.where((F.col("birthdates") > 1) | (F.col("genders") > 1)
                      | (F.col("countries") > 1))
+
+
+def late_sales_lines(spark, raw_dir: str, block_rows: int = 1 << 20) -> DataFrame:
+    """Sales lines whose order date is older than that of a line stored before them.
+
+    File order is file name, then row position within the file (Parquet row
+    index). For each dated line the latest order date among all earlier
+    lines is a prefix maximum, computed in blocks of ``block_rows``
+    positions: a window over each block's rows (at most ``block_rows`` per
+    window partition), plus the running maximum of the per-block maxima (one
+    row per block). A line is late when its date is before that maximum;
+    ``days_late`` is the gap in days.
+    """
+    from pyspark.sql import Window
+
+    from ..sources.raw import raw_path
+
+    raw = spark.read.parquet(raw_path(raw_dir, "crm_sales_details")).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.row_index").alias("row_index"),
+        "sls_ord_num", "sls_prd_key", "sls_cust_id",
+        dates.parse_yyyymmdd("sls_order_dt").alias("order_date"),
+    ).withColumn("_block", F.floor(F.col("row_index") / F.lit(block_rows)))
+    block_max = raw.groupBy("file_name", "_block").agg(F.max("order_date").alias("_bmax"))
+    earlier_blocks = block_max.select(
+        "file_name", "_block",
+        F.max("_bmax").over(Window.orderBy("file_name", "_block").rowsBetween(
+            Window.unboundedPreceding, -1)).alias("_before_block"),
+    )
+    in_block = Window.partitionBy("file_name", "_block").orderBy("row_index").rowsBetween(
+        Window.unboundedPreceding, -1)
+    with_prior = raw.withColumn("_in_block", F.max("order_date").over(in_block)).join(
+        earlier_blocks, ["file_name", "_block"], "left")
+    latest = F.greatest("_before_block", "_in_block")
+    return with_prior.where(F.col("order_date") < latest).select(
+        "file_name", "row_index", "sls_ord_num", "sls_prd_key", "sls_cust_id", "order_date",
+        latest.alias("latest_earlier_date"),
+        F.datediff(latest, F.col("order_date")).alias("days_late"),
+    )

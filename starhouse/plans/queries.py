@@ -487,6 +487,10 @@ def customer_profile_conflicts(spark, raw_dir):
         wh.read("silver", "erp_loc_a101"))
 
 
+def late_sales_lines(spark, raw_dir):
+    return quality.late_sales_lines(spark, raw_dir)
+
+
 def product_version_history(spark, raw_dir):
     return quality.product_version_history(
         built_warehouse(spark, raw_dir).read("silver", "crm_prd_info"))

@@ -515,3 +515,17 @@ SELECT customer_number, CAST(coalesce(demographic_rows, 0) AS BIGINT) AS demogra
        CAST(coalesce(countries, 0) AS BIGINT) AS countries
 FROM c LEFT JOIN d ON c.customer_number = d.cid LEFT JOIN l ON c.customer_number = l.cid
 WHERE coalesce(birthdates, 0) > 1 OR coalesce(genders, 0) > 1 OR coalesce(countries, 0) > 1"""
+
+LATE_SALES_LINES_SQL = f"""
+WITH lines AS (
+  SELECT parse_filename(filename) AS file_name, file_row_number AS row_index, sls_ord_num,
+         sls_prd_key, sls_cust_id, {_date('sls_order_dt')} AS order_date
+  FROM read_parquet(getvariable('sales_path'), filename = true, file_row_number = true)),
+prior AS (
+  SELECT *, max(order_date) OVER (ORDER BY file_name, row_index
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM lines)
+SELECT file_name, row_index, sls_ord_num, sls_prd_key, sls_cust_id, order_date,
+       latest AS latest_earlier_date, CAST(datediff('day', order_date, latest) AS INTEGER)
+       AS days_late
+FROM prior WHERE order_date < latest"""

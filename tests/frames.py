@@ -18,6 +18,8 @@ def duck(raw_dir: str) -> duckdb.DuckDBPyConnection:
     for t in RAW_TABLES:
         path = os.path.join(raw_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    sales = os.path.join(raw_dir, "crm_sales_details.parquet")
+    con.execute(f"SET VARIABLE sales_path = '{sales}'")
     return con
 
 

@@ -153,6 +153,7 @@ def test_salted_fact_build_equals_plain(spark, data_dir, tmp_path):
 def test_jdbc_reader_options():
     from starhouse.sources.jdbc import RangeSplit, jdbc_options
 
+    # Made-up connection settings; nothing is connected.
     opts = jdbc_options("jdbc:postgresql://db.example/warehouse", "crm_sales_details", "bronze",
                         {"user": "etl"}, RangeSplit("sls_cust_id", 0, 1_000_000, 64))
     assert opts["dbtable"] == "bronze.crm_sales_details"

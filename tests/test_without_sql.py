@@ -125,3 +125,12 @@ def test_single_table_reload_and_rerun(spark, raw_dir):
         ("crm_sales_details", 56000)]
     with pytest.raises(ValueError, match="valid names"):
         q.single_table_reload(spark, raw_dir, "sales")
+
+
+@pytest.mark.parametrize("block_rows", [777, 1 << 20])
+def test_late_lines_in_small_blocks_match_sql(spark, raw_dir, block_rows):
+    from starhouse.plans import quality
+
+    got = frames.rows_of_spark(quality.late_sales_lines(spark, raw_dir, block_rows))[1]
+    want = frames.rows_of_duck(frames.duck(raw_dir), sql.LATE_SALES_LINES_SQL)[1]
+    assert got and frames.same_rows(got, want), frames.diff(got, want)
