@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import dates, measures
+from ..sources.raw import raw_path
 
 # Repair rules counted by the audit, in report order.
 REPAIR_RULES = (
@@ -99,21 +100,15 @@ def customer_profile_conflicts(customers: DataFrame, demographics: DataFrame,
                      | (F.col("countries") > 1))
 
 
-def late_sales_lines(spark, raw_dir: str, block_rows: int = 1 << 20) -> DataFrame:
-    """Sales lines whose order date is older than that of a line stored before them.
+def _with_latest_earlier(spark, raw_dir: str, block_rows: int) -> DataFrame:
+    """Every raw sales line in file order with the latest earlier order date.
 
     File order is file name, then row position within the file (Parquet row
-    index). For each dated line the latest order date among all earlier
-    lines is a prefix maximum, computed in blocks of ``block_rows``
-    positions: a window over each block's rows (at most ``block_rows`` per
-    window partition), plus the running maximum of the per-block maxima (one
-    row per block). A line is late when its date is before that maximum;
-    ``days_late`` is the gap in days.
+    index). The latest order date among all earlier lines is a prefix
+    maximum, computed in blocks of ``block_rows`` positions: a window over
+    each block's rows (at most ``block_rows`` per window partition), plus the
+    running maximum of the per-block maxima (one row per block).
     """
-    from pyspark.sql import Window
-
-    from ..sources.raw import raw_path
-
     raw = spark.read.parquet(raw_path(raw_dir, "crm_sales_details")).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.row_index").alias("row_index"),
@@ -130,9 +125,37 @@ def late_sales_lines(spark, raw_dir: str, block_rows: int = 1 << 20) -> DataFram
         Window.unboundedPreceding, -1)
     with_prior = raw.withColumn("_in_block", F.max("order_date").over(in_block)).join(
         earlier_blocks, ["file_name", "_block"], "left")
-    latest = F.greatest("_before_block", "_in_block")
-    return with_prior.where(F.col("order_date") < latest).select(
+    return with_prior.withColumn("latest_earlier_date",
+                                 F.greatest("_before_block", "_in_block"))
+
+
+def late_sales_lines(spark, raw_dir: str, block_rows: int = 1 << 20) -> DataFrame:
+    """Dated sales lines whose order date is older than that of a line stored before them.
+
+    ``days_late`` is the gap between the latest earlier order date and the
+    line's own order date.
+    """
+    lines = _with_latest_earlier(spark, raw_dir, block_rows)
+    return lines.where(F.col("order_date") < F.col("latest_earlier_date")).select(
         "file_name", "row_index", "sls_ord_num", "sls_prd_key", "sls_cust_id", "order_date",
-        latest.alias("latest_earlier_date"),
-        F.datediff(latest, F.col("order_date")).alias("days_late"),
+        "latest_earlier_date",
+        F.datediff("latest_earlier_date", "order_date").alias("days_late"),
+    )
+
+
+def late_arrivals_by_month(spark, raw_dir: str, block_rows: int = 1 << 20) -> DataFrame:
+    """Per order month: dated lines, lines that arrived late, and how late.
+
+    Sizes the reprocessing a month needs when late lines keep arriving.
+    """
+    lines = _with_latest_earlier(spark, raw_dir, block_rows).where(
+        F.col("order_date").isNotNull())
+    late = F.col("order_date") < F.col("latest_earlier_date")
+    gap = F.when(late, F.datediff("latest_earlier_date", "order_date"))
+    return lines.groupBy(dates.month_start("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(late, 1)).alias("late_lines"),
+        F.max(gap).alias("max_days_late"),
+        F.try_divide(F.sum(gap).cast("double"), F.count(gap).cast("double"))
+        .alias("avg_days_late"),
     )

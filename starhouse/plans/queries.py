@@ -491,6 +491,10 @@ def late_sales_lines(spark, raw_dir):
     return quality.late_sales_lines(spark, raw_dir)
 
 
+def late_arrivals_by_month(spark, raw_dir):
+    return quality.late_arrivals_by_month(spark, raw_dir)
+
+
 def product_version_history(spark, raw_dir):
     return quality.product_version_history(
         built_warehouse(spark, raw_dir).read("silver", "crm_prd_info"))

@@ -529,3 +529,20 @@ SELECT file_name, row_index, sls_ord_num, sls_prd_key, sls_cust_id, order_date,
        latest AS latest_earlier_date, CAST(datediff('day', order_date, latest) AS INTEGER)
        AS days_late
 FROM prior WHERE order_date < latest"""
+
+LATE_ARRIVALS_BY_MONTH_SQL = f"""
+WITH lines AS (
+  SELECT parse_filename(filename) AS file_name, file_row_number AS row_index,
+         {_date('sls_order_dt')} AS order_date
+  FROM read_parquet(getvariable('sales_path'), filename = true, file_row_number = true)),
+prior AS (
+  SELECT *, max(order_date) OVER (ORDER BY file_name, row_index
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS latest
+  FROM lines),
+gaps AS (
+  SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, order_date < latest AS late,
+         CASE WHEN order_date < latest THEN datediff('day', order_date, latest) END AS gap
+  FROM prior WHERE order_date IS NOT NULL)
+SELECT month, count(*) AS lines, count(*) FILTER (WHERE late) AS late_lines,
+       CAST(max(gap) AS INTEGER) AS max_days_late, avg(gap) AS avg_days_late
+FROM gaps GROUP BY month"""
