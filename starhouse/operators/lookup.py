@@ -106,20 +106,27 @@ def lookup_join(
     return joined.withColumnRenamed(lk, lookup_key)
 
 
-def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
-                              right_key: str, buckets: int = 32) -> DataFrame:
-    """Plain-equality left join where NULL left keys do not pile into one task.
-
-    A NULL key never matches, but hashing sends every NULL-key row to the
-    same shuffle partition. Those rows get a salt in ``[0, buckets)``; all
-    other rows, and every right row, get salt 0, so matches are unchanged
-    and no right row is replicated.
+def fanout_left_join(left: DataFrame, right: DataFrame, left_key: str,
+                     right_key: str) -> DataFrame:
+    """Plain-equality left join that stays splittable when ``right`` has a hot key.
+
+    In ``left LEFT JOIN right`` the right side cannot be split by adaptive
+    skew handling, so a right key holding a third of the rows (every match
+    is an output row) would be produced by one task. The same rows are
+    built as:
+
+    - the inner join, whose skewed partitions adaptive execution splits on
+      either side;
+    - left rows with a non-NULL key absent from the right's distinct keys
+      (an anti join against one row per key, so no skew), and
+    - left rows with a NULL key, which match nothing and need no shuffle,
+
+    the last two padded with NULL right columns.
     """
-    salted = left.withColumn(
-        "_nsalt",
-        F.when(F.col(left_key).isNull(), F.pmod(F.monotonically_increasing_id(),
-                                                F.lit(buckets))).otherwise(F.lit(0)).cast("int"),
-    )
-    r = right.withColumn("_rsalt", F.lit(0))
-    cond = (F.col(left_key) == F.col(right_key)) & (F.col("_nsalt") == F.col("_rsalt"))
-    return salted.join(r, cond, "left").drop("_nsalt", "_rsalt")
+    matched = left.join(right, F.col(left_key) == F.col(right_key), "inner")
+    keys = right.select(F.col(right_key).alias("_rk")).where(F.col("_rk").isNotNull()).distinct()
+    keyed = left.where(F.col(left_key).isNotNull())
+    unmatched = keyed.join(keys, F.col(left_key) == F.col("_rk"), "left_anti").unionByName(
+        left.where(F.col(left_key).isNull()))
+    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
+    return matched.unionByName(unmatched.select("*", *padding))

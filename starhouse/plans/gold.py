@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text
-from ..operators.lookup import hot_keys, left_join_spreading_nulls, lookup_join
+from ..operators.lookup import fanout_left_join, hot_keys, lookup_join
 from ..operators.ordering import asc
 from ..operators.sequence import dense_key
 from ..sources.schemas import GOLD, conform
@@ -31,16 +31,17 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     """Silver customers enriched with ERP birth date, gender and country.
 
     Both ERP tables join on the untrimmed customer number; repeated ERP ids
-    multiply a customer on purpose (every match is a row). Customers with no
-    number are spread over many tasks instead of one. Keys number the
+    multiply a customer on purpose (every match is a row). The joins are
+    built so that an ERP id with a huge number of rows, or many customers
+    without a number, are still split over many tasks. Keys number the
     rows by customer id, country, gender, birth date; rows equal in these
     are equal throughout.
     """
     c = customers.alias("c")
     d = demographics.select(F.col("cid").alias("d_cid"), "bdate", F.col("gen").alias("d_gen"))
     loc = locations.select(F.col("cid").alias("l_cid"), F.col("cntry").alias("l_cntry"))
-    enriched = left_join_spreading_nulls(
-        left_join_spreading_nulls(c, d, "cst_key", "d_cid"), loc, "cst_key", "l_cid")
+    enriched = fanout_left_join(fanout_left_join(c, d, "cst_key", "d_cid"), loc, "cst_key",
+                                "l_cid")
     crm_gender = F.col("cst_gndr")
     rows = enriched.select(
         F.col("cst_id").alias("customer_id"),

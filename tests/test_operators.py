@@ -11,7 +11,11 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from starhouse.operators.lookup import hot_keys, left_join_spreading_nulls, lookup_join
+from starhouse.operators.lookup import (
+    fanout_left_join,
+    hot_keys,
+    lookup_join,
+)
 from starhouse.operators.ordering import asc, columns
 from starhouse.operators.sequence import dense_key
 from starhouse.operators.versions import next_in_group
@@ -89,12 +93,12 @@ def test_hot_keys_finds_the_dominant_key(spark):
     assert len(hot) <= 20
 
 
-def test_left_join_spreading_nulls_matches_plain_join(spark):
-    left = spark.createDataFrame([(k, s) for k, s, _, _ in skewed_rows()], "k string, s int")
-    right = spark.createDataFrame(
-        [(f"K{i}", i) for i in range(0, 150)] + [("K3", 99), ("HOT", -1), (None, -2)],
-        "rk string, v int")
-    got = left_join_spreading_nulls(left, right, "k", "rk", buckets=5)
+def test_fanout_left_join_matches_plain_join(spark):
+    left = spark.createDataFrame(
+        [(f"K{i}", i) for i in range(60)] + [("HOT", 1), (None, 2), (None, 3), ("K5", 9)],
+        "k string, s int")
+    right = spark.createDataFrame([(k, s) for k, s, _, _ in skewed_rows()], "rk string, v int")
+    got = fanout_left_join(left, right, "k", "rk")
     want = left.join(right, left.k == right.rk, "left")
     cols = ["k", "s", "rk", "v"]
     assert sorted(map(tuple, got.select(cols).collect()), key=repr) == sorted(
