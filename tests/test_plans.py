@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 
 import small_warehouse as sw
+from starhouse.operators.lookup import fanout_left_join
 from starhouse.plans import gold, kpi, loads, silver
 from starhouse.sources.raw import read_raw
 from starhouse.sources.warehouse import Warehouse
@@ -87,3 +88,21 @@ def test_fact_keying_has_no_single_partition_exchange(spark, wh):
     resolved = gold.resolve_keys(warehouse.read("silver", "crm_sales_details"),
                                  g["dim_customers"], g["dim_products"], detect_hot_keys=True)
     assert "SinglePartition" not in plan(resolved)
+
+
+def test_joins_never_plan_pairs(spark, wh):
+    raw, warehouse = wh
+    g = loads.gold_tables(spark, warehouse)
+    sales = warehouse.read("silver", "crm_sales_details")
+    cmap = gold.customer_key_map(g["dim_customers"])
+    pmap = gold.product_key_map(g["dim_products"])
+    frames = [
+        gold.resolve_with_maps(sales, cmap, pmap, hot=([1], ["R1", None])),
+        gold.unknown_key_lines(sales, cmap, pmap, hot=([], [])),
+        fanout_left_join(warehouse.read("silver", "crm_cust_info").drop("dwh_create_date"),
+                         warehouse.read("silver", "erp_cust_az12").drop("dwh_create_date"),
+                         "cst_key", "cid"),
+    ]
+    for df in frames:
+        text = plan(df)
+        assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, text
