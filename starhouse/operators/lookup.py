@@ -18,6 +18,9 @@ task. ``lookup_join`` isolates such hot keys and salts them:
 
 The result is exact: every probe row appears once, matched or not. The
 sample only decides which keys are salted, never which rows are kept.
+
+``fanout_left_join`` covers the other direction, a left join whose right
+side may hold one key many times (every match is an output row).
 """
 
 from __future__ import annotations

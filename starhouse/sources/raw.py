@@ -52,10 +52,6 @@ def read_raw(spark: SparkSession, raw_dir: str, table: str, check: bool = True)
     return df.select(*[F.col(f.name) for f in BRONZE[table].fields])
 
 
-def read_all_raw(spark: SparkSession, raw_dir: str) -> dict[str, DataFrame]:
-    return {t: read_raw(spark, raw_dir, t) for t in BRONZE}
-
-
 class RawFolder:
     """Raw tables stored as ``<folder>/<table>.parquet``."""
 
