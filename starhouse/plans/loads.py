@@ -43,8 +43,9 @@ class LoadResult:
         return spark.createDataFrame(self.rows, self.schema)
 
 
-def _warehouse(spark: SparkSession, warehouse) -> Warehouse:
-    return warehouse if isinstance(warehouse, Warehouse) else Warehouse(spark, warehouse)
+def _warehouse(spark: SparkSession, warehouse):
+    """A folder path becomes a Parquet ``Warehouse``; warehouse objects pass through."""
+    return Warehouse(spark, warehouse) if isinstance(warehouse, str) else warehouse
 
 
 def _resolve_times(as_of, load_ts):

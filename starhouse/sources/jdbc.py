@@ -1,4 +1,4 @@
-"""Raw extracts read from a relational database over JDBC.
+"""Raw extracts read from, and warehouse tables stored in, a database over JDBC.
 
 The raw tables can live in a database schema (for example ``bronze``)
 instead of Parquet files. Reads are split into parallel range scans on a
@@ -13,9 +13,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..config import ensure_checkpoint_dir
 from .raw import SchemaMismatch
 from .schemas import BRONZE
 
@@ -73,3 +74,64 @@ class RawDatabase:
             raise SchemaMismatch(f"{table}: declared columns missing: {', '.join(missing)}")
         return df.select(*[F.col(names[f.name]).cast(f.dataType).alias(f.name)
                            for f in BRONZE[table].fields])
+
+
+def jdbc_write_options(url: str, schema_name: str, table: str, properties: dict | None = None,
+                       num_partitions: int | None = None,
+                       batch_size: int = 10_000) -> dict[str, str]:
+    """Writer options for replacing ``schema_name.table`` over JDBC.
+
+    ``truncate`` keeps the existing table definition (types, keys, indexes)
+    and replaces only its rows, which is how a full refresh of a database
+    warehouse behaves; ``numPartitions`` caps concurrent connections.
+    """
+    options = {
+        "url": url,
+        "dbtable": f"{schema_name}.{table}",
+        "truncate": "true",
+        "batchsize": str(batch_size),
+    }
+    if num_partitions:
+        options["numPartitions"] = str(num_partitions)
+    options.update({k: str(v) for k, v in (properties or {}).items()})
+    return options
+
+
+@dataclass(frozen=True)
+class DatabaseWarehouse:
+    """Silver, gold and report tables stored in database schemas over JDBC.
+
+    Offers the ``read``, ``write`` and ``checkpoints`` methods the load
+    functions use, so they can fill a database instead of Parquet folders.
+    ``layer`` names the schema (``silver``, ``gold``; report layers become
+    ``reports_<report>``). Checkpoints for dense keys go to
+    ``checkpoint_root`` on shared storage.
+    """
+
+    spark: SparkSession
+    url: str
+    checkpoint_root: str
+    properties: dict = field(default_factory=dict)
+    num_partitions: int | None = None
+
+    @staticmethod
+    def schema_for(layer: str) -> str:
+        return layer.replace("/", "_")
+
+    def read(self, layer: str, table: str) -> DataFrame:
+        options = {"url": self.url, "dbtable": f"{self.schema_for(layer)}.{table}"}
+        options.update({k: str(v) for k, v in self.properties.items()})
+        return self.spark.read.format("jdbc").options(**options).load()
+
+    def write(self, df: DataFrame, layer: str, table: str, partition_by=None) -> int:
+        if partition_by:
+            raise ValueError("database tables are not written partitioned by column")
+        obs = Observation(f"{layer}.{table}")
+        options = jdbc_write_options(self.url, self.schema_for(layer), table,
+                                     self.properties, self.num_partitions)
+        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format("jdbc").options(
+            **options).mode("overwrite").save()
+        return int(obs.get["rows"])
+
+    def checkpoints(self) -> str:
+        return ensure_checkpoint_dir(self.spark, self.checkpoint_root)

@@ -171,3 +171,17 @@ def test_load_from_a_raw_source_object(spark, raw, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     result = loads.full_load(spark, RawFolder(raw), wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
     assert [r[2] for r in result.rows] == [4, 5, 8, 3, 4, 2, 5, 4, 5]
+
+
+def test_database_warehouse_writer_options(spark, tmp_path):
+    from starhouse.sources.jdbc import DatabaseWarehouse, jdbc_write_options
+
+    # Made-up connection settings; nothing is connected.
+    opts = jdbc_write_options("jdbc:postgresql://db.example/warehouse", "gold", "fact_sales",
+                              {"user": "etl"}, num_partitions=16)
+    assert opts["dbtable"] == "gold.fact_sales" and opts["truncate"] == "true"
+    assert opts["numPartitions"] == "16" and opts["user"] == "etl"
+    db = DatabaseWarehouse(spark, "jdbc:postgresql://db.example/warehouse",
+                           str(tmp_path / "checkpoints"))
+    assert db.schema_for("reports/kpi_top_products") == "reports_kpi_top_products"
+    assert db.checkpoints()
