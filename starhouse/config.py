@@ -83,10 +83,6 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_path(root: str, *parts: str) -> str:
     """Join storage path parts without touching a URI scheme."""
     if "://" in root or root.startswith("file:"):

@@ -26,7 +26,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..config import shuffle_partitions
 from .ordering import columns
 
 PID = "_pid"
@@ -39,17 +38,16 @@ _POSITION_BITS = 33
 def sorted_layout(df: DataFrame, keys, num_partitions: int | None = None) -> DataFrame:
     """Range-partition and sort ``df`` by ``keys``; add ``_pid`` and ``_pos``.
 
+    Without ``num_partitions`` adaptive execution sizes the partitions from
+    the data: it may merge adjacent ranges, which keeps the global order.
     Requires a checkpoint folder on the session (see
     ``config.ensure_checkpoint_dir``).
     """
-    spark = df.sparkSession
-    n = num_partitions or shuffle_partitions(spark)
     order = columns(keys) + [F.col(ORIGIN).asc()]
-    staged = (
-        df.withColumn(ORIGIN, F.monotonically_increasing_id())
-        .repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-    )
+    tagged = df.withColumn(ORIGIN, F.monotonically_increasing_id())
+    ranged = (tagged.repartitionByRange(num_partitions, *order) if num_partitions
+              else tagged.repartitionByRange(*order))
+    staged = ranged.sortWithinPartitions(*order)
     fixed = staged.checkpoint(eager=True)
     mono = F.monotonically_increasing_id()
     return fixed.withColumns({

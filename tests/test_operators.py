@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -38,10 +40,11 @@ def skewed_rows(n=3000, seed=7):
     return rows
 
 
-def test_dense_key_matches_row_number(spark):
+@pytest.mark.parametrize("partitions", [13, None])
+def test_dense_key_matches_row_number(spark, partitions):
     df = spark.createDataFrame(skewed_rows(), "k string, s int, i int, t string")
     keys = [asc("k"), asc("s"), asc("i"), asc("t")]
-    got = dense_key(df, keys, "key", num_partitions=13)
+    got = dense_key(df, keys, "key", num_partitions=partitions)
     want = df.withColumn("key", F.row_number().over(Window.orderBy(*columns(keys))))
     cols = ["key", "k", "s", "i", "t"]
     assert sorted(map(tuple, got.select(cols).collect()), key=repr) == sorted(
@@ -59,10 +62,11 @@ def test_dense_key_on_empty_input(spark):
     assert dense_key(df, [asc("k")], "key").count() == 0
 
 
-def test_next_in_group_matches_lead(spark):
+@pytest.mark.parametrize("partitions", [11, None])
+def test_next_in_group_matches_lead(spark, partitions):
     df = spark.createDataFrame(skewed_rows(), "k string, s int, i int, t string")
     order = [asc("s"), asc("i"), asc("t")]
-    got = next_in_group(df, ["k"], order, "s", "next_s", num_partitions=11)
+    got = next_in_group(df, ["k"], order, "s", "next_s", num_partitions=partitions)
     w = Window.partitionBy("k").orderBy(*columns(order))
     want = df.withColumn("next_s", F.lead("s").over(w))
     cols = ["k", "s", "i", "t", "next_s"]
