@@ -20,14 +20,20 @@ from ..config import ensure_checkpoint_dir, join_path
 
 @dataclass(frozen=True)
 class Warehouse:
+    """Tables under ``root``; ``fmt`` is ``parquet`` (default) or ``csv`` with a header."""
+
     spark: SparkSession
     root: str
+    fmt: str = "parquet"
 
     def path(self, layer: str, table: str) -> str:
         return join_path(self.root, layer, table)
 
     def read(self, layer: str, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, table))
+        reader = self.spark.read.format(self.fmt)
+        if self.fmt == "csv":
+            reader = reader.option("header", "true").option("inferSchema", "true")
+        return reader.load(self.path(layer, table))
 
     def write(self, df: DataFrame, layer: str, table: str, partition_by=None) -> int:
         """Replace ``layer.table`` with ``df`` and return the rows written.
@@ -36,10 +42,13 @@ class Warehouse:
         over the data is needed.
         """
         obs = Observation(f"{layer}.{table}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
+            "overwrite").format(self.fmt)
+        if self.fmt == "csv":
+            writer = writer.option("header", "true")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, table))
+        writer.save(self.path(layer, table))
         return int(obs.get["rows"])
 
     def checkpoints(self) -> str:

@@ -185,3 +185,13 @@ def test_database_warehouse_writer_options(spark, tmp_path):
                            str(tmp_path / "checkpoints"))
     assert db.schema_for("reports/kpi_top_products") == "reports_kpi_top_products"
     assert db.checkpoints()
+
+
+def test_reports_as_csv(spark, raw, tmp_path):
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    loads.full_load(spark, raw, wh, as_of=sw.AS_OF, load_ts=LOAD_TS)
+    out = Warehouse(spark, str(tmp_path / "csv"), fmt="csv")
+    assert dict(loads.kpi_reports(spark, wh, out))["kpi_sales_by_category"] == "ok"
+    stored = out.read("reports/kpi_sales_by_category", "kpi_sales_by_category")
+    assert sorted((r.category, r.total_sales) for r in stored.collect()) == [
+        ("Accessories", 30), ("Bikes", 300), ("n/a", 30)]

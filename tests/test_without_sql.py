@@ -134,3 +134,13 @@ def test_late_lines_in_small_blocks_match_sql(spark, raw_dir, block_rows):
     got = frames.rows_of_spark(quality.late_sales_lines(spark, raw_dir, block_rows))[1]
     want = frames.rows_of_duck(frames.duck(raw_dir), sql.LATE_SALES_LINES_SQL)[1]
     assert got and frames.same_rows(got, want), frames.diff(got, want)
+
+
+def test_salted_star_view_equals_plain(spark, raw_dir):
+    from starhouse.plans import gold
+
+    fact, products, customers = q._gold(spark, raw_dir)
+    salted = gold.star_view(fact, products, customers, detect_hot_keys=True)
+    plain = gold.star_view(fact, products, customers, detect_hot_keys=False)
+    assert salted.count() == fact.count()
+    assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
