@@ -132,8 +132,16 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
     })
     n_cust, n_prod = dims["dim_customers"], dims["dim_products"]
 
-    cmap = gold.customer_key_map(wh.read(GOLD, "dim_customers"))
-    pmap = gold.product_key_map(wh.read(GOLD, "dim_products"))
+    # The key maps are aggregates of the stored dimensions; store them once so
+    # keying, quarantine and later readers share one computation.
+    run_concurrently({
+        "customer_key_map": lambda: wh.write(
+            gold.customer_key_map(wh.read(GOLD, "dim_customers")), GOLD, "customer_key_map"),
+        "product_key_map": lambda: wh.write(
+            gold.product_key_map(wh.read(GOLD, "dim_products")), GOLD, "product_key_map"),
+    })
+    cmap = wh.read(GOLD, "customer_key_map")
+    pmap = wh.read(GOLD, "product_key_map")
     sales = s["crm_sales_details"]
     hot = gold.sales_hot_keys(sales, detect_hot_keys)
     resolved = gold.resolve_with_maps(sales, cmap, pmap, hot=hot)

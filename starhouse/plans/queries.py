@@ -269,11 +269,11 @@ def rejected_sales(spark, raw_dir):
 
 
 def customer_key_map(spark, raw_dir):
-    return gold.customer_key_map(dim_customers(spark, raw_dir))
+    return built_warehouse(spark, raw_dir).read("gold", "customer_key_map")
 
 
 def product_key_map(spark, raw_dir):
-    return gold.product_key_map(dim_products(spark, raw_dir))
+    return built_warehouse(spark, raw_dir).read("gold", "product_key_map")
 
 
 def orphan_report(spark, raw_dir):
