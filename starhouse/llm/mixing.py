@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLOTS = 4096
+_SOURCES_TO_BROADCAST = 10_000
 _KEY_BITS, _SLOT_BITS = 53, 12
 
 
@@ -90,6 +91,8 @@ def mix_sources(
 
     plan = budgets.join(cuts, F.col("source").eqNullSafe(F.col("of")), "left").select(
         F.col("source").alias("of"), "source_size", "target", "epochs", "cut", "part")
+    if budgets.count() <= _SOURCES_TO_BROADCAST:
+        plan = F.broadcast(plan)
     last = (F.when(F.col("key") < F.col("cut"), F.col("size"))
             .when(F.col("key") == F.col("cut"), F.col("part")).otherwise(0))
     return sized.join(plan, F.col("source").eqNullSafe(F.col("of"))).select(

@@ -10,6 +10,7 @@ seen before need not be encoded again.
 from __future__ import annotations
 
 import hashlib
+import os
 import re
 from itertools import chain
 
@@ -21,10 +22,13 @@ WHITE = frozenset(map(chr, [
     *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
     0x2028, 0x2029, 0x202F, 0x205F, 0x3000]))
 _SPACES = "".join(sorted(WHITE))
-_AFTER_WHITE = re.compile(f"[{_SPACES}] ")
+_AFTER_WHITE = re.compile(f"[{_SPACES}][ \n]|\0")
 _PIECES = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 
-_MEMO_ENTRIES = 600_000
+# Spark runs one task per core, so a task's tokenizer uses one thread.
+os.environ["TOKENIZERS_PARALLELISM"] = "false"
+
+_MEMO_ENTRIES = 1_200_000
 _MEMO_PIECE_CHARS = 40
 _BATCH_PIECES = 256
 
@@ -49,8 +53,8 @@ class TextEncoder:
     """Encodes whole texts to little-endian unsigned 32-bit ids.
 
     Special tokens are not added; their strings inside a text are treated as
-    the tokenizer does by default. At most ``_MEMO_ENTRIES`` short pieces are
-    remembered.
+    the tokenizer does by default. About ``_MEMO_ENTRIES`` short pieces are
+    remembered: the first ones met, among which are the frequent ones.
     """
 
     def __init__(self, definition: str):
@@ -68,12 +72,15 @@ class TextEncoder:
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         split = [_pieces(t) for t in texts]
-        if len(self.memo) > _MEMO_ENTRIES:
+        pieces = set(chain.from_iterable(split))
+        new = pieces.difference(self.memo)
+        full = len(self.memo) > _MEMO_ENTRIES
+        if full and len(new) > len(pieces) // 2:  # these texts are of another kind
             self.memo.clear()
-        new = set(chain.from_iterable(split)).difference(self.memo)
+            new, full = pieces, False
         once = {}
         for piece, ids in zip(new, self._encode_pieces(list(new)), strict=True):
-            (self.memo if len(piece) <= _MEMO_PIECE_CHARS else once)[piece] = ids
+            (once if full or len(piece) > _MEMO_PIECE_CHARS else self.memo)[piece] = ids
         if not once:
             return [b"".join(map(self.memo.__getitem__, p)) for p in split]
         return [b"".join([self.memo[x] if x in self.memo else once[x] for x in p]) for p in split]
@@ -105,7 +112,6 @@ class TextEncoder:
 
 def _pieces(text: str) -> list[str]:
     """Cut before white space that follows a visible character; the pieces join to the text."""
-    if _AFTER_WHITE.search(text) or text.startswith(" "):
+    if _AFTER_WHITE.search(text):
         return _PIECES.findall(text)
-    head, *rest = text.split(" ")
-    return [head, *[" " + p for p in rest]] if head else []
+    return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
