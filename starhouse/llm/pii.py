@@ -18,10 +18,12 @@ import hashlib
 import hmac
 import re
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -52,11 +54,15 @@ _PATTERNS = {
     "name": rf"\b(?P<title>{'|'.join(TITLES)})\b\.?[ \t]+(?P<names>[^\W\d_][^\W\d_'-]*(?:[ \t]+[^\W\d_][^\W\d_'-]*)?)",
 }
 _FIND = re.compile("|".join(f"(?P<{k}>{p})" for k, p in _PATTERNS.items()))
-#: What a text must hold, at least, for any pattern above to match.
-_MAYBE = r"[0-9@]|(?i:token|secret|password|key)|AKIA|ASIA|\b(?:" + "|".join(TITLES) + r")\b"
 _TRIES_PER_LENGTH = 4
 
 
+def may_hold_entities(text_col: str) -> Column:
+    """False only for texts that no pattern matches: without digit, @, assignment, key prefix or title."""
+    parts = [F.contains(F.col(text_col), F.lit(part)) for part in ("AKIA", "ASIA", *TITLES)]
+    return F.coalesce(reduce(or_, parts, F.col(text_col).rlike("[0-9@=:]")), F.lit(False))
+
+
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """``(start, end, kind, normal form)`` of every entity, in order."""
     for m in _FIND.finditer(text):
@@ -169,7 +175,7 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text",
     share_code(docs.sparkSession)
     if count_col:
         docs = docs.drop(count_col)
-    maybe = F.coalesce(F.col(text_col).rlike(_MAYBE), F.lit(False))
+    maybe = may_hold_entities(text_col)
     texts = docs.where(maybe).select(F.unhex(F.md5(text_col)).alias("text_key"), F.col(text_col).alias("text"))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
