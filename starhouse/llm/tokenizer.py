@@ -17,6 +17,8 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
+from .memory import hold
+
 # The characters that the tokenizers' patterns count as white space (\s).
 WHITE = frozenset(map(chr, [
     *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
@@ -28,12 +30,10 @@ _PIECES = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+")
 # Spark runs one task per core, so a task's tokenizer uses one thread.
 os.environ["TOKENIZERS_PARALLELISM"] = "false"
 
-_MEMO_ENTRIES = 1_200_000
+_MEMO_ENTRIES = 1_000_000
 _MEMO_PIECE_CHARS = 40
 _BATCH_PIECES = 256
 
-_encoders: dict[str, "TextEncoder"] = {}
-
 
 def read_definition(path: str) -> str:
     """The tokenizer file's content, read where the job is planned."""
@@ -43,10 +43,7 @@ def read_definition(path: str) -> str:
 
 def encoder(definition: str) -> "TextEncoder":
     """This process's encoder for a tokenizer definition; built once, then reused."""
-    key = hashlib.sha256(definition.encode()).hexdigest()
-    if key not in _encoders:
-        _encoders[key] = TextEncoder(definition)
-    return _encoders[key]
+    return hold(hashlib.sha256(definition.encode()).hexdigest(), lambda: TextEncoder(definition))
 
 
 class TextEncoder:

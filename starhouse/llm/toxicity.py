@@ -25,15 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .gru import AttentiveGRU
+from .memory import hold
 from .shipping import share_code
 from .token_counts import slices
 
 WINDOW, STRIDE, FEATURES = 64, 48, 4
 _LEAST_DOCUMENTS = 3
 _PRIOR_DOCUMENTS = 4
-_MEMO_WORDS = 1_000_000
+_MEMO_WORDS = 500_000
 _WINDOWS_AT_ONCE = 1024
-_tables: dict[str, "WordTable"] = {}
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
 
@@ -113,10 +113,7 @@ class WordTable:
 
 def _word_table(model: "ToxicityModel") -> WordTable:
     """This process's table for a model, kept from task to task."""
-    if model.key not in _tables:
-        _tables.clear()
-        _tables[model.key] = WordTable(model.evidence)
-    return _tables[model.key]
+    return hold(model.key, lambda: WordTable(model.evidence))
 
 
 def windows(rows: np.ndarray) -> np.ndarray:
