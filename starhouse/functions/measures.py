@@ -18,12 +18,14 @@ def _col(c) -> Column:
 def repaired_amount(quantity, price) -> Column:
     """Quantity times absolute price, NULLs read as 0, as a 32-bit integer.
 
-    Under ANSI mode a product beyond 32 bits fails the job rather than
-    wrapping.
+    A product beyond 32 bits fails the job rather than wrapping, in every
+    session.
     """
-    q = F.coalesce(_col(quantity), F.lit(0))
-    p = F.coalesce(_col(price), F.lit(0))
-    return q * F.abs(p)
+    q = F.coalesce(_col(quantity), F.lit(0)).cast("long")
+    p = F.coalesce(_col(price), F.lit(0)).cast("long")
+    amount = q * F.abs(p)
+    too_large = F.raise_error(F.lit("sales amount overflow: beyond 32 bits")).cast("int")
+    return F.when(amount.between(-(1 << 31), (1 << 31) - 1), amount.cast("int")).otherwise(too_large)
 
 
 def repaired_price(quantity, price) -> Column:

@@ -9,8 +9,9 @@ task. ``lookup_join`` isolates such hot keys and salts them:
   probe side. At most ``1 / min_share`` keys can qualify, so the list is
   bounded whatever the data size and travels inside the plan as a literal
   set.
-- Lines of hot keys (and NULL keys) get a salt in ``[0, buckets)`` spread
-  round-robin; all other lines get salt 0.
+- Lines of hot keys (and NULL keys) get a salt in ``[0, buckets)`` from a hash
+  of the line, so a task that runs again gives each line the same salt; all
+  other lines get salt 0.
 - Lookup rows of hot keys are replicated once per salt (bounded: hot keys
   times buckets rows); the rest keep salt 0.
 - The join runs on (key, salt), so a hot key is spread over ``buckets``
@@ -86,7 +87,7 @@ def lookup_join(
         hot = hot_keys(probe, probe_key)
     salted_probe = probe.withColumn(
         SALT,
-        F.when(_is_hot(probe_key, hot), F.pmod(F.monotonically_increasing_id(), F.lit(buckets)))
+        F.when(_is_hot(probe_key, hot), F.pmod(F.xxhash64(*probe.columns), F.lit(buckets)))
         .otherwise(F.lit(0)).cast("int"),
     )
     lk = "_lookup_key"

@@ -117,26 +117,15 @@ def product_key_map(dim: DataFrame) -> DataFrame:
     return dim.groupBy("product_number").agg(F.max("product_key").alias("product_key"))
 
 
-# Below this many sales lines a hot key cannot overload a task, so the
-# sampling pass that finds hot keys is skipped.
-SALTING_MIN_ROWS = 2_000_000
-
-
-def sales_hot_keys(sales: DataFrame, detect_hot_keys: bool | None = None):
-    """Hot customer ids and product numbers of ``sales`` (bounded lists).
-
-    ``detect_hot_keys`` None detects them when the input has at least
-    ``SALTING_MIN_ROWS`` lines; below that no key can overload a task.
-    """
-    if detect_hot_keys is None:
-        detect_hot_keys = sales.count() >= SALTING_MIN_ROWS
+def sales_hot_keys(sales: DataFrame, detect_hot_keys: bool = True):
+    """Hot customer ids and product numbers of ``sales`` (bounded lists)."""
     if not detect_hot_keys:
         return [], []
     return hot_keys(sales, "sls_cust_id"), hot_keys(sales, "sls_prd_key")
 
 
 def resolve_with_maps(sales: DataFrame, cmap: DataFrame, pmap: DataFrame,
-                      detect_hot_keys: bool | None = None, hot=None) -> DataFrame:
+                      detect_hot_keys: bool = True, hot=None) -> DataFrame:
     """Silver sales lines with ``customer_key`` and ``product_key`` (NULL when unknown).
 
     Customer ids match by plain equality (NULL matches nothing); product
@@ -153,7 +142,7 @@ def resolve_with_maps(sales: DataFrame, cmap: DataFrame, pmap: DataFrame,
 
 
 def resolve_keys(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame,
-                 detect_hot_keys: bool | None = None) -> DataFrame:
+                 detect_hot_keys: bool = True) -> DataFrame:
     """Key silver sales lines against the stored dimensions through the key maps."""
     return resolve_with_maps(sales, customer_key_map(customers_dim),
                              product_key_map(products_dim), detect_hot_keys)
@@ -247,7 +236,7 @@ def orphan_report(rejected: DataFrame) -> DataFrame:
 
 
 def star_view(fact: DataFrame, products_dim: DataFrame, customers_dim: DataFrame,
-              detect_hot_keys: bool | None = None) -> DataFrame:
+              detect_hot_keys: bool = True) -> DataFrame:
     """Each fact line with its product and customer attributes.
 
     Dimension keys are unique, so each fact row yields one row. Both joins
@@ -259,8 +248,6 @@ def star_view(fact: DataFrame, products_dim: DataFrame, customers_dim: DataFrame
                              "country", "gender", "marital_status")
     f = fact.select("order_number", "order_date", "shipping_date", "due_date", "sales_amount",
                     "quantity", "price", "product_key", "customer_key")
-    if detect_hot_keys is None:
-        detect_hot_keys = f.count() >= SALTING_MIN_ROWS
     hot_p = hot_keys(f, "product_key") if detect_hot_keys else []
     hot_c = hot_keys(f, "customer_key") if detect_hot_keys else []
     with_p = lookup_join(f, p, "product_key", "product_key", how="inner", hot=hot_p)

@@ -502,7 +502,12 @@ def product_version_history(spark, raw_dir):
 
 
 def single_table_reload(spark, raw_dir, table_name: str = "crm_sales_details"):
-    """Load silver into a new warehouse, then reload ``table_name`` alone."""
+    """Load silver into a new warehouse, then reload ``table_name`` alone.
+
+    An unknown name is rejected before anything is written.
+    """
+    if table_name not in loads.SILVER_BUILDS:
+        raise ValueError(f"unknown table {table_name!r}; valid names: {', '.join(loads.SILVER_BUILDS)}")
     wh = new_warehouse(spark, "single-reload")
     loads.silver_load(spark, raw_dir, wh)
     return loads.single_table_reload(spark, raw_dir, wh, table_name).to_df(spark)

@@ -37,6 +37,9 @@ from ..sources.schemas import BRONZE
 from ..sources.warehouse import Warehouse
 
 SALES = "crm_sales_details"
+# Row keys of one micro-batch stay below this power of two (8,192 partitions),
+# so the batch id above it keeps keys of different batches apart.
+_BATCH_SHIFT = 46
 
 
 def read_sales_stream(spark: SparkSession, source: str,
@@ -96,7 +99,9 @@ def run_fact_sales_stream(spark: SparkSession, source: str, dims: Warehouse, out
         resolved = gold.resolve_with_maps(batch, cmap, pmap).persist(
             StorageLevel.MEMORY_AND_DISK)
         try:
-            gold.fact_rows(resolved).write.mode("overwrite").parquet(
+            fact = gold.fact_rows(resolved).withColumn(
+                "sale_key", F.col("sale_key") + (batch_id << _BATCH_SHIFT))
+            fact.write.mode("overwrite").parquet(
                 join_path(out, "fact", f"batch_id={batch_id}"))
             gold.rejected_rows(resolved).write.mode("overwrite").parquet(
                 join_path(out, "rejected", f"batch_id={batch_id}"))
