@@ -5,16 +5,15 @@ key. A plain shuffle join sends every line of a key to one task, so a
 customer with a tenth of all lines (or the NULL key) becomes one straggler
 task. ``lookup_join`` isolates such hot keys and salts them:
 
-- ``hot_keys`` finds keys holding at least ``min_share`` of a sample of the
-  probe side. At most ``1 / min_share`` keys can qualify, so the list is
-  bounded whatever the data size and travels inside the plan as a literal
-  set.
-- Lines of hot keys (and NULL keys) get a salt in ``[0, buckets)`` from a hash
-  of the line, so a task that runs again gives each line the same salt; all
-  other lines get salt 0.
-- Lookup rows of hot keys are replicated once per salt (bounded: hot keys
-  times buckets rows); the rest keep salt 0.
-- The join runs on (key, salt), so a hot key is spread over ``buckets``
+- ``hot_keys`` finds the keys that hold more lines than one shuffle partition
+  should, from a sample of the probe side. There are at most as many as
+  shuffle partitions, so they travel inside the plan as literals.
+- Each hot key, NULL included, gets as many salts as its lines would fill
+  partitions. A line's salt comes from a hash of the line, so a task that runs
+  again gives each line the same salt; all other lines get salt 0.
+- Lookup rows of hot keys are replicated once per salt (about one row per
+  shuffle partition in all); the rest keep salt 0.
+- The join runs on (key, salt), so a hot key is spread over several
   shuffle partitions while every line still meets its one lookup row.
 
 The result is exact: every probe row appears once, matched or not. The
@@ -26,42 +25,46 @@ side may hold one key many times (every match is an output row).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
 
 
-def hot_keys(
-    df: DataFrame,
-    key: str,
-    min_share: float = 0.002,
-    sample_fraction: float = 0.05,
-    seed: int = 17,
-) -> list:
-    """Keys with at least ``min_share`` of a Bernoulli sample of ``df``.
+def hot_keys(df: DataFrame, keys: list[str], min_share: float | None = None,
+             sample_fraction: float = 0.05, seed: int = 17) -> list[dict]:
+    """For each column of ``keys``, its hot values and how many salts each needs.
 
-    NULL counts as a key. Shares of distinct keys add up to at most 1, so
-    at most ``1 / min_share`` keys qualify; the returned list is bounded by
-    that number whatever the data size.
+    A value, NULL included, is hot if it holds at least ``min_share`` of a
+    Bernoulli sample of ``df``; the default is an even share of one shuffle
+    partition. Shares add up to 1, so at most ``1 / min_share`` values of a
+    column qualify. One pass over the sample serves all columns.
     """
-    sample = df.select(key).sample(fraction=sample_fraction, seed=seed)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_c"))
-    total = counts.select(F.sum("_c")).scalar()
-    hot = counts.where(F.col("_c") >= total * F.lit(min_share)).select(key)
-    limit = int(1 / min_share)
-    found = [r[0] for r in hot.limit(limit + 1).collect()]
-    if len(found) > limit:
-        raise AssertionError("more hot keys than shares allow")
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    min_share = min_share or 1 / partitions
+    sample = df.select(*keys).sample(fraction=sample_fraction, seed=seed)
+    counts = sample.groupingSets([[k] for k in keys], *keys).agg(
+        F.count(F.lit(1)).alias("_c"), F.grouping_id().alias("_g"))
+    total = counts.select(F.sum("_c")).scalar() / F.lit(len(keys))
+    shares = counts.select(*keys, "_g", (F.col("_c") / total).alias("_share"))
+    found: list[dict] = [{} for _ in keys]
+    for row in shares.where(F.col("_share") >= min_share).collect():
+        # The grouping id has a 0 bit for the one column that was grouped.
+        column = next(i for i in range(len(keys)) if not row["_g"] >> (len(keys) - 1 - i) & 1)
+        found[column][row[column]] = math.ceil(row["_share"] * partitions)
     return found
 
 
-def _is_hot(c, hot: list):
-    values = [v for v in hot if v is not None]
-    flag = F.col(c).isNull()
+def _salts(c: str, hot: dict) -> Column:
+    """How many salts the value of column ``c`` has."""
+    values = {k: n for k, n in hot.items() if k is not None}
+    salts = F.when(F.col(c).isNull(), F.lit(hot.get(None, 1)))
     if values:
-        flag = flag | F.col(c).isin(values)
-    return flag
+        known = F.create_map(*[F.lit(x) for pair in values.items() for x in pair])
+        salts = salts.when(F.col(c).isin(list(values)), F.try_element_at(known, F.col(c)))
+    return salts.otherwise(F.lit(1))
 
 
 def lookup_join(
@@ -71,8 +74,7 @@ def lookup_join(
     lookup_key: str,
     null_safe: bool = False,
     how: str = "left",
-    hot: list | None = None,
-    buckets: int = 32,
+    hot: dict | None = None,
 ) -> DataFrame:
     """Join ``probe`` to ``lookup`` (unique on ``lookup_key``) with salted hot keys.
 
@@ -81,23 +83,16 @@ def lookup_join(
     name, in which case only the probe key is kept. Other column names must
     not collide. With
     ``null_safe`` a NULL probe key matches a NULL lookup key; otherwise it
-    matches nothing. ``hot`` defaults to ``hot_keys(probe, probe_key)``.
+    matches nothing. ``hot`` maps hot values to their number of salts and
+    defaults to what ``hot_keys`` finds.
     """
     if hot is None:
-        hot = hot_keys(probe, probe_key)
+        hot = hot_keys(probe, [probe_key])[0]
     salted_probe = probe.withColumn(
-        SALT,
-        F.when(_is_hot(probe_key, hot), F.pmod(F.xxhash64(*probe.columns), F.lit(buckets)))
-        .otherwise(F.lit(0)).cast("int"),
-    )
+        SALT, F.pmod(F.xxhash64(*probe.columns), _salts(probe_key, hot)).cast("int"))
     lk = "_lookup_key"
     salted_lookup = lookup.withColumnRenamed(lookup_key, lk).withColumn(
-        "_lsalt",
-        F.explode(
-            F.when(_is_hot(lk, hot), F.sequence(F.lit(0), F.lit(buckets - 1)))
-            .otherwise(F.array(F.lit(0)))
-        ),
-    )
+        "_lsalt", F.explode(F.sequence(F.lit(0), _salts(lk, hot) - 1)))
 
     key_match = (
         F.col(probe_key).eqNullSafe(F.col(lk)) if null_safe
@@ -110,27 +105,24 @@ def lookup_join(
     return joined.withColumnRenamed(lk, lookup_key)
 
 
-def fanout_left_join(left: DataFrame, right: DataFrame, left_key: str,
-                     right_key: str) -> DataFrame:
+def fanout_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                     left_keys: DataFrame | None = None) -> DataFrame:
     """Plain-equality left join that stays splittable when ``right`` has a hot key.
 
     In ``left LEFT JOIN right`` the right side cannot be split by adaptive
     skew handling, so a right key holding a third of the rows (every match
-    is an output row) would be produced by one task. The same rows are
-    built as:
-
-    - the inner join, whose skewed partitions adaptive execution splits on
-      either side;
-    - left rows with a non-NULL key absent from the right's distinct keys
-      (an anti join against one row per key, so no skew), and
-    - left rows with a NULL key, which match nothing and need no shuffle,
+    is an output row) would be produced by one task. Here the right side first
+    gets one row of NULLs for every left key it lacks, NULL included; an
+    inner join, which can be split on either side, then gives the same rows.
 
-    the last two padded with NULL right columns.
+    ``left_keys`` may name a smaller DataFrame with the same values of
+    ``left_key``, if ``left`` is costly to compute twice.
     """
-    matched = left.join(right, F.col(left_key) == F.col(right_key), "inner")
-    keys = right.select(F.col(right_key).alias("_rk")).where(F.col("_rk").isNotNull()).distinct()
-    keyed = left.where(F.col(left_key).isNotNull())
-    unmatched = keyed.join(keys, F.col(left_key) == F.col("_rk"), "left_anti").unionByName(
-        left.where(F.col(left_key).isNull()))
-    padding = [F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields]
-    return matched.unionByName(unmatched.select("*", *padding))
+    known = right.where(F.col(right_key).isNotNull()).withColumn("_rk", F.col(right_key))
+    wanted = (left if left_keys is None else left_keys).select(F.col(left_key).alias("_lk")).distinct()
+    held = known.select(F.col("_rk").alias("_held")).distinct()
+    absent = wanted.join(held, F.col("_lk") == F.col("_held"), "left_anti").select(
+        *[F.lit(None).cast(f.dataType).alias(f.name) for f in right.schema.fields],
+        F.col("_lk").alias("_rk"))
+    return left.join(known.unionByName(absent), F.col(left_key).eqNullSafe(F.col("_rk")),
+                     "inner").drop("_rk")

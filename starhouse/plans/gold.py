@@ -41,7 +41,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     d = demographics.select(F.col("cid").alias("d_cid"), "bdate", F.col("gen").alias("d_gen"))
     loc = locations.select(F.col("cid").alias("l_cid"), F.col("cntry").alias("l_cntry"))
     enriched = fanout_left_join(fanout_left_join(c, d, "cst_key", "d_cid"), loc, "cst_key",
-                                "l_cid")
+                                "l_cid", left_keys=customers)
     crm_gender = F.col("cst_gndr")
     rows = enriched.select(
         F.col("cst_id").alias("customer_id"),
@@ -118,10 +118,10 @@ def product_key_map(dim: DataFrame) -> DataFrame:
 
 
 def sales_hot_keys(sales: DataFrame, detect_hot_keys: bool = True):
-    """Hot customer ids and product numbers of ``sales`` (bounded lists)."""
+    """Hot customer ids and product numbers of ``sales``, with their salts."""
     if not detect_hot_keys:
-        return [], []
-    return hot_keys(sales, "sls_cust_id"), hot_keys(sales, "sls_prd_key")
+        return {}, {}
+    return hot_keys(sales, ["sls_cust_id", "sls_prd_key"])
 
 
 def resolve_with_maps(sales: DataFrame, cmap: DataFrame, pmap: DataFrame,
@@ -131,8 +131,7 @@ def resolve_with_maps(sales: DataFrame, cmap: DataFrame, pmap: DataFrame,
     Customer ids match by plain equality (NULL matches nothing); product
     numbers match NULL-safely and exactly. Both lookups are salted for hot
     keys (``operators.lookup``), so one dominant customer or product does
-    not pile into one task; NULL keys are always spread. ``hot`` is a pair
-    of hot-key lists from ``sales_hot_keys``, found here when not given.
+    not pile into one task. ``hot`` is the pair of hot keys from ``sales_hot_keys``, found here when not given.
     """
     cust_hot, prod_hot = hot if hot is not None else sales_hot_keys(sales, detect_hot_keys)
     with_customer = lookup_join(sales, cmap, "sls_cust_id", "customer_id",
@@ -248,8 +247,7 @@ def star_view(fact: DataFrame, products_dim: DataFrame, customers_dim: DataFrame
                              "country", "gender", "marital_status")
     f = fact.select("order_number", "order_date", "shipping_date", "due_date", "sales_amount",
                     "quantity", "price", "product_key", "customer_key")
-    hot_p = hot_keys(f, "product_key") if detect_hot_keys else []
-    hot_c = hot_keys(f, "customer_key") if detect_hot_keys else []
+    hot_p, hot_c = hot_keys(f, ["product_key", "customer_key"]) if detect_hot_keys else ({}, {})
     with_p = lookup_join(f, p, "product_key", "product_key", how="inner", hot=hot_p)
     with_c = lookup_join(with_p, c, "customer_key", "customer_key", how="inner", hot=hot_c)
     return with_c.select(
@@ -260,14 +258,17 @@ def star_view(fact: DataFrame, products_dim: DataFrame, customers_dim: DataFrame
     )
 
 
-def _duplicate_rows(df: DataFrame, key: str) -> DataFrame:
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.agg(F.coalesce(F.sum(F.when(F.col("_n") > 1, F.col("_n"))), F.lit(0))
-                      .cast("long").alias("violations"))
-
-
-def _null_rows(df: DataFrame, key: str) -> DataFrame:
-    return df.agg(F.count(F.when(F.col(key).isNull(), 1)).cast("long").alias("violations"))
+def _key_faults(df: DataFrame, key: str) -> DataFrame:
+    """Rows that share a key, and rows without one."""
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    has_key = F.col(key).isNotNull()
+    faults = per_key.agg(F.sum(F.when(has_key & (F.col("_n") > 1), F.col("_n"))).alias("repeated"),
+                         F.sum(F.when(~has_key, F.col("_n"))).alias("absent"))
+    return faults.select(F.inline(F.array(
+        F.struct(F.lit(f"{key}_unique").alias("check"),
+                 F.coalesce("repeated", F.lit(0)).cast("long").alias("violations")),
+        F.struct(F.lit(f"{key}_not_null").alias("check"),
+                 F.coalesce("absent", F.lit(0)).cast("long").alias("violations")))))
 
 
 def _missing_refs(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
@@ -280,17 +281,15 @@ def _missing_refs(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
 def key_integrity_check(customers_dim: DataFrame, products_dim: DataFrame,
                         fact: DataFrame) -> DataFrame:
     """Violation counts of the gold key rules, one row per check."""
-    checks = [
-        ("customer_key_unique", _duplicate_rows(customers_dim, "customer_key")),
-        ("product_key_unique", _duplicate_rows(products_dim, "product_key")),
-        ("sale_key_unique", _duplicate_rows(fact, "sale_key")),
-        ("customer_key_not_null", _null_rows(customers_dim, "customer_key")),
-        ("product_key_not_null", _null_rows(products_dim, "product_key")),
-        ("sale_key_not_null", _null_rows(fact, "sale_key")),
-        ("fact_customer_exists", _missing_refs(fact, customers_dim, "customer_key")),
-        ("fact_product_exists", _missing_refs(fact, products_dim, "product_key")),
+    parts = [
+        _key_faults(customers_dim, "customer_key"),
+        _key_faults(products_dim, "product_key"),
+        _key_faults(fact, "sale_key"),
+        _missing_refs(fact, customers_dim, "customer_key").select(
+            F.lit("fact_customer_exists").alias("check"), "violations"),
+        _missing_refs(fact, products_dim, "product_key").select(
+            F.lit("fact_product_exists").alias("check"), "violations"),
     ]
-    parts = [df.select(F.lit(name).alias("check"), "violations") for name, df in checks]
     return reduce(DataFrame.unionByName, parts)
 
 

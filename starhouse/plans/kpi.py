@@ -139,27 +139,11 @@ def _customer_orders(fact: DataFrame) -> DataFrame:
 def kpi_top_customers(fact: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customer keys with the most revenue, with name, country and orders.
 
-    Totals are ranked before any join, and only the ``k`` candidates are
-    looked up in the dimension (a broadcast of ``k`` rows against one scan
-    of the dimension), so the per-customer totals are never shuffled
-    against the whole dimension. When every candidate has its dimension
-    row they are exactly the top ``k`` of the joined rows; otherwise the
-    full join runs instead.
+    The fact is summed per customer before it meets the dimension.
     """
-    spark = fact.sparkSession
-    attrs = customers.select("customer_key", "first_name", "last_name", "country")
-    candidates = _top(_customer_orders(fact), "total_spent", "customer_key", k).collect()
-    cand_df = spark.createDataFrame(candidates, "customer_key int, total_spent bigint, "
-                                                "nb_orders bigint")
-    found = attrs.join(F.broadcast(cand_df), "customer_key").collect()
-    if len(found) == len(candidates):
-        top = spark.createDataFrame(
-            found, "customer_key int, first_name string, last_name string, country string, "
-                   "total_spent bigint, nb_orders bigint")
-    else:
-        joined = _with_customers(_customer_orders(fact), customers, "first_name",
-                                 "last_name", "country")
-        top = _top(joined, "total_spent", "customer_key", k)
+    joined = _with_customers(_customer_orders(fact), customers, "first_name", "last_name",
+                             "country")
+    top = _top(joined, "total_spent", "customer_key", k)
     return top.select(
         text.full_name("first_name", "last_name").alias("customer_name"),
         "country", "total_spent", "nb_orders", "customer_key",

@@ -21,7 +21,7 @@ from ..sources.raw import as_source
 from ..sources.schemas import RAW_TABLES
 from ..sources.warehouse import Warehouse
 from . import gold, kpi
-from .silver import SILVER_BUILDS, build_silver
+from .silver import SILVER_BUILDS, build_silver, load_time
 
 log = logging.getLogger(__name__)
 
@@ -32,12 +32,14 @@ REPORTS = "reports"
 
 @dataclass
 class LoadResult:
-    """What a load stored: rows per table, orphan counts and elapsed time."""
+    """What a load stored: rows per table, orphans, key map sizes, key faults and elapsed time."""
 
     rows: list[tuple]
     schema: str
     orphans: dict = field(default_factory=dict)
     elapsed_seconds: float = 0.0
+    key_maps: dict = field(default_factory=dict)
+    violations: dict = field(default_factory=dict)
 
     def to_df(self, spark: SparkSession) -> DataFrame:
         return spark.createDataFrame(self.rows, self.schema)
@@ -65,22 +67,8 @@ def run_concurrently(jobs: dict, max_workers: int = 6) -> dict:
         return {name: future.result() for name, future in futures.items()}
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input read in fewer partitions than the cluster has cores.
-
-    Few partitions means few (and small) files or row groups, so the
-    round-robin shuffle is cheap, and it keeps a one-file extract from
-    running its build, and every later read of the stored table, in one
-    task. Inputs with enough partitions are left as they are.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def _load_silver_table(spark, raw_dir, wh: Warehouse, table: str, as_of, load_ts) -> int:
-    raw = spread_small_input(as_source(raw_dir).read(spark, table))
+    raw = as_source(raw_dir).read(spark, table)
     return wh.write(build_silver(table, raw, as_of=as_of, load_ts=load_ts), SILVER, table)
 
 
@@ -107,6 +95,12 @@ def silver_load(spark: SparkSession, raw_dir, warehouse, as_of=None,
                       elapsed_seconds=time.monotonic() - started)
 
 
+def stored_key_maps(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The customer and product key maps that the last gold load stored."""
+    return (wh.read(GOLD, "customer_key_map").drop("dwh_create_date"),
+            wh.read(GOLD, "product_key_map").drop("dwh_create_date"))
+
+
 def gold_reload(spark: SparkSession, warehouse, load_ts=None,
                 detect_hot_keys: bool = True) -> LoadResult:
     """Rebuild the gold tables from stored silver; silver is left unchanged.
@@ -114,7 +108,7 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
     Both dimensions are stored before the fact is keyed against the stored
     copies. Keyed lines go to ``fact_sales``; lines lacking a key go to
     ``rejected_sales`` beside it, found from the distinct unknown keys so
-    the lines are not keyed twice.
+    the lines are not keyed twice. Broken key rules are logged and returned.
     """
     started = time.monotonic()
     wh = _warehouse(spark, warehouse)
@@ -134,14 +128,15 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
 
     # The key maps are aggregates of the stored dimensions; store them once so
     # keying, quarantine and later readers share one computation.
-    run_concurrently({
+    key_maps = run_concurrently({
         "customer_key_map": lambda: wh.write(
-            gold.customer_key_map(wh.read(GOLD, "dim_customers")), GOLD, "customer_key_map"),
+            gold.customer_key_map(wh.read(GOLD, "dim_customers")).withColumn(
+                "dwh_create_date", load_time(load_ts)), GOLD, "customer_key_map"),
         "product_key_map": lambda: wh.write(
-            gold.product_key_map(wh.read(GOLD, "dim_products")), GOLD, "product_key_map"),
+            gold.product_key_map(wh.read(GOLD, "dim_products")).withColumn(
+                "dwh_create_date", load_time(load_ts)), GOLD, "product_key_map"),
     })
-    cmap = wh.read(GOLD, "customer_key_map")
-    pmap = wh.read(GOLD, "product_key_map")
+    cmap, pmap = stored_key_maps(wh)
     sales = s["crm_sales_details"]
     hot = gold.sales_hot_keys(sales, detect_hot_keys)
     resolved = gold.resolve_with_maps(sales, cmap, pmap, hot=hot)
@@ -153,10 +148,15 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
     if orphans["skipped"]:
         log.warning("fact load skipped %d lines (%d unknown customers, %d unknown products)",
                     orphans["skipped"], orphans["missing_customers"], orphans["missing_products"])
+    checks = gold.key_integrity_check(*(wh.read(GOLD, t) for t in (
+        "dim_customers", "dim_products", "fact_sales")))
+    violations = {r["check"]: r["violations"] for r in checks.collect() if r["violations"]}
+    if violations:
+        log.error("gold tables break key rules: %s", violations)
     elapsed = time.monotonic() - started
     log.info("gold load took %.1f s", elapsed)
     rows = [("dim_customers", n_cust), ("dim_products", n_prod), ("fact_sales", n_fact)]
-    return LoadResult(rows, "name string, rows bigint", orphans, elapsed)
+    return LoadResult(rows, "name string, rows bigint", orphans, elapsed, key_maps, violations)
 
 
 def full_load(spark: SparkSession, raw_dir: str, warehouse, as_of=None, load_ts=None,
@@ -175,7 +175,7 @@ def full_load(spark: SparkSession, raw_dir: str, warehouse, as_of=None, load_ts=
     elapsed = time.monotonic() - started
     log.info("full load took %.1f s", elapsed)
     return LoadResult(rows, "layer string, table_name string, rows bigint", golds.orphans,
-                      elapsed)
+                      elapsed, golds.key_maps, golds.violations)
 
 
 def single_table_reload(spark: SparkSession, raw_dir: str, warehouse, table_name: str,

@@ -3,7 +3,7 @@
 ``raw_dir`` is a folder holding the six raw extracts as
 ``<table>.parquet``. Column rules and silver builds run straight off the raw
 tables. Gold queries run over a warehouse built from ``raw_dir`` by
-``loads.full_load`` once per Spark application, stored under the
+``loads.full_load`` once per Spark application and state of the raw files, stored under the
 session's warehouse root (``config.warehouse_root``), and read back, the
 way a data team runs reports on stored gold.
 
@@ -14,13 +14,10 @@ the time of the load.
 from __future__ import annotations
 
 import datetime as dt
-import glob
-import hashlib
-import json
-import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import ensure_checkpoint_dir, join_path, warehouse_root
 from ..functions import dates, measures, text
@@ -28,7 +25,8 @@ from ..sources import raw as raw_source
 from ..sources.warehouse import Warehouse
 from . import gold, kpi, loads, quality, silver
 
-_GOLD_BUILT: dict[tuple[str, str], str] = {}
+# State of the inputs and warehouse folder, by application and raw folder.
+_GOLD_BUILT: dict[tuple[str, str], tuple[tuple, str]] = {}
 
 
 def new_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
@@ -41,66 +39,27 @@ def _checkpoints(spark: SparkSession) -> None:
     ensure_checkpoint_dir(spark, join_path(warehouse_root(spark), "_checkpoints"))
 
 
-def _local(path: str) -> bool:
-    return "://" not in path and not path.startswith("file:")
-
-
-def _fingerprint(raw_dir: str) -> str | None:
-    """Digest of the raw inputs (paths, sizes, times), the run date and this code.
-
-    Only for local folders; None means the inputs cannot be fingerprinted.
-    """
-    if not _local(raw_dir):
-        return None
-    digest = hashlib.sha1(os.path.abspath(raw_dir).encode())
-    for table in raw_source.BRONZE:
-        path = raw_source.raw_path(raw_dir, table)
-        if not os.path.exists(path):
-            return None
-        for base, _, files in sorted(os.walk(path)) if os.path.isdir(path) else [("", [], [path])]:
-            for name in sorted(files):
-                st = os.stat(os.path.join(base, name))
-                digest.update(f"{name}:{st.st_size}:{st.st_mtime_ns}".encode())
-    digest.update(_today().isoformat().encode())
-    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
-    for base, _, files in sorted(os.walk(package)):
-        for name in sorted(f for f in files if f.endswith(".py")):
-            with open(os.path.join(base, name), "rb") as fh:
-                digest.update(fh.read())
-    return digest.hexdigest()[:16]
+def _inputs_digest(spark: SparkSession, raw_dir: str) -> tuple:
+    """Number and digest of the raw files' names, sizes and times; reads no contents."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+             .load([raw_source.raw_path(raw_dir, t) for t in raw_source.BRONZE]))
+    return tuple(files.agg(F.count(F.lit(1)), F.bit_xor(
+        F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 def built_warehouse(spark: SparkSession, raw_dir: str) -> Warehouse:
     """Warehouse fully loaded from ``raw_dir``.
 
-    Built once per application. For local folders a completed build is
-    also reused across applications while the raw files, the run date and
-    this code are unchanged: a new pointer file naming the finished
-    warehouse is written only after the full load succeeds (nothing is
-    replaced or removed).
+    A build serves later calls of the same application until a raw file or
+    the run date changes.
     """
-    key = (spark.sparkContext.applicationId, os.path.abspath(raw_dir))
-    if key in _GOLD_BUILT:
-        return Warehouse(spark, _GOLD_BUILT[key])
-    root = warehouse_root(spark)
-    fp = _fingerprint(raw_dir) if _local(root) else None
-    if fp:
-        for pointer in sorted(glob.glob(os.path.join(root, f"warehouse-{fp}-*.json"))):
-            with open(pointer) as fh:
-                done = json.load(fh)["root"]
-            if os.path.isdir(os.path.join(done, "gold", "fact_sales")):
-                _GOLD_BUILT[key] = done
-                return Warehouse(spark, done)
-    wh = new_warehouse(spark, "warehouse")
-    loads.full_load(spark, raw_dir, wh)
-    if fp:
-        tag = uuid.uuid4().hex[:12]
-        staged = os.path.join(root, f".warehouse-{fp}-{tag}.json.tmp")
-        with open(staged, "w") as fh:
-            json.dump({"root": wh.root, "raw_dir": os.path.abspath(raw_dir)}, fh)
-        os.rename(staged, os.path.join(root, f"warehouse-{fp}-{tag}.json"))
-    _GOLD_BUILT[key] = wh.root
-    return Warehouse(spark, wh.root)
+    key = (spark.sparkContext.applicationId, raw_dir)
+    state = (_today(), *_inputs_digest(spark, raw_dir))
+    if key not in _GOLD_BUILT or _GOLD_BUILT[key][0] != state:
+        wh = new_warehouse(spark, "warehouse")
+        loads.full_load(spark, raw_dir, wh)
+        _GOLD_BUILT[key] = state, wh.root
+    return Warehouse(spark, _GOLD_BUILT[key][1])
 
 
 def _raw(spark, raw_dir, table) -> DataFrame:
@@ -193,9 +152,9 @@ def repair_unit_price(spark, raw_dir):
         measures.repaired_price("sls_quantity", "sls_price").alias("price"))
 
 
-def null_future_birthdate(spark, raw_dir):
+def null_future_birthdate(spark, raw_dir, as_of=None):
     return _raw(spark, raw_dir, "erp_cust_az12").select(
-        "cid", "bdate", dates.null_after("bdate", _today()).alias("birthdate"))
+        "cid", "bdate", dates.null_after("bdate", as_of or _today()).alias("birthdate"))
 
 
 def default_zero_cost(spark, raw_dir):
@@ -230,8 +189,9 @@ def silver_sales(spark, raw_dir):
     return silver.silver_sales(_raw(spark, raw_dir, "crm_sales_details"))
 
 
-def silver_demographics(spark, raw_dir):
-    return silver.silver_demographics(_raw(spark, raw_dir, "erp_cust_az12"), as_of=_today())
+def silver_demographics(spark, raw_dir, as_of=None):
+    return silver.silver_demographics(_raw(spark, raw_dir, "erp_cust_az12"),
+                                      as_of=as_of or _today())
 
 
 def silver_locations(spark, raw_dir):
@@ -269,11 +229,11 @@ def rejected_sales(spark, raw_dir):
 
 
 def customer_key_map(spark, raw_dir):
-    return built_warehouse(spark, raw_dir).read("gold", "customer_key_map")
+    return loads.stored_key_maps(built_warehouse(spark, raw_dir))[0]
 
 
 def product_key_map(spark, raw_dir):
-    return built_warehouse(spark, raw_dir).read("gold", "product_key_map")
+    return loads.stored_key_maps(built_warehouse(spark, raw_dir))[1]
 
 
 def orphan_report(spark, raw_dir):
@@ -301,12 +261,14 @@ def product_number_conflicts(spark, raw_dir):
 # ---- pipelines -------------------------------------------------------------------
 
 
-def full_load(spark, raw_dir):
-    return loads.full_load(spark, raw_dir, new_warehouse(spark, "full-load")).to_df(spark)
+def full_load(spark, raw_dir, warehouse=None, as_of=None, load_ts=None):
+    wh = warehouse or new_warehouse(spark, "full-load")
+    return loads.full_load(spark, raw_dir, wh, as_of, load_ts).to_df(spark)
 
 
-def silver_load(spark, raw_dir):
-    return loads.silver_load(spark, raw_dir, new_warehouse(spark, "silver-load")).to_df(spark)
+def silver_load(spark, raw_dir, warehouse=None, as_of=None, load_ts=None):
+    wh = warehouse or new_warehouse(spark, "silver-load")
+    return loads.silver_load(spark, raw_dir, wh, as_of, load_ts).to_df(spark)
 
 
 def gold_reload(spark, raw_dir):
@@ -315,9 +277,9 @@ def gold_reload(spark, raw_dir):
     return loads.gold_reload(spark, wh).to_df(spark)
 
 
-def kpi_reports(spark, raw_dir):
+def kpi_reports(spark, raw_dir, output=None):
     wh = built_warehouse(spark, raw_dir)
-    out = new_warehouse(spark, "reports")
+    out = output or new_warehouse(spark, "reports")
     statuses = loads.kpi_reports(spark, wh, out)
     return spark.createDataFrame(statuses, "report string, status string")
 

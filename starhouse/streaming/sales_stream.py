@@ -32,6 +32,7 @@ from ..config import join_path
 from ..functions.dates import month_start
 from ..plans import gold
 from ..plans import queries as batch_queries
+from ..plans.loads import stored_key_maps
 from ..plans.silver import silver_sales
 from ..sources.schemas import BRONZE
 from ..sources.warehouse import Warehouse
@@ -43,18 +44,14 @@ _BATCH_SHIFT = 46
 
 
 def read_sales_stream(spark: SparkSession, source: str,
-                      max_files_per_trigger: int | None = None,
-                      file_glob: str | None = None) -> DataFrame:
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Raw sales lines as a stream of Parquet files arriving in folder ``source``.
 
-    ``file_glob`` restricts the stream to matching file names (for a folder
-    that also holds other tables).
+    ``source`` may be a glob pattern, which may also match a single file.
     """
     reader = spark.readStream.schema(BRONZE[SALES])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(source)
 
 
@@ -66,9 +63,9 @@ def _run(query) -> None:
 
 def run_silver_sales_stream(spark: SparkSession, source: str, sink: str, checkpoint: str,
                             max_files_per_trigger: int | None = None,
-                            available_now: bool = True, file_glob: str | None = None):
+                            available_now: bool = True):
     """Append cleaned lines from ``source`` to the Parquet folder ``sink``."""
-    cleaned = silver_sales(read_sales_stream(spark, source, max_files_per_trigger, file_glob))
+    cleaned = silver_sales(read_sales_stream(spark, source, max_files_per_trigger))
     writer = (cleaned.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -78,21 +75,12 @@ def run_silver_sales_stream(spark: SparkSession, source: str, sink: str, checkpo
     return query
 
 
-def store_key_maps(dims: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Store the customer and product key maps once, before a stream starts."""
-    dims.write(gold.customer_key_map(dims.read("gold", "dim_customers")), "gold",
-               "customer_key_map")
-    dims.write(gold.product_key_map(dims.read("gold", "dim_products")), "gold",
-               "product_key_map")
-    return dims.read("gold", "customer_key_map"), dims.read("gold", "product_key_map")
-
-
 def run_fact_sales_stream(spark: SparkSession, source: str, dims: Warehouse, out: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
-                          available_now: bool = True, file_glob: str | None = None):
+                          available_now: bool = True):
     """Key streamed lines against stored dimensions; fact rows and quarantine to ``out``."""
-    cmap, pmap = store_key_maps(dims)
-    cleaned = silver_sales(read_sales_stream(spark, source, max_files_per_trigger, file_glob))
+    cmap, pmap = stored_key_maps(dims)
+    cleaned = silver_sales(read_sales_stream(spark, source, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -120,14 +108,15 @@ def run_fact_sales_stream(spark: SparkSession, source: str, dims: Warehouse, out
 
 def run_monthly_revenue_stream(spark: SparkSession, source: str, dims: Warehouse, out: str,
                                checkpoint: str, max_files_per_trigger: int | None = None,
-                               available_now: bool = True, file_glob: str | None = None):
+                               available_now: bool = True):
     """Keep ``out`` holding revenue per month of dated, keyed lines."""
-    cmap, pmap = store_key_maps(dims)
-    cleaned = silver_sales(read_sales_stream(spark, source, max_files_per_trigger, file_glob))
-    keyed = (
-        cleaned.join(cmap, cleaned["sls_cust_id"] == cmap["customer_id"], "inner")
-        .join(pmap, cleaned["sls_prd_key"].eqNullSafe(pmap["product_number"]), "inner")
-    )
+    cmap, pmap = stored_key_maps(dims)
+    cleaned = silver_sales(read_sales_stream(spark, source, max_files_per_trigger))
+    # Adaptive execution is off for aggregating streams, so hot keys are spread
+    # by what the source holds when the stream starts.
+    hot = gold.sales_hot_keys(silver_sales(spark.read.schema(BRONZE[SALES]).parquet(source)))
+    keyed = gold.resolve_with_maps(cleaned, cmap, pmap, hot=hot).where(
+        "customer_key is not null and product_key is not null")
     totals = (
         keyed.where(F.col("sls_order_dt").isNotNull())
         .groupBy(month_start("sls_order_dt").alias("month"))
@@ -149,14 +138,15 @@ def run_monthly_revenue_stream(spark: SparkSession, source: str, dims: Warehouse
 # ---- (spark, raw_dir) entry points ---------------------------------------------------
 
 
-RAW_FILE = f"{SALES}.parquet"
+def _raw_source(raw_dir: str) -> str:
+    """The raw sales table, a file or a folder of files, as a pattern that a stream accepts."""
+    return join_path(raw_dir, f"{{{SALES}.parquet}}")
 
 
 def stream_silver_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = batch_queries.new_warehouse(spark, "stream-silver")
     sink = wh.path("silver", SALES)
-    run_silver_sales_stream(spark, raw_dir, sink, wh.path("_streams", "silver_sales"),
-                            file_glob=RAW_FILE)
+    run_silver_sales_stream(spark, _raw_source(raw_dir), sink, wh.path("_streams", "silver_sales"))
     return spark.read.parquet(sink).drop("dwh_create_date")
 
 
@@ -164,8 +154,7 @@ def stream_fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
     dims = batch_queries.built_warehouse(spark, raw_dir)
     wh = batch_queries.new_warehouse(spark, "stream-fact")
     out = wh.path("gold", "fact_stream")
-    run_fact_sales_stream(spark, raw_dir, dims, out, wh.path("_streams", "fact"),
-                          file_glob=RAW_FILE)
+    run_fact_sales_stream(spark, _raw_source(raw_dir), dims, out, wh.path("_streams", "fact"))
     return spark.read.parquet(join_path(out, "fact")).drop("batch_id", "sale_key",
                                                            "dwh_create_date")
 
@@ -174,7 +163,6 @@ def stream_monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     dims = batch_queries.built_warehouse(spark, raw_dir)
     wh = batch_queries.new_warehouse(spark, "stream-monthly")
     out = wh.path("gold", "monthly_revenue")
-    run_monthly_revenue_stream(spark, raw_dir, dims, out, wh.path("_streams", "monthly"),
-                               file_glob=RAW_FILE)
+    run_monthly_revenue_stream(spark, _raw_source(raw_dir), dims, out, wh.path("_streams", "monthly"))
     return spark.read.parquet(out).orderBy("month")
 

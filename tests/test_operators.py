@@ -81,8 +81,8 @@ def test_lookup_join_matches_plain_join(spark):
         [(f"K{i}", i) for i in range(0, 150)] + [("HOT", -1), (None, -2)],
         "lk string, v int")
     for null_safe in (False, True):
-        got = lookup_join(probe, lookup, "k", "lk", null_safe=null_safe, buckets=7,
-                          hot=["HOT", "K3"])
+        got = lookup_join(probe, lookup, "k", "lk", null_safe=null_safe,
+                          hot={"HOT": 7, "K3": 2, None: 3})
         cond = (probe.k.eqNullSafe(lookup.lk) if null_safe else probe.k == lookup.lk)
         want = probe.join(lookup, cond, "left")
         cols = ["k", "s", "lk", "v"]
@@ -92,7 +92,7 @@ def test_lookup_join_matches_plain_join(spark):
 
 def test_hot_keys_finds_the_dominant_key(spark):
     probe = spark.createDataFrame([(k,) for k, _, _, _ in skewed_rows(6000)], "k string")
-    hot = set(hot_keys(probe, "k", min_share=0.05, sample_fraction=0.5))
+    hot = hot_keys(probe, ["k"], min_share=0.05, sample_fraction=0.5)[0]
     assert "HOT" in hot and None in hot
     assert len(hot) <= 20
 

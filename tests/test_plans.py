@@ -97,8 +97,8 @@ def test_joins_never_plan_pairs(spark, wh):
     cmap = gold.customer_key_map(g["dim_customers"])
     pmap = gold.product_key_map(g["dim_products"])
     frames = [
-        gold.resolve_with_maps(sales, cmap, pmap, hot=([1], ["R1", None])),
-        gold.unknown_key_lines(sales, cmap, pmap, hot=([], [])),
+        gold.resolve_with_maps(sales, cmap, pmap, hot=({1: 4}, {"R1": 4, None: 2})),
+        gold.unknown_key_lines(sales, cmap, pmap, hot=({}, {})),
         fanout_left_join(warehouse.read("silver", "crm_cust_info").drop("dwh_create_date"),
                          warehouse.read("silver", "erp_cust_az12").drop("dwh_create_date"),
                          "cst_key", "cid"),

@@ -81,6 +81,7 @@ def test_fact_stream_with_restart(spark, setup):
     stream.run_fact_sales_stream(spark, source, dims, out, ckpt, max_files_per_trigger=2)
     drop = ("sale_key", "dwh_create_date", "batch_id")
     fact = spark.read.parquet(os.path.join(out, "fact"))
+    assert fact.select("sale_key").distinct().count() == fact.count()
     rejected = spark.read.parquet(os.path.join(out, "rejected"))
     assert rows(fact, drop) == rows(dims.read("gold", "fact_sales"), drop)
     assert rows(rejected, drop) == rows(dims.read("gold", "rejected_sales"), drop)
