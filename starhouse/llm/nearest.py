@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .shipping import share_code
-from .vectors import sample_vectors, usable_vectors
+from .vectors import common_length, sample_vectors, usable_vectors
 
 SUBSTRING_BITS = 16
 _SAMPLE, _SAMPLE_QUERIES = 4096, 256
@@ -96,8 +96,10 @@ def nearest_neighbours(table: DataFrame, queries: DataFrame, id_col: str = "vec_
     meeting returns at most ``k`` rows for each query.
     """
     share_code(table.sparkSession)
-    rows = usable_vectors(table, id_col, vector_col).where("key is not null and id is not null").checkpoint()
-    asked = usable_vectors(queries, id_col, vector_col).where("key is not null and id is not null").distinct()
+    length = common_length(table, vector_col)
+    rows, asked = (usable_vectors(t, id_col, vector_col, length).where("key is not null and id is not null")
+                   for t in (table, queries))
+    rows, asked = rows.checkpoint(), asked.distinct()
     id_type = rows.schema["id"].dataType
     out = T.StructType([T.StructField("query_id", id_type), T.StructField("query_key", T.BinaryType()),
                         T.StructField("id", id_type), T.StructField("score", T.DoubleType())])

@@ -14,16 +14,22 @@ from pyspark.sql import types as T
 KEY_BYTES = 16
 
 
-def usable_vectors(table: DataFrame, id_col: str, vector_col: str) -> DataFrame:
+def common_length(table: DataFrame, vector_col: str) -> int:
+    """The length that most vectors have; 0 if there are none."""
+    sizes = table.where(F.size(vector_col) > 0).groupBy(F.size(vector_col).alias("n")).count()
+    common = sizes.orderBy(F.desc("count"), "n").first()
+    return common["n"] if common else 0
+
+
+def usable_vectors(table: DataFrame, id_col: str, vector_col: str, length: int | None = None) -> DataFrame:
     """Every row's ``id``, and ``key`` and ``vector`` (little-endian doubles) if it can be compared.
 
     Both are NULL for a vector that is NULL, all zero, has a NULL or non-finite
-    component, or another length than most vectors. Equal vectors have equal keys.
+    component, or another length than ``length`` (by default, that of most
+    vectors). Equal vectors have equal keys.
     """
     rows = table.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-    sizes = rows.where(F.size("vector") > 0).groupBy(F.size("vector").alias("n")).count()
-    common = sizes.orderBy(F.desc("count"), "n").first()
-    length = common["n"] if common else 0
+    length = common_length(table, vector_col) if length is None else length
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -53,6 +53,8 @@ def test_small_and_empty_tables(spark):
     schema = "vec_id long, embedding array<float>"
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1])], schema)
     assert [(r["rank"], r["vec_id"]) for r in nearest_neighbours(few, few.where("vec_id = 0")).orderBy("rank").collect()] == [(1, 2), (2, 1)]
+    odd = spark.createDataFrame([(7, [1.0]), (8, [2.0]), (9, [1.0, 0.1])], schema)
+    assert {r["query_id"] for r in nearest_neighbours(few, odd).collect()} == {9}
     assert nearest_neighbours(few.limit(0), few.limit(0)).count() == 0
     assert vector_duplicates(few.limit(0)).count() == 0
 
