@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import dates, measures
+from ..functions import dates, measures, text
 from ..sources.raw import raw_path
 
 # Repair rules counted by the audit, in report order.
@@ -159,3 +161,46 @@ def late_arrivals_by_month(spark, raw_dir: str, block_rows: int = 1 << 20) -> Da
         F.try_divide(F.sum(gap).cast("double"), F.count(gap).cast("double"))
         .alias("avg_days_late"),
     )
+
+
+def raw_data_profile(tables: dict[str, DataFrame]) -> DataFrame:
+    """One row per column of the tables: rows, NULLs, blank, padded and distinct values, and range.
+
+    Rows are counted per distinct value first, so a frequent value is one row for
+    each task before the shuffle, and distinct counts are exact. Smallest and
+    largest values compare as numbers, dates or text, by the column's type, and
+    are given as text. Columns of an empty table have 0 rows.
+    """
+    kinds = {"string": "text", "date": "date"}
+    facts = [(t, f.name, kinds.get(f.dataType.simpleString(), "number"))
+             for t, df in tables.items() for f in df.schema.fields]
+    columns = tables[facts[0][0]].sparkSession.createDataFrame(
+        facts, "table_name string, column_name string, kind string")
+    cells = [df.select(F.explode(F.array(*[
+        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
+                 F.lit(kind).alias("kind"), F.col(c).cast("string").alias("value"))
+        for of, c, kind in facts if of == t])).alias("cell")).select("cell.*")
+        for t, df in tables.items()]
+    per_value = reduce(DataFrame.unionByName, cells).groupBy(
+        "table_name", "column_name", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    value, kind, stripped = F.col("value"), F.col("kind"), text.strip("value")
+    typed = {"text": value, "number": F.when(kind == "number", value).try_cast("bigint"),
+             "date": F.when(kind == "date", value).try_cast("date")}
+
+    def rows_where(condition):
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    def extreme(pick):
+        of_kind = {k: pick(v).cast("string") for k, v in typed.items()}
+        return F.when(F.first("kind") == "text", of_kind["text"]).when(
+            F.first("kind") == "number", of_kind["number"]).otherwise(of_kind["date"])
+
+    profile = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").alias("rows"), rows_where(value.isNull()).alias("nulls"),
+        rows_where((kind == "text") & (stripped == "")).alias("blanks"),
+        rows_where((kind == "text") & (stripped != "") & (stripped != value)).alias("padded"),
+        F.count("value").alias("distinct_values"),
+        extreme(F.min).alias("min_value"), extreme(F.max).alias("max_value"))
+    return columns.drop("kind").join(profile, ["table_name", "column_name"], "left").fillna(
+        0, ["rows", "nulls", "blanks", "padded", "distinct_values"])

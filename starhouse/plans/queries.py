@@ -23,7 +23,7 @@ from ..config import ensure_checkpoint_dir, join_path, warehouse_root
 from ..functions import dates, measures, text
 from ..sources import raw as raw_source
 from ..sources.warehouse import Warehouse
-from . import gold, kpi, loads, quality, silver
+from . import analyses, gold, history, kpi, loads, quality, silver
 
 # State of the inputs and warehouse folder, by application and raw folder.
 _GOLD_BUILT: dict[tuple[str, str], tuple[tuple, str]] = {}
@@ -462,6 +462,41 @@ def product_version_history(spark, raw_dir):
         built_warehouse(spark, raw_dir).read("silver", "crm_prd_info"))
 
 
+def raw_data_profile(spark, raw_dir):
+    return quality.raw_data_profile({t: _raw(spark, raw_dir, t) for t in raw_source.BRONZE})
+
+
+# ---- analyses and history ----------------------------------------------------------
+
+
+def monthly_profit_by_category(spark, raw_dir):
+    fact, products, _ = _gold(spark, raw_dir)
+    return analyses.monthly_profit_by_category(fact, products)
+
+
+def late_deliveries_by_month(spark, raw_dir):
+    fact, _, _ = _gold(spark, raw_dir)
+    return analyses.late_deliveries_by_month(fact)
+
+
+def products_bought_together(spark, raw_dir):
+    fact, products, _ = _gold(spark, raw_dir)
+    return analyses.products_bought_together(fact, products)
+
+
+def customer_rfm_scores(spark, raw_dir):
+    fact, _, _ = _gold(spark, raw_dir)
+    _checkpoints(spark)
+    return analyses.customer_rfm_scores(fact)
+
+
+def customer_history(spark, raw_dir):
+    return history.customer_history(_raw(spark, raw_dir, "crm_cust_info"))
+
+
+def historical_sales_profit(spark, raw_dir):
+    return history.historical_sales_profit(silver_sales(spark, raw_dir), silver_products(spark, raw_dir))
+
 
 def single_table_reload(spark, raw_dir, table_name: str = "crm_sales_details"):
     """Load silver into a new warehouse, then reload ``table_name`` alone.

@@ -19,12 +19,17 @@ from ..operators.versions import next_in_group
 from ..sources.schemas import SILVER, conform
 
 
+# Order of customer rows that share id and date; the first one counts.
+CUSTOMER_TIES = [asc("cst_key"), asc("cst_firstname"), asc("cst_lastname"),
+                 asc("cst_marital_status"), asc("cst_gndr")]
+
+
 def load_time(load_ts: dt.datetime | None):
     """The load-time column stamped on stored rows; None means now."""
     return F.lit(load_ts) if load_ts is not None else F.current_timestamp()
 
 
-def latest_per_key(df: DataFrame, key: str, order_keys) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | list[str], order_keys) -> DataFrame:
     """Keep the first row per ``key`` in the order of ``order_keys``.
 
     ``row_number() == 1`` lets Spark insert a partial ``WindowGroupLimit``
@@ -45,14 +50,7 @@ def silver_customers(raw: DataFrame, load_ts=None) -> DataFrame:
     latest = latest_per_key(
         raw.where(F.col("cst_id").isNotNull()),
         "cst_id",
-        [
-            desc("cst_create_date", nulls_first=True),
-            asc("cst_key"),
-            asc("cst_firstname"),
-            asc("cst_lastname"),
-            asc("cst_marital_status"),
-            asc("cst_gndr"),
-        ],
+        [desc("cst_create_date", nulls_first=True), *CUSTOMER_TIES],
     )
     out = latest.select(
         "cst_id",

@@ -12,6 +12,7 @@ or the fact's row key are left out, as their values are not fixed.
 from __future__ import annotations
 
 from ..functions.text import WHITESPACE
+from ..sources.schemas import BRONZE
 
 _WS = "'" + WHITESPACE + "'"
 
@@ -546,3 +547,96 @@ gaps AS (
 SELECT month, count(*) AS lines, count(*) FILTER (WHERE late) AS late_lines,
        CAST(max(gap) AS INTEGER) AS max_days_late, avg(gap) AS avg_days_late
 FROM gaps GROUP BY month"""
+
+MONTHLY_PROFIT_BY_CATEGORY_SQL = _with("""
+SELECT *, total_sales - total_cost AS profit,
+       CASE WHEN total_sales <> 0
+            THEN 100.0::DOUBLE * (total_sales - total_cost) / total_sales END AS margin_pct
+FROM (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, p.category,
+             CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+             CAST(sum(CAST(coalesce(quantity, 0) AS BIGINT) * p.cost) AS BIGINT) AS total_cost
+      FROM fact_sales JOIN dim_products p USING (product_key)
+      WHERE order_date IS NOT NULL GROUP BY ALL) AS sums""")
+
+LATE_DELIVERIES_BY_MONTH_SQL = _with("""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month, count(*) AS nb_lines,
+       count(*) FILTER (shipping_date IS NOT NULL AND due_date IS NOT NULL) AS nb_checked,
+       count(*) FILTER (shipping_date > due_date) AS nb_late,
+       100 * avg(CASE WHEN shipping_date > due_date THEN 1 WHEN shipping_date <= due_date THEN 0 END)
+         AS late_share_pct,
+       avg(shipping_date - due_date) FILTER (shipping_date > due_date) AS avg_days_late,
+       avg(shipping_date - order_date) AS avg_days_to_ship
+FROM fact_sales WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1""")
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = _with(""",
+baskets AS (SELECT DISTINCT order_number, product_key FROM fact_sales WHERE order_number IS NOT NULL),
+sold AS (SELECT product_key, product_name, count(*) AS orders
+         FROM baskets JOIN dim_products USING (product_key) GROUP BY ALL)
+SELECT a.product_key AS product_key_a, b.product_key AS product_key_b,
+       a.product_name AS name_a, b.product_name AS name_b, nb_orders,
+       a.orders AS orders_a, b.orders AS orders_b,
+       CAST(nb_orders AS DOUBLE) * (SELECT count(DISTINCT order_number) FROM baskets)
+         / (a.orders * b.orders) AS lift
+FROM (SELECT x.product_key AS ka, y.product_key AS kb, count(*) AS nb_orders
+      FROM baskets x JOIN baskets y ON x.order_number = y.order_number AND x.product_key < y.product_key
+      GROUP BY ALL) AS pairs
+JOIN sold a ON a.product_key = ka JOIN sold b ON b.product_key = kb""")
+
+CUSTOMER_RFM_SCORES_SQL = _with("""
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date NULLS FIRST) - 1) // count(*) OVER ()
+               AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY nb_orders) - 1) // count(*) OVER () AS INTEGER)
+         AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY total_sales) - 1) // count(*) OVER () AS INTEGER)
+         AS monetary_score
+FROM (SELECT customer_key, max(order_date) AS last_order_date,
+             count(DISTINCT order_number) AS nb_orders,
+             CAST(sum(sales_amount) AS BIGINT) AS total_sales
+      FROM fact_sales GROUP BY customer_key) AS buyers""")
+
+CUSTOMER_HISTORY_SQL = f"""
+SELECT cst_id AS customer_id, CAST(row_number() OVER of_id AS INTEGER) AS version,
+       cst_key AS customer_number, {_strip('cst_firstname')} AS first_name,
+       {_strip('cst_lastname')} AS last_name,
+       {_MARITAL.format(_norm('cst_marital_status'))} AS marital_status,
+       {_CRM_GENDER.format(_norm('cst_gndr'))} AS gender, cst_create_date AS valid_from,
+       CAST(lead(cst_create_date) OVER of_id - 1 AS DATE) AS valid_to,
+       lead(cst_id) OVER of_id IS NULL AS is_current
+FROM (SELECT * FROM crm_cust_info WHERE cst_id IS NOT NULL
+      QUALIFY row_number() OVER (
+        PARTITION BY cst_id, cst_create_date
+        ORDER BY cst_key NULLS LAST, cst_firstname NULLS LAST, cst_lastname NULLS LAST,
+                 cst_marital_status NULLS LAST, cst_gndr NULLS LAST) = 1) AS versions
+WINDOW of_id AS (PARTITION BY cst_id ORDER BY cst_create_date NULLS LAST)"""
+
+HISTORICAL_SALES_PROFIT_SQL = "WITH " + SILVER_CTES + """,
+lines AS (SELECT *, row_number() OVER () AS line FROM silver_sales)
+SELECT sls_ord_num AS order_number, sls_prd_key AS product_number, sls_cust_id AS customer_id,
+       sls_order_dt AS order_date, sls_quantity AS quantity, sls_sales AS sales_amount,
+       prd_id AS product_id, prd_nm AS product_name, prd_cost AS unit_cost,
+       prd_start_dt AS version_start,
+       sls_sales - CAST(coalesce(sls_quantity, 0) AS BIGINT) * prd_cost AS profit
+FROM lines LEFT JOIN silver_products p
+  ON sls_prd_key IS NOT DISTINCT FROM p.prd_key AND prd_start_dt <= sls_order_dt
+ AND (prd_end_dt IS NULL OR prd_end_dt >= sls_order_dt)
+QUALIFY row_number() OVER (
+  PARTITION BY line ORDER BY prd_start_dt DESC NULLS LAST, prd_id DESC NULLS LAST,
+                             prd_nm DESC NULLS LAST, prd_cost DESC NULLS LAST) = 1"""
+
+
+def _profile(table: str, column: str, type_name: str) -> str:
+    blank, padded = "0", "0"
+    if type_name == "string":
+        blank = f"count(*) FILTER ({_strip(column)} = '')"
+        padded = f"count(*) FILTER ({_strip(column)} NOT IN ('', {column}))"
+    return f"""
+SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS rows,
+       count(*) - count({column}) AS nulls, {blank} AS blanks, {padded} AS padded,
+       count(DISTINCT {column}) AS distinct_values, CAST(min({column}) AS VARCHAR) AS min_value,
+       CAST(max({column}) AS VARCHAR) AS max_value
+FROM {table}"""
+
+
+RAW_DATA_PROFILE_SQL = "\nUNION ALL".join(
+    _profile(table, f.name, f.dataType.simpleString())
+    for table, schema in BRONZE.items() for f in schema.fields)
