@@ -26,6 +26,7 @@ from .toxicity import is_held_out
 MAX_GRAM, BUCKETS = 4, 1 << 14
 _PIECE_CHARS = 1 << 18
 _TEXTS_AT_ONCE = 256
+_RANKED_APART = 64
 UNKNOWN = "und"
 
 
@@ -90,12 +91,15 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Fit on at most ``texts_per_language`` documents of each language outside the held-out quarter.
 
     They are the first in the order of a hash of their id. Rows without text,
-    language or id are not used.
+    language or id are not used. Each language is ranked in ``_RANKED_APART`` parts
+    first, so that what the tasks hold of it does not meet in one place.
     """
     order = Window.partitionBy("_lang").orderBy("_hash", "_id")
+    order_in_part = Window.partitionBy("_lang", F.pmod("_hash", F.lit(_RANKED_APART))).orderBy("_hash", "_id")
     ids = (docs.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull()
                       & F.col(id_col).isNotNull() & ~is_held_out(id_col))
            .select(F.col(language_col).alias("_lang"), F.col(id_col).alias("_id"), F.xxhash64(id_col).alias("_hash"))
+           .withColumn("_rank", F.row_number().over(order_in_part)).where(F.col("_rank") <= texts_per_language)
            .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= texts_per_language)
            .select("_lang", "_id").distinct())
     rows = (docs.where(F.col(text_col).isNotNull())
