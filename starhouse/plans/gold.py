@@ -293,6 +293,39 @@ def key_integrity_check(customers_dim: DataFrame, products_dim: DataFrame,
     return reduce(DataFrame.unionByName, parts)
 
 
+def key_violations(customers_dim: DataFrame, products_dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """Per gold table: rows, distinct natural keys and rows that break a key rule.
+
+    A row breaks a rule if its surrogate key is NULL or also on another row, or
+    if it is a sale whose customer or product key is NULL or not in its
+    dimension. A row that breaks several rules counts once.
+    """
+    def own_faults(n):
+        return lambda key: F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n")).otherwise(n)
+
+    def dimension(name, df, key, natural):
+        per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+        return df.agg(F.count(F.lit(1)).alias("rows"), natural.alias("natural_keys")).select(
+            F.lit(name).alias("table_name"), "rows", "natural_keys",
+            F.coalesce(per_key.agg(F.sum(own_faults(F.lit(0))(key))).scalar(), F.lit(0)).alias("violations"))
+
+    sales = fact.select("sale_key", "customer_key", "product_key")
+    for dim, key in ((customers_dim, "customer_key"), (products_dim, "product_key")):
+        absent = sales.select(key).distinct().join(dim.select(key), key, "left_anti").select(
+            F.col(key).alias("_key"), F.lit(True).alias(f"_no_{key}"))
+        sales = sales.join(absent, F.col(key).eqNullSafe(F.col("_key")), "left").drop("_key")
+    orphan = F.coalesce("_no_customer_key", "_no_product_key").isNotNull()
+    per_sale = sales.groupBy("sale_key").agg(F.count(F.lit(1)).alias("_n"), F.count_if(orphan).alias("_orphans"))
+    sold = per_sale.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("rows"), F.coalesce(
+        F.sum(own_faults(F.col("_orphans"))("sale_key")), F.lit(0)).alias("violations")).select(
+        F.lit("fact_sales").alias("table_name"), "rows", F.lit(None).cast("long").alias("natural_keys"), "violations")
+
+    null_number = F.coalesce(F.max(F.col("product_number").isNull().cast("long")), F.lit(0))
+    return dimension("dim_customers", customers_dim, "customer_key", F.count_distinct("customer_id")).unionByName(
+        dimension("dim_products", products_dim, "product_key", F.count_distinct("product_number") + null_number)
+    ).unionByName(sold)
+
+
 def dim_customer_fanout(dim: DataFrame) -> DataFrame:
     """Customer ids spread over several dimension rows, with the key sales use."""
     return (

@@ -17,6 +17,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import join_path
 from ..sources.raw import as_source
 from ..sources.schemas import RAW_TABLES
 from ..sources.warehouse import Warehouse
@@ -102,9 +103,10 @@ def stored_key_maps(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
 
 
 def gold_reload(spark: SparkSession, warehouse, load_ts=None,
-                detect_hot_keys: bool = True) -> LoadResult:
+                detect_hot_keys: bool = True, target=None) -> LoadResult:
     """Rebuild the gold tables from stored silver; silver is left unchanged.
 
+    They are stored in ``target`` if given, else in the same warehouse.
     Both dimensions are stored before the fact is keyed against the stored
     copies. Keyed lines go to ``fact_sales``; lines lacking a key go to
     ``rejected_sales`` beside it, found from the distinct unknown keys so
@@ -113,14 +115,15 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
     started = time.monotonic()
     wh = _warehouse(spark, warehouse)
     wh.checkpoints()
+    out = _warehouse(spark, target or wh)
     _, load_ts = _resolve_times(None, load_ts)
     s = {t: wh.read(SILVER, t) for t in RAW_TABLES}
 
     dims = run_concurrently({
-        "dim_customers": lambda: wh.write(
+        "dim_customers": lambda: out.write(
             gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"],
                                load_ts=load_ts), GOLD, "dim_customers"),
-        "dim_products": lambda: wh.write(
+        "dim_products": lambda: out.write(
             gold.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"], load_ts=load_ts),
             GOLD, "dim_products"),
     })
@@ -129,26 +132,26 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
     # The key maps are aggregates of the stored dimensions; store them once so
     # keying, quarantine and later readers share one computation.
     key_maps = run_concurrently({
-        "customer_key_map": lambda: wh.write(
-            gold.customer_key_map(wh.read(GOLD, "dim_customers")).withColumn(
+        "customer_key_map": lambda: out.write(
+            gold.customer_key_map(out.read(GOLD, "dim_customers")).withColumn(
                 "dwh_create_date", load_time(load_ts)), GOLD, "customer_key_map"),
-        "product_key_map": lambda: wh.write(
-            gold.product_key_map(wh.read(GOLD, "dim_products")).withColumn(
+        "product_key_map": lambda: out.write(
+            gold.product_key_map(out.read(GOLD, "dim_products")).withColumn(
                 "dwh_create_date", load_time(load_ts)), GOLD, "product_key_map"),
     })
-    cmap, pmap = stored_key_maps(wh)
+    cmap, pmap = stored_key_maps(out)
     sales = s["crm_sales_details"]
     hot = gold.sales_hot_keys(sales, detect_hot_keys)
     resolved = gold.resolve_with_maps(sales, cmap, pmap, hot=hot)
-    n_fact = wh.write(gold.fact_rows(resolved, load_ts), GOLD, "fact_sales")
-    wh.write(gold.unknown_key_lines(sales, cmap, pmap, load_ts, hot=hot), GOLD,
+    n_fact = out.write(gold.fact_rows(resolved, load_ts), GOLD, "fact_sales")
+    out.write(gold.unknown_key_lines(sales, cmap, pmap, load_ts, hot=hot), GOLD,
              "rejected_sales")
 
-    orphans = gold.orphan_report(wh.read(GOLD, "rejected_sales")).first().asDict()
+    orphans = gold.orphan_report(out.read(GOLD, "rejected_sales")).first().asDict()
     if orphans["skipped"]:
         log.warning("fact load skipped %d lines (%d unknown customers, %d unknown products)",
                     orphans["skipped"], orphans["missing_customers"], orphans["missing_products"])
-    checks = gold.key_integrity_check(*(wh.read(GOLD, t) for t in (
+    checks = gold.key_integrity_check(*(out.read(GOLD, t) for t in (
         "dim_customers", "dim_products", "fact_sales")))
     violations = {r["check"]: r["violations"] for r in checks.collect() if r["violations"]}
     if violations:
@@ -159,6 +162,40 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
     return LoadResult(rows, "name string, rows bigint", orphans, elapsed, key_maps, violations)
 
 
+GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales", "customer_key_map", "product_key_map",
+               "rejected_sales")
+
+
+def checked_gold_load(spark: SparkSession, warehouse, staging=None, load_ts=None) -> DataFrame:
+    """Rebuild gold from stored silver and put it into use only if its keys are sound.
+
+    New gold is built in the warehouse ``staging`` (default: the folder ``staged``
+    inside a Parquet warehouse, overwritten by each load) and checked there. If
+    no row breaks a key rule, all its tables replace the ones in use; otherwise
+    those stay as they are and the failure is logged. Returns, for each
+    table: rows, natural keys, violations and whether it was published.
+    """
+    wh = _warehouse(spark, warehouse)
+    staged = _warehouse(spark, staging or join_path(wh.root, "staged"))
+    gold_reload(spark, wh, load_ts=load_ts, target=staged)
+    return publish_gold(spark, staged, wh)
+
+
+def publish_gold(spark: SparkSession, staged, warehouse) -> DataFrame:
+    """Check the gold tables of ``staged`` and copy them to ``warehouse`` if none breaks a key rule."""
+    staged, wh = _warehouse(spark, staged), _warehouse(spark, warehouse)
+    report = gold.key_violations(*(staged.read(GOLD, t) for t in GOLD_TABLES[:3])).collect()
+    sound = not any(r["violations"] for r in report)
+    if sound:
+        run_concurrently({t: (lambda t=t: wh.write(staged.read(GOLD, t), GOLD, t)) for t in GOLD_TABLES})
+    else:
+        log.error("gold not published, rows that break key rules: %s",
+                  {r["table_name"]: r["violations"] for r in report})
+    return spark.createDataFrame(
+        [(*r, sound) for r in report],
+        "table_name string, rows bigint, natural_keys bigint, violations bigint, published boolean")
+
+
 def full_load(spark: SparkSession, raw_dir: str, warehouse, as_of=None, load_ts=None,
               detect_hot_keys: bool = True) -> LoadResult:
     """Refresh silver then gold; nine rows of (layer, table_name, rows).

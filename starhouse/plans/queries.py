@@ -277,6 +277,12 @@ def gold_reload(spark, raw_dir):
     return loads.gold_reload(spark, wh).to_df(spark)
 
 
+def checked_gold_load(spark, raw_dir):
+    wh = new_warehouse(spark, "checked-gold")
+    loads.silver_load(spark, raw_dir, wh)
+    return loads.checked_gold_load(spark, wh)
+
+
 def kpi_reports(spark, raw_dir, output=None):
     wh = built_warehouse(spark, raw_dir)
     out = output or new_warehouse(spark, "reports")
