@@ -1,19 +1,13 @@
-"""Near-duplicate vectors through robust-pruned neighbour graphs.
+"""Near-duplicate vectors, compared within overlapping shards.
 
 1. Centres fitted on a bounded sample divide the vectors into shards. Every
-   vector goes to its ``OVERLAP`` nearest shards, so that neighbours meet in one.
-2. Each shard builds a flat graph. A neighbour is dropped from a vector's list
-   if a kept one is clearly closer to it, which leaves few, well-spread edges.
-3. The lists that a vector has from its shards are united.
-4. Each vector searches its shards on the united graph: greedily from the medoid,
-   then through all vectors within the range, until the range is exhausted.
-   A brute-force comparison of some searches audits the recall; if it is too
-   low, the shard is searched again with a wider beam.
-5. What was found is verified in double precision.
-
-Equal vectors count as one, with a weight. A shard larger than ``BLOCK`` is dealt
-in blocks with graphs of their own, which every vector of the shard searches.
-A task returns sums and enough links to connect what is connected, not pairs.
+   vector goes to its nearest shards, to as many as it takes for sampled vectors
+   to meet a partner at the least cosine in one of them.
+2. Each shard compares all its vectors by matrix products. One larger than
+   ``BLOCK`` is dealt in blocks, and each two blocks are compared.
+
+Equal vectors count as one, with a weight. A task returns sums and enough links
+to connect what is connected, not pairs.
 """
 
 from __future__ import annotations
@@ -30,11 +24,8 @@ from .near_duplicates import connecting_links
 from .shipping import share_code
 from .vectors import KEY_BYTES, sample_vectors, unit, usable_vectors
 
-OVERLAP, BLOCK = 3, 1024
-_VECTORS_PER_CENTRE, _MOST_CENTRES, _SAMPLE = 300, 2048, 16_384
-_CANDIDATES, _DEGREE, _ALPHA = 48, 16, 1.2
-_BEAM, _AUDITED, _LEAST_RECALL = 8, 32, 0.98
-_QUERIES_AT_ONCE = 256
+LEAST_OVERLAP, BLOCK = 3, 1024
+_VECTORS_PER_CENTRE, _MOST_CENTRES, _SAMPLE, _TRIALS = 300, 2048, 16_384, 4096
 
 
 def fit_centres(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
@@ -49,78 +40,19 @@ def fit_centres(sample: np.ndarray, count: int, rounds: int = 8) -> np.ndarray:
     return centres
 
 
-def pruned_graph(x: np.ndarray) -> np.ndarray:
-    """Neighbour lists of unit vectors, padded with -1, after robust pruning."""
-    n = len(x)
-    width = min(_CANDIDATES, n - 1)
-    graph = np.full((n, _DEGREE), -1)
-    if width < 1:
-        return graph
-    near = x @ x.T
-    np.fill_diagonal(near, -np.inf)
-    candidates = np.argpartition(-near, width - 1, axis=1)[:, :width]
-    order = np.argsort(-np.take_along_axis(near, candidates, 1), axis=1, kind="stable")
-    candidates = np.take_along_axis(candidates, order, 1)
-    distance = 2 - 2 * np.take_along_axis(near, candidates, 1)
-    alive = np.ones(candidates.shape, bool)
-    rows = np.arange(n)
-    for slot in range(_DEGREE):
-        has = alive.any(axis=1)
-        first = alive.argmax(axis=1)
-        chosen = candidates[rows, first]
-        graph[has, slot] = chosen[has]
-        alive[rows, first] = False
-        between = 2 - 2 * near[chosen[:, None], candidates]
-        alive &= _ALPHA ** 2 * between > distance
-    return graph
-
-
-def range_search(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float, beam: int) -> np.ndarray:
-    """Mask (query, vector) of the vectors with cosine >= ``least`` that the search reaches."""
-    n, q = len(x), len(queries)
-    rows = np.arange(q)
-    medoid = int((x @ x.sum(axis=0)).argmax())
-    near = np.full((q, n + 1), -np.inf, np.float32)  # the last column takes the padding
-    near[:, medoid] = queries @ x[medoid]
-    expanded = np.zeros((q, n + 1), bool)
-
-    def expand(i: np.ndarray, p: np.ndarray) -> None:
-        expanded[i, p] = True
-        i, to = np.repeat(i, graph.shape[1]), graph[p].ravel()
-        new = (to >= 0) & np.isneginf(near[i, to])
-        i, to = i[new], to[new]
-        near[i, to] = np.einsum("ij,ij->i", queries[i], x[to])
-
-    width = min(beam, n)
-    while True:
-        best = np.argpartition(-near[:, :n], width - 1, axis=1)[:, :width]
-        value = np.where(expanded[rows[:, None], best], -np.inf, near[rows[:, None], best])
-        pick = value.argmax(axis=1)
-        open_ = np.isfinite(value[rows, pick])
-        if not open_.any():
-            break
-        expand(rows[open_], best[rows, pick][open_])
-    while True:
-        i, p = np.nonzero((near[:, :n] >= least) & ~expanded[:, :n])
-        if not len(i):
-            return near[:, :n] >= least
-        expand(i, p)
-
-
-def search_all(x: np.ndarray, graph: np.ndarray, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Index pairs (query, vector) in range; the beam widens until the audit is content."""
-    audited = queries[:: max(1, len(queries) // _AUDITED)]
-    truth = audited @ x.T >= least
-    beam = _BEAM
-    while beam < len(x):
-        found = range_search(x, graph, audited, least, beam)
-        if (found & truth).sum() >= _LEAST_RECALL * truth.sum():
-            break
-        beam *= 2
-    pairs = [np.nonzero(range_search(x, graph, queries[a:a + _QUERIES_AT_ONCE], least, beam))
-             for a in range(0, len(queries), _QUERIES_AT_ONCE)]
-    return (np.concatenate([i + k * _QUERIES_AT_ONCE for k, (i, _) in enumerate(pairs)]),
-            np.concatenate([j for _, j in pairs]))
+def fit_overlap(sample: np.ndarray, centres: np.ndarray, cosine: float) -> int:
+    """How many nearest shards a vector needs to meet its partners.
+
+    Each tried vector of the sample gets a made partner at exactly this cosine, in
+    a random direction. The least overlap is taken with which all of them meet.
+    """
+    x = sample[-_TRIALS:]
+    away = np.random.default_rng(0).standard_normal(x.shape)
+    away -= np.einsum("ij,ij->i", away, x)[:, None] * x
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-12)
+    partners = cosine * x + np.sqrt(max(0.0, 1 - cosine ** 2)) * away
+    place, other = (np.argsort(np.argsort(-(v @ centres.T), axis=1, kind="stable"), axis=1) for v in (x, partners))
+    return min(len(centres), max(LEAST_OVERLAP, int(np.maximum(place, other).min(axis=1).max()) + 1))
 
 
 def vector_duplicates(table: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -137,8 +69,7 @@ def vector_duplicates(table: DataFrame, id_col: str = "vec_id", vector_col: str
     rows = usable_vectors(table, id_col, vector_col).checkpoint()
     nodes = rows.where("key is not null").groupBy("key").agg(
         F.count(F.lit(1)).alias("weight"), F.min("id").alias("id"), F.first("vector").alias("vector"))
-    sharded = _sharded(nodes, rows).checkpoint()
-    found = _searched(sharded, cosine).checkpoint()
+    found = _compared(nodes, rows, cosine).checkpoint()
     parts = connected_components(found.select(F.col("key").alias("a"), F.col("link").alias("b")))
     links = found.groupBy("key").agg(F.sum("n").alias("n"))
     named = (nodes.select("key", "weight", "id").join(parts.withColumnRenamed("node", "key"), "key", "left")
@@ -152,11 +83,15 @@ def vector_duplicates(table: DataFrame, id_col: str = "vec_id", vector_col: str
                     component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")))
 
 
-def _sharded(nodes: DataFrame, rows: DataFrame) -> DataFrame:
-    """Members ``(shard, block, blocks, key, member)``; member: key, weight, shards, vector."""
+def _compared(nodes: DataFrame, rows: DataFrame, cosine: float) -> DataFrame:
+    """``(key, n, link)``: linked weight found for a vector in one task, and one link onwards."""
     count = nodes.count()
     sample = sample_vectors(rows, _SAMPLE)
-    centres = fit_centres(unit(sample), min(len(sample), _MOST_CENTRES, -(-count // _VECTORS_PER_CENTRE))) if count else None
+    centres, overlap = np.empty((0, 0)), 0
+    if count:
+        sample = unit(sample)
+        centres = fit_centres(sample, min(len(sample), _MOST_CENTRES, -(-count // _VECTORS_PER_CENTRE)))
+        overlap = fit_overlap(sample, centres, cosine)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -164,80 +99,58 @@ def _sharded(nodes: DataFrame, rows: DataFrame) -> DataFrame:
                 continue
             keys, weights, vectors = (c.to_pylist() for c in batch.columns)
             x = unit(np.array([np.frombuffer(v, "<f8") for v in vectors]))
-            overlap = min(OVERLAP, len(centres))
             near = np.argsort(-(x @ centres.T), axis=1, kind="stable")[:, :overlap].astype("<i4")
-            heads = [k + np.int64(w).tobytes() + s.tobytes() + b"\xff" * (4 * (OVERLAP - overlap))
-                     for k, w, s in zip(keys, weights, near, strict=True)]
+            members = [k + np.int64(w).tobytes() + s.tobytes() + v
+                       for k, w, s, v in zip(keys, weights, near, vectors, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(near.ravel()), pa.array(np.repeat(np.array(keys, object), overlap), pa.binary()),
-                 pa.array([h + v for h, v in zip(heads, vectors, strict=True) for _ in range(overlap)], pa.binary())],
+                 pa.array([m for m in members for _ in range(overlap)], pa.binary())],
                 ["shard", "key", "member"])
 
-    members = nodes.select("key", "weight", "vector").mapInArrow(place, "shard int, key binary, member binary")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, members, others in zip(*batch.columns, strict=True):
+                found = _links_of(shard.as_py(), members.as_py(), others.as_py(), cosine, overlap)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([r[k] for r in found], t) for k, t in enumerate((pa.binary(), pa.int64(), pa.binary()))],
+                    ["key", "n", "link"])
+
+    members = nodes.select("key", "weight", "vector").mapInArrow(place, "shard int, key binary, member binary").checkpoint()
     sizes = members.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    return members.join(sizes, "shard").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+    blocks = (members.join(sizes, "shard").withColumn("block", F.pmod(F.xxhash64("key"), "blocks"))
+              .groupBy("shard", "block", "blocks").agg(F.collect_list("member").alias("members")))
+    others = blocks.where("blocks > 1").select("shard", F.col("block").alias("other"), F.col("members").alias("others"))
+    two = blocks.where("blocks > 1").join(others, "shard").where("block < other").select("shard", "members", "others")
+    one = blocks.select("shard", "members", F.lit(None).cast("array<binary>").alias("others"))
+    return one.unionByName(two).mapInArrow(compare, "key binary, n bigint, link binary")
 
 
-def _unpacked(members: list[bytes]):
-    head = KEY_BYTES + 8 + 4 * OVERLAP
+def _unpacked(members: list[bytes], overlap: int):
+    """Keys, weights, shards and unit vectors of packed members."""
+    head = KEY_BYTES + 8 + 4 * overlap
     keys = [m[:KEY_BYTES] for m in members]
     weights = np.array([int.from_bytes(m[KEY_BYTES:KEY_BYTES + 8], "little") for m in members])
-    shards = np.array([np.frombuffer(m, "<i4", OVERLAP, KEY_BYTES + 8) for m in members])
+    shards = np.array([np.frombuffer(m, "<i4", overlap, KEY_BYTES + 8) for m in members])
     return keys, weights, shards, unit(np.array([np.frombuffer(m, "<f8", offset=head) for m in members]))
 
 
-def _searched(sharded: DataFrame, cosine: float) -> DataFrame:
-    """``(key, n, link)``: linked weight found for a vector in one task, and one link onwards."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for members in batch.column(0).to_pylist():
-                keys, _, _, x = _unpacked(members)
-                lists = [[keys[j] for j in g if j >= 0] for g in pruned_graph(x)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys, pa.binary()), pa.array(lists, pa.list_(pa.binary()))], ["key", "near"])
-
-    graphs = (sharded.groupBy("shard", "block").agg(F.collect_list("member").alias("members"))
-              .select("members").mapInArrow(build, "key binary, near array<binary>"))
-    united = graphs.groupBy("key").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    blocks = sharded.join(united, "key").groupBy("shard", "block", "blocks").agg(
-        F.collect_list(F.struct("member", "near")).alias("members"))
-    queries = (blocks.where("blocks > 1").select("shard", F.col("block").alias("other"),
-                                                 F.col("members.member").alias("queries")))
-    two = blocks.join(queries, "shard").where("block < other").select("shard", "members", "queries")
-    one = blocks.select("shard", "members", F.lit(None).cast("array<binary>").alias("queries"))
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for shard, members, queries in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                rows = _links_of(shard, members, queries, cosine)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[k] for r in rows], t) for k, t in enumerate((pa.binary(), pa.int64(), pa.binary()))],
-                    ["key", "n", "link"])
-
-    return one.unionByName(two).mapInArrow(search, "key binary, n bigint, link binary")
-
-
-def _links_of(shard: int, members: list[dict], queries: list[bytes] | None, cosine: float) -> list[tuple]:
-    keys, weights, shards, x = _unpacked([m["member"] for m in members])
-    at = {k: i for i, k in enumerate(keys)}
-    near = [[at[k] for k in m["near"] if k in at] for m in members]
-    graph = np.full((len(x), max(1, *map(len, near))), -1)
-    for row, found in zip(graph, near, strict=True):
-        row[:len(found)] = found
-    q_keys, q_weights, q_shards, q = (keys, weights, shards, x) if queries is None else _unpacked(queries)
-    i, j = search_all(x, graph, q, cosine - 1e-6)
-    if queries is None:
-        i, j = np.unique(np.sort(np.stack([i, j])[:, i != j], axis=0), axis=1)
-    # Verify, and count a pair only in the first shard that both vectors are in.
-    shared = np.where((q_shards[i][:, :, None] == shards[j][:, None]) & (q_shards[i] >= 0)[:, :, None],
-                      q_shards[i][:, :, None], np.iinfo(np.int32).max).min(axis=(1, 2))
-    good = (np.einsum("ij,ij->i", q[i], x[j]) >= cosine) & (shared == shard)
-    i, j = i[good], j[good]
-    if queries is None:
+def _links_of(shard: int, members: list[bytes], others: list[bytes] | None, cosine: float, overlap: int) -> list[tuple]:
+    """Links among the members or, if ``others`` are given, between the two blocks."""
+    keys, weights, shards, x = _unpacked(members, overlap)
+    o_keys, o_weights, o_shards, o = (keys, weights, shards, x) if others is None else _unpacked(others, overlap)
+    linked = x @ o.T >= cosine
+    # Count a pair only in the first shard that both vectors are in.
+    earlier = np.unique(shards[shards < shard])
+    if len(earlier):
+        in_earlier, o_in_earlier = ((s[:, :, None] == earlier).any(axis=1).astype(np.float32) for s in (shards, o_shards))
+        linked &= in_earlier @ o_in_earlier.T == 0
+    if others is None:
+        linked = np.triu(linked, 1)
+    i, j = np.nonzero(linked)
+    if others is None:
         n = np.bincount(i, weights[j], len(keys)) + np.bincount(j, weights[i], len(keys))
-        names = keys
     else:
-        n = np.concatenate([np.bincount(i, weights[j], len(q_keys)), np.bincount(j, q_weights[i], len(keys))])
-        names, j = q_keys + keys, j + len(q_keys)
-    onward = dict(connecting_links(names, i, j))
-    return [(k, int(c), onward.get(k, k)) for k, c in zip(names, n, strict=True) if c]
+        n = np.concatenate([np.bincount(i, o_weights[j], len(keys)), np.bincount(j, weights[i], len(o_keys))])
+        keys, j = keys + o_keys, j + len(keys)
+    onward = dict(connecting_links(keys, i, j))
+    return [(k, int(c), onward.get(k, k)) for k, c in zip(keys, n, strict=True) if c]

@@ -7,7 +7,8 @@ import pytest
 
 from starhouse.llm.components import connected_components
 from starhouse.llm.nearest import nearest_neighbours
-from starhouse.llm.vector_duplicates import vector_duplicates
+from starhouse.llm.vector_duplicates import fit_centres, fit_overlap, vector_duplicates
+from starhouse.llm.vectors import unit
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +35,19 @@ def test_links_equal_all_pairs(spark, vectors):
     assert all(got[i]["n_links"] == 0 and got[i]["component_id"] == i and got[i]["kept"] for i in range(900, 905))
 
 
+def test_a_large_group_hides_no_other_links(spark):
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((400, 16))
+    x[:120] = x[0] + 0.01 * rng.standard_normal((120, 16))
+    x[300:] = x[200:300] + 0.05 * rng.standard_normal((100, 16))
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    want = (u @ u.T >= 0.95).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r["vec_id"]: r for r in vector_duplicates(table).collect()}
+    assert [got[i]["n_links"] for i in range(400)] == want.tolist()
+    assert all(got[i]["component_id"] == got[i - 100]["component_id"] for i in range(300, 400) if u[i] @ u[i - 100] >= 0.95)
+
+
 def test_nearest_equal_brute_force(spark, vectors):
     x, rows = vectors
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
@@ -63,3 +77,15 @@ def test_components_of_a_chain_and_a_star(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, i) for i in range(101, 130)] + [(7, 7), (200, 200), (None, 3)]
     got = {r["node"]: r["component"] for r in connected_components(spark.createDataFrame(edges, "a long, b long")).collect()}
     assert got == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
+
+
+def test_partners_at_the_least_cosine_meet_in_a_shard():
+    rng = np.random.default_rng(4)
+    x = unit(rng.standard_normal((6000, 32)))
+    centres = fit_centres(x, 60)
+    overlap = fit_overlap(x, centres, 0.95)
+    away = rng.standard_normal(x.shape)
+    away = unit(away - (away * x).sum(axis=1, keepdims=True) * x)
+    partners = 0.95 * x + np.sqrt(1 - 0.95 ** 2) * away
+    near, other = (np.argsort(-(v @ centres.T), axis=1)[:, :overlap] for v in (x, partners))
+    assert (near[:, :, None] == other[:, None]).any(axis=(1, 2)).mean() > 0.999
