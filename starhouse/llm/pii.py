@@ -2,7 +2,8 @@
 
 Found are e-mail addresses, phone numbers, IPv4 addresses, payment card numbers
 with a valid check digit, US social security numbers, access tokens and keys, and
-names that follow a title. A surrogate depends on a secret key and on the entity's
+names that follow a title, also where the same text names them again without it.
+A surrogate depends on a secret key and on the entity's
 normal form, so one person or address has the same surrogate in every document.
 Digits stay digits in place, letters keep their case, card numbers their valid
 check digit, and names their script and the gender that the title tells.
@@ -42,6 +43,12 @@ SYLLABLES = {
 }
 ENDINGS = {"latin": {"m": "n", "f": "na", "u": "r", "s": "rd"}, "cyrillic": {"m": "н", "f": "на", "u": "р", "s": "ров"}}
 
+_UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
+_PARTICLE = r"(?:von|van|vom|zu|zum|zur|de|del|der|den|des|di|da|dos|du|la|le|ter|ten|bin|ibn|af|av)[ \t]+"
+# A capitalised word with inner hyphens and apostrophes, without a possessive s.
+_NAME_WORD = rf"(?:[dl]['’]|[ae]l-)?[{_UPPER}][^\W\d_]*(?:['’-](?!s\b)[^\W\d_]+)*"
+_TITLE = rf"(?:{'|'.join(TITLES)})\b\.?"
+
 _GAP = r"[\W_]{1,6}"
 _PATTERNS = {
     "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}",
@@ -51,9 +58,11 @@ _PATTERNS = {
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
-    "name": rf"\b(?P<title>{'|'.join(TITLES)})\b\.?[ \t]+(?P<names>[^\W\d_][^\W\d_'-]*(?:[ \t]+[^\W\d_][^\W\d_'-]*)?)",
+    "name": rf"\b(?P<title>{_TITLE}(?:[ \t]+{_TITLE})*)[ \t]+"
+            rf"(?P<names>(?:{_PARTICLE})*{_NAME_WORD}(?:(?:(?<=\b[{_UPPER}])\.[ \t]*|[ \t]+)(?:{_PARTICLE})*{_NAME_WORD})*)",
 }
 _FIND = re.compile("|".join(f"(?P<{k}>{p})" for k, p in _PATTERNS.items()))
+_NAMES = re.compile(rf"(?<!\w){_NAME_WORD}")
 _TRIES_PER_LENGTH = 4
 
 
@@ -65,18 +74,41 @@ def may_hold_entities(text_col: str) -> Column:
 
 def find_entities(text: str) -> Iterator[tuple[int, int, str, str]]:
     """``(start, end, kind, normal form)`` of every entity, in order."""
+    found = list(_find_patterns(text))
+    names = {form: kind for _, _, kind, form in sorted(found, key=lambda f: f[2]) if _is_name(kind) and len(form) > 1}
+    if not names:
+        yield from found
+        return
+    # People are named again without their title.
+    at = 0
+    for entity in [*found, (len(text), len(text), "", "")]:
+        for m in _NAMES.finditer(text, at, entity[0]):
+            form = _name_form(m[0])
+            if form in names:
+                yield m.start(), m.end(), names[form], form
+        if entity[2]:
+            yield entity
+        at = entity[1]
+
+
+def _is_name(kind: str) -> bool:
+    return kind == "surname" or kind.startswith("given")
+
+
+def _name_form(name: str) -> str:
+    return name.lower().replace("’", "'")
+
+
+def _find_patterns(text: str) -> Iterator[tuple[int, int, str, str]]:
     for m in _FIND.finditer(text):
         kind = m.lastgroup if m.lastgroup in _PATTERNS else next(k for k in _PATTERNS if m[k])
         if kind == "name":
-            gender, at = TITLES[m["title"]], m.start("names")
-            parts = [p for p in re.finditer(r"\S+", m["names"])]
-            if not parts[0][0][0].isupper():
-                continue
-            if len(parts) == 2 and not parts[1][0][0].isupper():
-                parts.pop()
+            genders = [TITLES[t] for t in re.findall(r"[^\W\d_]+", m["title"])]
+            gender = next((g for g in genders if g != "u"), "u")
+            parts = list(_NAMES.finditer(text, m.start("names"), m.end("names")))
             for part in parts:
                 role = f"given-{gender}" if part is not parts[-1] else "surname"
-                yield at + part.start(), at + part.end(), role, part[0].lower()
+                yield part.start(), part.end(), role, _name_form(part[0])
         elif kind == "token":
             yield m.start("value"), m.end("value"), kind, m["value"].lower()
         elif kind in ("email", "key"):
@@ -102,7 +134,7 @@ def surrogate(key: bytes, kind: str, form: str, attempt: int) -> str:
     draw = _draws(key, kind, form, attempt)
     if kind == "ip":
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
-    if kind.startswith("given") or kind == "surname":
+    if _is_name(kind):
         script = "cyrillic" if re.match("[Ѐ-ӿ]", form) else "latin"
         syllables = SYLLABLES[script]
         length = 2 + (kind == "surname") + attempt // _TRIES_PER_LENGTH
@@ -141,9 +173,9 @@ def in_format_of(found: str, kind: str, replacement: str) -> str:
     if kind in ("phone", "card", "ssn"):
         digits = iter(replacement)
         return re.sub(r"\d", lambda _: next(digits), found)
-    if found.isupper():
+    if found.isupper() and (len(found) > 1 or not _is_name(kind)):
         return replacement.upper()
-    return replacement.capitalize() if kind.startswith("given") or kind == "surname" else replacement
+    return replacement.capitalize() if _is_name(kind) else replacement
 
 
 def _distinct_surrogates(entities: DataFrame, key: bytes) -> DataFrame:

@@ -188,6 +188,27 @@ def test_surrogates_keep_identity_and_format(spark):
     assert first == second != "Smith"
 
 
+# Made-up people.
+@pytest.mark.parametrize(("text", "hidden"), [
+    ("Frau Anna-Lena Müller kam", ["Anna", "Lena", "Müller"]),
+    ("Mr O'Brien's dog", ["Brien"]),
+    ("Dr Anna Maria Schmidt left", ["Anna", "Maria", "Schmidt"]),
+    ("Prof. Dr. Weber spoke", ["Weber"]),
+    ("Mr Smith came. Later Smith said", ["Smith"]),
+])
+def test_no_part_of_an_entity_stays(text, hidden):
+    found = [{"kind": k, "form": f, "surrogate": pii.surrogate(b"key", k, f, 0)} for *_, k, f in pii.find_entities(text)]
+    out, _ = pii._rewritten(text, found)
+    assert not [part for part in hidden if part in out]
+    assert out.split()[0] == text.split()[0]
+
+
+def test_a_person_named_again_keeps_the_surrogate(spark):
+    docs = spark.createDataFrame([(1, "Mr Smith came. Smith said so.")], "doc_id long, text string")
+    text = pii.replace_entities(docs, b"key").first()["text"]
+    assert re.fullmatch(r"Mr (\w+) came\. \1 said so\.", text) and "Smith" not in text
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     monkeypatch.setattr(pii, "surrogate", lambda key, kind, form, attempt: f"{len(form) % 2}{'x' * attempt}")
     entities = spark.createDataFrame([("email", "a" * n) for n in range(1, 6)] + [("email", "1")], "kind string, form string")
