@@ -1,8 +1,10 @@
 """Replacing personal data by surrogates that keep type, format and identity.
 
 Found are e-mail addresses, phone numbers, IPv4 addresses, payment card numbers
-with a valid check digit, US social security numbers, access tokens and keys, and
-names that follow a title, also where the same text names them again without it.
+with a valid check digit, US social security numbers, access tokens, passwords and
+keys, and names that follow a title, also where the same text names them again
+without it. Not found are phone numbers written as plain digits without a plus,
+secrets without a known prefix or an assignment, and people never named with a title.
 A surrogate depends on a secret key and on the entity's
 normal form, so one person or address has the same surrogate in every document.
 Digits stay digits in place, letters keep their case, card numbers their valid
@@ -50,11 +52,27 @@ _NAME_WORD = rf"(?:[dl]['’]|[ae]l-)?[{_UPPER}][^\W\d_]*(?:['’-](?!s\b)[^\W\d
 _TITLE = rf"(?:{'|'.join(TITLES)})\b\.?"
 
 _GAP = r"[\W_]{1,6}"
+_SEP = r"[ \t().\-/]{0,3}"
+_PHONES = [
+    rf"\+1(?:{_SEP}\d){{10}}(?!\d)",
+    rf"\+[2-9](?:{_SEP}\d){{6,14}}(?!\d)",
+    rf"\+\d{{1,3}}{_GAP}\d{{2,4}}(?:{_GAP}\d{{2,4}}){{1,3}}(?!\d)",
+    # National: three, three and four digits, or a leading zero and nine digits or more, but no date.
+    r"(?<![\w+.-])(?:1[-. ])?(?:\([2-9]\d\d\)[ -]?|[2-9]\d\d[-. ])[2-9]\d\d[-. ]\d{4}(?![-.]?\d)",
+    r"(?<![\w+.,:/-])(?=[(0])(?!\d\d[-/ ]\d\d[-/ ]\d{4}\b)(?=(?:[() /-]{0,3}\d){9})"
+    r"\(?0\d{1,4}\)?[ /-]{1,3}\d{2,8}(?:[ -]\d{2,8}){0,4}(?![-.]?\d)",
+]
+# What a text with a key contains; the pattern says where.
+KEY_STARTS = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghu_", "ghs_", "ghr_", "github_pat_", "glpat-", "sk-",
+              "k_live_", "k_test_", "xox", "hf_", "npm_")
+_KEY_PREFIX = r"(?:AKIA|ASIA|AIza|gh[pousr]_|github_pat_|glpat-|sk-|[sr]k_(?:live|test)_|xox[abeprs]-|hf_|npm_)"
 _PATTERNS = {
     "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)*\.[A-Za-z]{2,}",
     "token": r"(?i:api[_-]?key|access[_-]?key|token|secret|password)[\"']?\s*[:=]\s*[\"']?(?P<value>[\w+/-]{16,})",
-    "key": r"(?<![A-Za-z0-9])(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])",
-    "phone": rf"\+\d{{1,3}}{_GAP}\d{{2,4}}(?:{_GAP}\d{{2,4}}){{1,3}}(?!\d)",
+    "password": r"(?i:password|passwd|passphrase|pwd)[\"']?\s*[:=]\s*[\"']?(?P<word>[^\s\"'<>]{3,}\w)",
+    "key": r"(?<![A-Za-z0-9])(?:(?:AKIA|ASIA)[A-Z0-9]{16}(?![A-Za-z0-9])|(?!AKIA|ASIA)"
+           + _KEY_PREFIX + r"[\w-]{15,}\w)",
+    "phone": "|".join(_PHONES),
     "ip": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
     "card": r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-]*\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]*\d)",
@@ -68,7 +86,7 @@ _TRIES_PER_LENGTH = 4
 
 def may_hold_entities(text_col: str) -> Column:
     """False only for texts that no pattern matches: without digit, @, assignment, key prefix or title."""
-    parts = [F.contains(F.col(text_col), F.lit(part)) for part in ("AKIA", "ASIA", *TITLES)]
+    parts = [F.contains(F.col(text_col), F.lit(part)) for part in (*KEY_STARTS, *TITLES)]
     return F.coalesce(reduce(or_, parts, F.col(text_col).rlike("[0-9@=:]")), F.lit(False))
 
 
@@ -109,12 +127,17 @@ def _find_patterns(text: str) -> Iterator[tuple[int, int, str, str]]:
             for part in parts:
                 role = f"given-{gender}" if part is not parts[-1] else "surname"
                 yield part.start(), part.end(), role, _name_form(part[0])
-        elif kind == "token":
-            yield m.start("value"), m.end("value"), kind, m["value"].lower()
+        elif kind in ("token", "password"):
+            group = "value" if kind == "token" else "word"
+            is_key = re.fullmatch(_PATTERNS["key"], m[group])
+            yield m.start(group), m.end(group), "key" if is_key else "token", m[group].lower()
         elif kind in ("email", "key"):
             yield m.start(), m.end(), kind, m[0].lower()
         elif kind != "card" or _check_sum(m[0]) == 0:
-            yield m.start(), m.end(), kind, m[0] if kind == "ip" else re.sub(r"\D", "", m[0])
+            form = m[0] if kind == "ip" else re.sub(r"\D", "", m[0])
+            if kind == "phone" and len(form) == 10 and m[0][0] not in "+0" and form[0] != "0":
+                form = "1" + form  # as it is written with its country code
+            yield m.start(), m.end(), kind, form
 
 
 def _check_sum(number: str) -> int:
@@ -148,9 +171,12 @@ def surrogate(key: bytes, kind: str, form: str, attempt: int) -> str:
         code = len(form) - 10 if len(form) > 10 else 1
         return form[:code] + _same_shape(form[code:], draw)
     if kind == "key":  # the prefix tells the service
-        return form[:4] + _same_shape(form[4:], draw)
-    if kind == "token" and re.fullmatch("[0-9a-f]+", form):
-        return "".join("0123456789abcdef"[next(draw) % 16] for _ in form)
+        prefix = re.match(_KEY_PREFIX, form, re.IGNORECASE).end()
+        return form[:prefix] + _same_shape(form[prefix:], draw)
+    if kind == "token":
+        form += "0" * (attempt // _TRIES_PER_LENGTH)
+        if len(form) >= 16 and re.fullmatch("[0-9a-f]+", form):
+            return "".join("0123456789abcdef"[next(draw) % 16] for _ in form)
     out = _same_shape(form, draw)
     if kind == "card":
         out = next(out[:-1] + d for d in "0123456789" if _check_sum(out[:-1] + d) == 0)
@@ -171,8 +197,10 @@ def _same_shape(text: str, draw: Iterator[int]) -> str:
 def in_format_of(found: str, kind: str, replacement: str) -> str:
     """Write a surrogate's normal form the way the entity was written."""
     if kind in ("phone", "card", "ssn"):
-        digits = iter(replacement)
+        digits = iter(replacement[-len(re.sub(r"\D", "", found)):])
         return re.sub(r"\d", lambda _: next(digits), found)
+    if kind in ("key", "token"):
+        return "".join(r.upper() if f.isupper() else r for f, r in zip(found.ljust(len(replacement)), replacement, strict=True))
     if found.isupper() and (len(found) > 1 or not _is_name(kind)):
         return replacement.upper()
     return replacement.capitalize() if _is_name(kind) else replacement

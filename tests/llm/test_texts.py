@@ -188,13 +188,21 @@ def test_surrogates_keep_identity_and_format(spark):
     assert first == second != "Smith"
 
 
-# Made-up people.
+# Made-up people, numbers and secrets.
 @pytest.mark.parametrize(("text", "hidden"), [
     ("Frau Anna-Lena Müller kam", ["Anna", "Lena", "Müller"]),
     ("Mr O'Brien's dog", ["Brien"]),
     ("Dr Anna Maria Schmidt left", ["Anna", "Maria", "Schmidt"]),
     ("Prof. Dr. Weber spoke", ["Weber"]),
     ("Mr Smith came. Later Smith said", ["Smith"]),
+    ("call +14155550123 now", ["4155550123"]),
+    ("call +49 30 1234567 now", ["1234567"]),
+    ("call (415) 555-0123 now", ["555-0123"]),
+    ("call 415-555-0123 now", ["555-0123"]),
+    ("call 030 1234567 now", ["1234567"]),
+    ("password: hunter2", ["hunter2"]),
+    ("use ghp_abcdEFGH1234567890abcd here", ["abcdEFGH1234567890abcd"]),
+    ("use sk-abcdEFGH1234567890abcd here", ["abcdEFGH1234567890abcd"]),
 ])
 def test_no_part_of_an_entity_stays(text, hidden):
     found = [{"kind": k, "form": f, "surrogate": pii.surrogate(b"key", k, f, 0)} for *_, k, f in pii.find_entities(text)]
@@ -209,6 +217,10 @@ def test_a_person_named_again_keeps_the_surrogate(spark):
     assert re.fullmatch(r"Mr (\w+) came\. \1 said so\.", text) and "Smith" not in text
 
 
+def test_dates_are_no_phone_numbers():
+    assert not list(pii.find_entities("on 01-02-2024 10:30 and 2024-01-02"))
+
+
 def test_colliding_surrogates_are_drawn_again(spark, monkeypatch):
     monkeypatch.setattr(pii, "surrogate", lambda key, kind, form, attempt: f"{len(form) % 2}{'x' * attempt}")
     entities = spark.createDataFrame([("email", "a" * n) for n in range(1, 6)] + [("email", "1")], "kind string, form string")
