@@ -239,6 +239,22 @@ def test_licenses_are_found_with_changed_words(spark):
     assert rows[0][1][one["start"]:one["end"]] == "Released under the MIT License" and one["coverage"] == 1
 
 
+@pytest.mark.parametrize(("text", "names"), [
+    ("Released under the BSD License.", set()), ("Released under the MIT License.", {"MIT"}),
+    ("Licensed under CC BY 4.0.", {"CC-BY-4.0"}), ("Licensed under CC BY-NC 4.0.", {"CC-BY-NC-4.0"}),
+    ("Licensed under CC BY-NC-SA 4.0.", {"CC-BY-NC-SA-4.0"}),
+    ("This work is licensed under the GNU General Public License, version 2.", {"GPL-2.0"}),
+    ("This work is licensed under the GNU General Public License, version 3.", {"GPL-3.0"}),
+    ("Licensed under the GNU Lesser General Public License v2.1.", {"LGPL-2.1"}),
+    ("This work is licensed under the GNU Affero General Public License, version 3.", {"AGPL-3.0"}),
+    *[(text.translate({123: None, 125: None}), {name}) for name, text in licenses.TEMPLATES],
+])
+def test_kindred_licenses_are_told_apart(text, names):
+    scanner = licenses.Scanner(licenses.TEMPLATES, 0.8)
+    around = f"{prose(8, 60)}. {text} {prose(9, 60)}"
+    assert {name for name, *_ in scanner.scan(around)} == names
+
+
 def test_patience_aligns_gaps():
     a, b = "x a b q c d y".split(), "a b z c d w".split()
     assert [(a[i], b[j]) for i, j in sorted(licenses.patience(a, b))] == [(w, w) for w in "abcd"]
