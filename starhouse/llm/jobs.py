@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import os
 import secrets
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starhouse.config import join_path
+from starhouse.config import checkpoint_dir, join_path, warehouse_root
 
 from . import (
-    languages, licenses, mixing, near_duplicates, nearest, packing, pii, token_counts, toxicity,
-    vector_duplicates,
+    languages, licenses, mixing, near_duplicates, nearest, packing, pii, token_counts,
+    token_files, toxicity, vector_duplicates,
 )
 
 END_OF_TEXT = 2
@@ -30,6 +31,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """Path of a new folder on the storage that all executors share."""
+    return join_path(checkpoint_dir(spark) or warehouse_root(spark), f"{purpose}-{uuid.uuid4()}")
+
+
 def token_count_report(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds a 1,024-token context."""
     return token_counts.count_tokens(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
@@ -124,3 +130,12 @@ def language_report(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from the table's own language column."""
     docs = table(spark, folder, "documents")
     return languages.predict_languages(docs, languages.fit_languages(docs))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the corpus as binary token files; where each document lies in them, as read back."""
+    target = new_folder(spark, "token-files")
+    token_files.write_token_files(
+        table(spark, folder, "documents"), target, tokenizer_file("byte_bpe_50k.json"), end_id=0)
+    stored = token_files.read_token_files(spark, target)
+    return stored.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
