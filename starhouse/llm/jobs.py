@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starhouse.config import checkpoint_dir, join_path, warehouse_root
 
 from . import (
-    languages, licenses, mixing, near_duplicates, nearest, packing, pii, token_counts,
+    divergence, languages, licenses, mixing, near_duplicates, nearest, packing, pii, token_counts,
     token_files, toxicity, vector_duplicates,
 )
 
@@ -139,3 +139,10 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
         table(spark, folder, "documents"), target, tokenizer_file("byte_bpe_50k.json"), end_id=0)
     stored = token_files.read_token_files(spark, target)
     return stored.select(F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source's words differ from those of the other sources of its language."""
+    target = new_folder(spark, "term-counts")
+    divergence.count_terms(table(spark, folder, "documents")).write.parquet(target)
+    return divergence.source_divergence(spark.read.parquet(target))

@@ -45,6 +45,25 @@ def cut_between(texts: pa.Array, places: list[tuple[np.ndarray, np.ndarray]]) ->
     late = np.flatnonzero(starts[1:-1] & (chars[:-1] >= 0x80)) + 1
     lead = chars[late - 2]
     starts[late[(lead < 0xC3) | (lead > 0xDF)]] = False
+    return _pieces(chars, bounds, starts)
+
+
+def words_of(texts: pa.Array, word_bytes: np.ndarray, written_as: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """All longest runs of ``word_bytes`` in a row, and the number of the text that each is in.
+
+    ``written_as`` gives the byte that each byte is replaced by.
+    """
+    chars, bounds = text_bytes(texts)
+    inside = word_bytes[chars]
+    starts = np.zeros(len(chars) + 1, bool)
+    starts[1:-1] = inside[1:] != inside[:-1]
+    runs, ends = _pieces(written_as[chars], bounds, starts)
+    begin = np.frombuffer(runs.buffers()[1], np.int32)[:len(runs)]
+    words = np.flatnonzero(inside[begin])
+    return runs.take(pa.array(words)), np.searchsorted(ends, words, "right")
+
+
+def _pieces(chars: np.ndarray, bounds: np.ndarray, starts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     starts[bounds] = True
     at = np.flatnonzero(starts).astype(np.int32)
     pieces = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(at), pa.py_buffer(chars)])
