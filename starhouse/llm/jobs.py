@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starhouse.config import checkpoint_dir, join_path, warehouse_root
 
 from . import (
-    divergence, languages, licenses, mixing, near_duplicates, nearest, packing, pii, token_counts,
+    divergence, languages, licenses, linked_tokens, mixing, near_duplicates, nearest, packing, pii, token_counts,
     token_files, toxicity, vector_duplicates,
 )
 
@@ -146,3 +146,10 @@ def source_divergence_report(spark: SparkSession, folder: str) -> DataFrame:
     target = new_folder(spark, "term-counts")
     divergence.count_terms(table(spark, folder, "documents")).write.parquet(target)
     return divergence.source_divergence(spark.read.parquet(target))
+
+
+def linked_token_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a sentencepiece tokenizer line up in every document."""
+    return linked_tokens.link_tokens(
+        table(spark, folder, "documents"), new_folder(spark, "linked-tokens"),
+        tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

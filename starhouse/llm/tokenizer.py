@@ -41,10 +41,9 @@ def read_definition(path: str) -> str:
         return f.read()
 
 
-def encoder(definition: str, plain_specials: bool = False) -> "TextEncoder":
+def encoder(definition: str) -> "TextEncoder":
     """This process's encoder for a tokenizer definition; built once, then reused."""
-    key = hashlib.sha256(definition.encode()).hexdigest() + str(plain_specials)
-    return hold(key, lambda: TextEncoder(definition, plain_specials))
+    return hold(hashlib.sha256(definition.encode()).hexdigest(), lambda: TextEncoder(definition))
 
 
 class TextEncoder:
@@ -63,11 +62,11 @@ class TextEncoder:
         # The memo below replaces the model's own, slower cache.
         if hasattr(self.tokenizer.model, "_resize_cache"):
             self.tokenizer.model._resize_cache(0)
-        self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        parting = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()
-                   if t.special and not (t.lstrip or t.rstrip or t.single_word)]
+        self.tokenizer.encode_special_tokens = plain_specials
+        added = [] if plain_specials else self.tokenizer.get_added_tokens_decoder().values()
+        self.specials = [t.content for t in added]
+        parting = [t.content for t in added if t.special and not (t.lstrip or t.rstrip or t.single_word)]
         self.special = max(parting, key=len, default=None)
-        self.plain_specials = plain_specials
         self.memo: dict[bytes, bytes] = {}
         self.memo_bytes = 0
 
@@ -83,7 +82,7 @@ class TextEncoder:
         kept = texts if not whole else ["" if any(s in t for s in self.specials) else t for t in texts]
         pieces, ends = cut_between(pa.array(kept, pa.string()), PLACES)
         coded = pieces.dictionary_encode()
-        ids, stops = gather(*self._ids_of(coded.dictionary.to_pylist()), coded.indices.to_numpy())
+        ids, stops = gather(*self.encode_pieces(coded.dictionary.to_pylist()), coded.indices.to_numpy())
         ends = np.concatenate([[0], stops])[ends]
         if not whole:
             return ids, ends
@@ -93,13 +92,10 @@ class TextEncoder:
         return np.concatenate(parts), np.cumsum([len(p) for p in parts])
 
     def _encode_whole(self, text: str) -> np.ndarray:
-        self.tokenizer.encode_special_tokens = self.plain_specials
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        self.tokenizer.encode_special_tokens = False
-        return np.array(ids, np.uint32)
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
 
-    def _ids_of(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of distinct pieces in a row, and where each one's ids end."""
+    def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of distinct pieces, cut at ``PLACES``, in a row, and where each one's ids end."""
         new = [p for p in pieces if p not in self.memo]
         found = dict(zip(new, self._encode_pieces([p.decode() for p in new]), strict=True))
         known = [found[p] if p in found else self.memo[p] for p in pieces]
