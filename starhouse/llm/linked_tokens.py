@@ -181,7 +181,7 @@ def _count_pairs(runs: DataFrame) -> DataFrame:
     widest = runs.agg(F.count_distinct("run")).first()[0]
     while widest > FAN_IN:
         widest = -(-widest // FAN_IN)
-        level = (level.groupBy(F.pmod(F.xxhash64("run"), F.lit(widest)).alias("run"), "radix")
+        level = (level.withColumn("run", F.pmod(F.xxhash64("run"), F.lit(widest))).groupBy("run", "radix")
                  .applyInArrow(_merge, "run long, radix int, pairs binary, counts binary").checkpoint())
     return level.groupBy("radix").applyInArrow(_merge_last, "radix int, pairs binary, counts binary, best binary")
 

@@ -3,10 +3,12 @@
 Texts up to ``chunk_chars`` are encoded at once. A longer text is encoded as
 overlapping chunks with character offsets. Two neighbouring chunks are joined
 at a boundary that both encodings share inside their overlap and that is
-proven stable: a visible character stands before it and white space after it,
-where tokenizers that pre-split at white space always break and forget what
-came before. If the overlap has no such boundary, it is widened, up to the
-whole text, so the ids always equal those of the text encoded in one go.
+proven stable: between a visible character and white space, or between an
+unaccented letter or digit and punctuation, where tokenizers that pre-split text
+always break and forget what came before. If the overlap has no such boundary,
+it is widened, up to the whole text, so the ids always equal those of the text
+encoded in one go. Later chunks keep the widened overlap and grow with it, so a
+text without any boundary is encoded a few times at most.
 """
 
 from __future__ import annotations
@@ -28,21 +30,20 @@ _SLICE_CHARS = 2_000_000
 
 def encode_in_chunks(tokenizer, text: str, chunk_chars: int, overlap_chars: int) -> np.ndarray:
     """Ids of ``text``, spliced from encodings of overlapping chunks."""
+    added = [t.content for t in tokenizer.get_added_tokens_decoder().values()]
     done: list[np.ndarray] = []
-    start, end = 0, min(chunk_chars, len(text))
+    start, end, overlap = 0, min(chunk_chars, len(text)), overlap_chars
     ids, ends = _with_ends(tokenizer, text, start, end)
     while end < len(text):
-        overlap = overlap_chars
         while True:
             next_start = max(start, end - overlap)
-            next_end = min(len(text), end + chunk_chars)
+            next_end = min(len(text), end + max(chunk_chars, 2 * overlap))
             next_ids, next_ends = _with_ends(tokenizer, text, next_start, next_end)
             if next_start == start:  # the new chunk covers the old one whole
                 ids, ends = next_ids, next_ends
                 break
             shared = np.intersect1d(ends, next_ends)
-            cut = next((p for p in shared[::-1].tolist() if next_start < p < end
-                        and text[p] in WHITE and text[p - 1] not in WHITE), None)
+            cut = next((p for p in shared[::-1].tolist() if next_start < p < end and _is_stable(text, p, added)), None)
             if cut is not None:
                 done.append(ids[:np.searchsorted(ends, cut, "right")])
                 k = np.searchsorted(next_ends, cut, "right")
@@ -53,6 +54,16 @@ def encode_in_chunks(tokenizer, text: str, chunk_chars: int, overlap_chars: int)
     return np.concatenate([*done, ids])
 
 
+def _is_stable(text: str, at: int, added: list[str]) -> bool:
+    """Whether tokenizers always break before this character, whatever the text."""
+    before, after = text[at - 1], text[at]
+    if before not in WHITE and after in WHITE:
+        return True
+    if not (before.isascii() and before.isalnum() and "!" <= after <= "~" and not after.isalnum()):
+        return False
+    return not any(t in text[max(at - len(t) + 1, 0):at + len(t) - 1] for t in added)
+
+
 def _with_ends(tokenizer, text: str, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
     e = tokenizer.encode(text[start:end], add_special_tokens=False)
     return np.array(e.ids, np.uint32), np.array([b for _, b in e.offsets], np.int64) + start
