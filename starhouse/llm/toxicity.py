@@ -32,7 +32,7 @@ from .token_counts import slices
 WINDOW, STRIDE, FEATURES = 64, 48, 4
 _LEAST_DOCUMENTS = 3
 _PRIOR_DOCUMENTS = 4
-_MEMO_WORDS = 500_000
+_MEMO_WORDS = 150_000
 _WINDOWS_AT_ONCE = 1024
 _EDGES = re.compile(r"^[\W_]+|[\W_]+$")
 
@@ -219,5 +219,6 @@ def _scored(docs: DataFrame, model: ToxicityModel, text_col: str) -> DataFrame:
             scores = [shared.value.score(part, table) for part in slices(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.concatenate([*scores, np.empty(0)]))], ["row", "score"])
+        table.clear()  # later stages reuse this process and need its memory
 
     return rows.mapInArrow(score, schema)
