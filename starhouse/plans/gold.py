@@ -26,16 +26,13 @@ UNKNOWN_CUSTOMER = "unknown_customer"
 UNKNOWN_PRODUCT = "unknown_product"
 
 
-def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
-                  load_ts=None, num_partitions: int | None = None) -> DataFrame:
-    """Silver customers enriched with ERP birth date, gender and country.
+def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Silver customers enriched with ERP birth date, gender and country, without keys.
 
     Both ERP tables join on the untrimmed customer number; repeated ERP ids
     multiply a customer on purpose (every match is a row). The joins are
     built so that an ERP id with a huge number of rows, or many customers
-    without a number, are still split over many tasks. Keys number the
-    rows by customer id, country, gender, birth date; rows equal in these
-    are equal throughout.
+    without a number, are still split over many tasks.
     """
     c = customers.alias("c")
     d = demographics.select(F.col("cid").alias("d_cid"), "bdate", F.col("gen").alias("d_gen"))
@@ -43,7 +40,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
     enriched = fanout_left_join(fanout_left_join(c, d, "cst_key", "d_cid"), loc, "cst_key",
                                 "l_cid", left_keys=customers)
     crm_gender = F.col("cst_gndr")
-    rows = enriched.select(
+    return enriched.select(
         F.col("cst_id").alias("customer_id"),
         F.col("cst_key").alias("customer_number"),
         F.col("cst_firstname").alias("first_name"),
@@ -55,8 +52,16 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
         F.col("bdate").alias("birthdate"),
         F.col("cst_create_date").alias("create_date"),
     )
+
+
+def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame,
+                  load_ts=None, num_partitions: int | None = None) -> DataFrame:
+    """The rows of ``customer_rows``, numbered by customer id, country, gender, birth date.
+
+    Rows equal in these are equal throughout.
+    """
     keyed = dense_key(
-        rows,
+        customer_rows(customers, demographics, locations),
         [asc("customer_id"), asc("country"), asc("gender"), asc("birthdate")],
         "customer_key",
         num_partitions=num_partitions,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,9 +42,23 @@ class Warehouse:
         The count is observed during the write itself, so no second pass
         over the data is needed.
         """
+        return self._store(df, layer, table, "overwrite", partition_by)
+
+    def append(self, df: DataFrame, layer: str, table: str) -> int:
+        """Add the rows of ``df`` to a stored table and return how many they are."""
+        return self._store(df, layer, table, "append")
+
+    def exists(self, layer: str, table: str) -> bool:
+        """Whether the table has been stored."""
+        try:
+            self.read(layer, table)
+        except AnalysisException:  # no such folder, or no file that a write has committed
+            return False
+        return True
+
+    def _store(self, df: DataFrame, layer: str, table: str, mode: str, partition_by=None) -> int:
         obs = Observation(f"{layer}.{table}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(
-            "overwrite").format(self.fmt)
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).format(self.fmt)
         if self.fmt == "csv":
             writer = writer.option("header", "true")
         if partition_by:
