@@ -55,7 +55,8 @@ def read_sales_stream(spark: SparkSession, source: str,
     return reader.parquet(source)
 
 
-def _run(query) -> None:
+def run_until_done(query) -> None:
+    """Wait for a query that ends by itself and raise its error, if it had one."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -71,7 +72,7 @@ def run_silver_sales_stream(spark: SparkSession, source: str, sink: str, checkpo
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start(sink)
     if available_now:
-        _run(query)
+        run_until_done(query)
     return query
 
 
@@ -102,7 +103,7 @@ def run_fact_sales_stream(spark: SparkSession, source: str, dims: Warehouse, out
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
-        _run(query)
+        run_until_done(query)
     return query
 
 
@@ -131,7 +132,7 @@ def run_monthly_revenue_stream(spark: SparkSession, source: str, dims: Warehouse
     writer = writer.trigger(availableNow=True) if available_now else writer
     query = writer.start()
     if available_now:
-        _run(query)
+        run_until_done(query)
     return query
 
 
