@@ -284,12 +284,16 @@ def _missing_refs(fact: DataFrame, dim: DataFrame, key: str) -> DataFrame:
 
 
 def key_integrity_check(customers_dim: DataFrame, products_dim: DataFrame,
-                        fact: DataFrame) -> DataFrame:
-    """Violation counts of the gold key rules, one row per check."""
+                        fact: DataFrame, sale_keys: bool = True) -> DataFrame:
+    """Violation counts of the gold key rules, one row per check.
+
+    Without ``sale_keys``, the fact's own keys are not checked: that takes a
+    shuffle of every sale, and a load makes them unique by construction.
+    """
     parts = [
         _key_faults(customers_dim, "customer_key"),
         _key_faults(products_dim, "product_key"),
-        _key_faults(fact, "sale_key"),
+        *([_key_faults(fact, "sale_key")] if sale_keys else []),
         _missing_refs(fact, customers_dim, "customer_key").select(
             F.lit("fact_customer_exists").alias("check"), "violations"),
         _missing_refs(fact, products_dim, "product_key").select(

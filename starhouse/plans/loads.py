@@ -110,7 +110,8 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
     Both dimensions are stored before the fact is keyed against the stored
     copies. Keyed lines go to ``fact_sales``; lines lacking a key go to
     ``rejected_sales`` beside it, found from the distinct unknown keys so
-    the lines are not keyed twice. Broken key rules are logged and returned.
+    the lines are not keyed twice. Broken key rules are logged and returned; the
+    fact's own keys are left to ``checked_gold_load``.
     """
     started = time.monotonic()
     wh = _warehouse(spark, warehouse)
@@ -152,7 +153,7 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
         log.warning("fact load skipped %d lines (%d unknown customers, %d unknown products)",
                     orphans["skipped"], orphans["missing_customers"], orphans["missing_products"])
     checks = gold.key_integrity_check(*(out.read(GOLD, t) for t in (
-        "dim_customers", "dim_products", "fact_sales")))
+        "dim_customers", "dim_products", "fact_sales")), sale_keys=False)
     violations = {r["check"]: r["violations"] for r in checks.collect() if r["violations"]}
     if violations:
         log.error("gold tables break key rules: %s", violations)
