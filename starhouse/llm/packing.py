@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .memory import let_go
 from .shipping import share_code
 from .token_counts import slices
 from .tokenizer import encoder, read_definition
@@ -140,6 +141,8 @@ def pack_documents(
         out += filler.finish()
         if out:
             yield _batch(out, arrow)
+        del enc
+        let_go()  # later stages reuse this process
 
     return rows.mapInArrow(pack, schema).withColumnRenamed("id", id_col)
 

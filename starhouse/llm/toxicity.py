@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .gru import AttentiveGRU
-from .memory import hold
+from .memory import hold, let_go
 from .shipping import share_code
 from .token_counts import slices
 
@@ -219,6 +219,7 @@ def _scored(docs: DataFrame, model: ToxicityModel, text_col: str) -> DataFrame:
             scores = [shared.value.score(part, table) for part in slices(batch.column(1))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.concatenate([*scores, np.empty(0)]))], ["row", "score"])
-        table.clear()  # later stages reuse this process and need its memory
+        del table
+        let_go()  # later stages reuse this process
 
     return rows.mapInArrow(score, schema)
