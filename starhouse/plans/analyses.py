@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
 from ..functions.measures import exact_mean
+from ..operators.lookup import lookup_join
+from ..operators.percentiles import exact_percentiles
 from ..operators.scores import share_scores
 
 
@@ -87,3 +89,29 @@ def customer_rfm_scores(fact: DataFrame) -> DataFrame:
     scored = share_scores(buyers.withColumn("_day", F.unix_date("last_order_date")), {
         "_day": "recency_score", "nb_orders": "frequency_score", "total_sales": "monetary_score"})
     return scored.drop("_day")
+
+
+def exact_amount_percentiles(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Lines and exact 50th, 90th and 99th percentile of the sales amount per category."""
+    counts = fact.groupBy("product_key", "sales_amount").agg(F.count(F.lit(1)).alias("_lines"))
+    by_category = counts.join(products.select("product_key", "category"), "product_key")
+    return exact_percentiles(by_category, "category", "sales_amount", "_lines", [50, 90, 99]).withColumnRenamed(
+        "rows", "nb_lines")
+
+
+def suspect_sales_lines(fact: DataFrame, products: DataFrame, factor: int = 100) -> DataFrame:
+    """Sales lines whose amount, without its sign, is over ``factor`` times the product's median.
+
+    Amounts of 0 do not count for the median; a product with no other amounts has
+    no suspect lines. Repeated lines are kept.
+    """
+    size = F.abs(F.col("sales_amount").cast("long"))
+    counts = fact.withColumn("_size", size).where("_size > 0").groupBy("product_key", "_size").agg(
+        F.count(F.lit(1)).alias("_lines"))
+    usual = exact_percentiles(counts, "product_key", "_size", "_lines", [50]).select(
+        "product_key", F.col("p50").alias("usual_amount"))
+    known = products.select("product_key", "product_name").join(usual, "product_key")
+    found = lookup_join(fact, known, "product_key", "product_key", how="inner").where(
+        size > factor * F.col("usual_amount"))
+    return found.select("order_number", "product_key", "product_name", "customer_key", "order_date", "quantity",
+                        "price", "sales_amount", "usual_amount")

@@ -23,7 +23,7 @@ from ..config import ensure_checkpoint_dir, join_path, warehouse_root
 from ..functions import dates, measures, text
 from ..sources import raw as raw_source
 from ..sources.warehouse import Warehouse
-from . import analyses, gold, history, kpi, loads, quality, silver
+from . import analyses, duplicates, gold, history, kpi, loads, quality, silver
 
 # State of the inputs and warehouse folder, by application and raw folder.
 _GOLD_BUILT: dict[tuple[str, str], tuple[tuple, str]] = {}
@@ -496,6 +496,21 @@ def customer_rfm_scores(spark, raw_dir):
     return analyses.customer_rfm_scores(fact)
 
 
+def exact_amount_percentiles(spark, raw_dir):
+    fact, products, _ = _gold(spark, raw_dir)
+    return analyses.exact_amount_percentiles(fact, products)
+
+
+def suspect_sales_lines(spark, raw_dir, factor: int = 100):
+    fact, products, _ = _gold(spark, raw_dir)
+    return analyses.suspect_sales_lines(fact, products, factor)
+
+
+def duplicate_customers(spark, raw_dir):
+    _checkpoints(spark)
+    return duplicates.duplicate_customers(silver_customers(spark, raw_dir), silver_demographics(spark, raw_dir))
+
+
 def customer_history(spark, raw_dir):
     return history.customer_history(_raw(spark, raw_dir, "crm_cust_info"))
 

@@ -582,6 +582,25 @@ FROM (SELECT x.product_key AS ka, y.product_key AS kb, count(*) AS nb_orders
       GROUP BY ALL) AS pairs
 JOIN sold a ON a.product_key = ka JOIN sold b ON b.product_key = kb""")
 
+EXACT_AMOUNT_PERCENTILES_SQL = _with(""",
+placed AS (SELECT category, sales_amount, row_number() OVER (PARTITION BY category ORDER BY sales_amount) AS place,
+                  count(*) OVER (PARTITION BY category) AS n
+           FROM fact_sales JOIN dim_products USING (product_key))
+SELECT category, count(*) AS nb_lines,
+       min(sales_amount) FILTER (place * 100 >= 50 * n) AS p50,
+       min(sales_amount) FILTER (place * 100 >= 90 * n) AS p90,
+       min(sales_amount) FILTER (place * 100 >= 99 * n) AS p99
+FROM placed GROUP BY category""")
+
+SUSPECT_SALES_LINES_SQL = _with(""",
+sizes AS (SELECT product_key, abs(CAST(sales_amount AS BIGINT)) AS size FROM fact_sales WHERE sales_amount <> 0),
+placed AS (SELECT *, row_number() OVER (PARTITION BY product_key ORDER BY size) AS place,
+                  count(*) OVER (PARTITION BY product_key) AS n FROM sizes),
+usual AS (SELECT product_key, min(size) AS usual_amount FROM placed WHERE 2 * place >= n GROUP BY product_key)
+SELECT order_number, product_key, product_name, customer_key, order_date, quantity, price, sales_amount, usual_amount
+FROM fact_sales JOIN usual USING (product_key) JOIN dim_products USING (product_key)
+WHERE abs(CAST(sales_amount AS BIGINT)) > 100 * usual_amount""")
+
 CUSTOMER_RFM_SCORES_SQL = _with("""
 SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date NULLS FIRST) - 1) // count(*) OVER ()
                AS INTEGER) AS recency_score,
