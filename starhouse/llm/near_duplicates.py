@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .components import connected_components
+from starhouse.operators.components import connected_components
 from .mixing import WORD
 from .shipping import share_code
 from .token_counts import slices

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .components import connected_components
+from starhouse.operators.components import connected_components
 from .near_duplicates import connecting_links
 from .shipping import share_code
 from .vectors import KEY_BYTES, sample_vectors, unit, usable_vectors

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from starhouse.llm.components import connected_components
+from starhouse.operators.components import connected_components
 from starhouse.llm.nearest import nearest_neighbours
 from starhouse.llm.vector_duplicates import fit_centres, fit_overlap, vector_duplicates
 from starhouse.llm.vectors import unit
