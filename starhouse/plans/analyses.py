@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_start
@@ -115,3 +115,75 @@ def suspect_sales_lines(fact: DataFrame, products: DataFrame, factor: int = 100)
         size > factor * F.col("usual_amount"))
     return found.select("order_number", "product_key", "product_name", "customer_key", "order_date", "quantity",
                         "price", "sales_amount", "usual_amount")
+
+
+def purchase_spells(fact: DataFrame, gap: int = 90) -> DataFrame:
+    """Each customer's orders, split where more than ``gap`` days pass without one.
+
+    Sales are summed per day first, so a customer has at most one row per
+    calendar day to put in order.
+    """
+    dated = fact.where(F.col("order_date").isNotNull())
+    by_date = Window.partitionBy("customer_key").orderBy("order_date")
+    days = dated.groupBy("customer_key", "order_date").agg(F.sum(F.col("sales_amount").cast("long")).alias("_sales"))
+    pause = F.date_diff("order_date", F.lag("order_date").over(by_date))
+    days = days.withColumn("_starts", F.when(pause <= gap, 0).otherwise(1)).withColumn(
+        "spell", F.sum("_starts").over(by_date).cast("int"))
+    orders = (dated.select("customer_key", "order_date", "order_number").distinct()
+              .join(days.select("customer_key", "order_date", "spell"), ["customer_key", "order_date"])
+              .groupBy("customer_key", "spell").agg(F.count_distinct("order_number").alias("nb_orders")))
+    spells = days.groupBy("customer_key", "spell").agg(
+        F.min("order_date").alias("start_date"), F.max("order_date").alias("end_date"),
+        F.sum("_sales").alias("total_sales"))
+    earlier_end = F.lag("end_date").over(Window.partitionBy("customer_key").orderBy("spell"))
+    return spells.join(orders, ["customer_key", "spell"]).select(
+        "customer_key", "spell", "start_date", "end_date", "nb_orders", "total_sales",
+        F.date_diff("start_date", earlier_end).alias("pause_days"))
+
+
+def customer_survival(fact: DataFrame, gap: int = 180) -> DataFrame:
+    """Share of buyers still buying after each number of 30-day periods (Kaplan-Meier estimate).
+
+    A customer has left if their last order lies more than ``gap`` days before
+    the latest one of all; the others only count for as long as they were seen.
+    """
+    dated = fact.where(F.col("order_date").isNotNull())
+    buyers = dated.groupBy("customer_key").agg(F.min("order_date").alias("_first"), F.max("order_date").alias("_last"))
+    latest = buyers.select(F.max("_last")).scalar()
+    has_left = F.date_diff(latest, "_last") > gap
+    tenures = buyers.groupBy(F.floor(F.date_diff("_last", "_first") / 30).cast("int").alias("tenure")).agg(
+        F.count_if(has_left).alias("nb_left"), F.count_if(~has_left).alias("nb_active"))
+    # One row per 30 days of the calendar, so one task can hold them.
+    longer = Window.orderBy(F.desc("tenure"))
+    at_risk = tenures.withColumn("nb_at_risk", F.sum(F.col("nb_left") + F.col("nb_active")).over(longer))
+    stays = F.product(1 - F.col("nb_left") / F.col("nb_at_risk")).over(Window.orderBy("tenure"))
+    return at_risk.select("tenure", "nb_at_risk", "nb_left", "nb_active", stays.alias("survival"))
+
+
+def daily_order_backlog(fact: DataFrame) -> DataFrame:
+    """Per calendar day, the sales lines ordered by then and shipped later, with those past their due date.
+
+    Every line adds itself on the day it opens, and on the day it becomes
+    overdue, and takes itself away when it ships; running sums over days do the rest.
+    """
+    sums = ["lines", "units", "amount", "overdue"]
+    late_from = F.greatest("order_date", F.date_add("due_date", 1))
+    is_late = F.col("due_date").isNotNull() & (late_from < F.col("shipping_date"))
+    units, amount = F.coalesce("quantity", F.lit(0)).cast("long"), F.col("sales_amount").cast("long")
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+
+    def change(day, *values):
+        return F.struct(day.alias("day"), *(v.alias(c) for c, v in zip(sums, values, strict=True)))
+
+    changes = fact.where("shipping_date > order_date").select(F.inline(F.array(
+        change(F.col("order_date"), one, units, amount, none),
+        change(F.when(is_late, late_from).otherwise(F.col("order_date")), none, none, none,
+               F.when(is_late, one).otherwise(none)),
+        change(F.col("shipping_date"), -one, -units, -amount, F.when(is_late, -one).otherwise(none)))))
+    per_day = changes.groupBy("day").agg(*(F.sum(c).alias(c) for c in sums))
+    calendar = per_day.agg(F.min("day").alias("_from"), F.max("day").alias("_to")).where("_from is not null").select(
+        F.explode(F.sequence("_from", "_to")).alias("day"))
+    up_to = Window.orderBy("day")  # one row per calendar day
+    names = ["open_lines", "open_units", "open_amount", "overdue_lines"]
+    return calendar.join(per_day, "day", "left").select(
+        "day", *(F.coalesce(F.sum(c).over(up_to), F.lit(0)).alias(n) for c, n in zip(sums, names, strict=True)))

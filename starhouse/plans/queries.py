@@ -506,6 +506,21 @@ def suspect_sales_lines(spark, raw_dir, factor: int = 100):
     return analyses.suspect_sales_lines(fact, products, factor)
 
 
+def purchase_spells(spark, raw_dir, gap: int = 90):
+    fact, _, _ = _gold(spark, raw_dir)
+    return analyses.purchase_spells(fact, gap)
+
+
+def customer_survival(spark, raw_dir, gap: int = 180):
+    fact, _, _ = _gold(spark, raw_dir)
+    return analyses.customer_survival(fact, gap)
+
+
+def daily_order_backlog(spark, raw_dir):
+    fact, _, _ = _gold(spark, raw_dir)
+    return analyses.daily_order_backlog(fact)
+
+
 def duplicate_customers(spark, raw_dir):
     _checkpoints(spark)
     return duplicates.duplicate_customers(silver_customers(spark, raw_dir), silver_demographics(spark, raw_dir))

@@ -601,6 +601,37 @@ SELECT order_number, product_key, product_name, customer_key, order_date, quanti
 FROM fact_sales JOIN usual USING (product_key) JOIN dim_products USING (product_key)
 WHERE abs(CAST(sales_amount AS BIGINT)) > 100 * usual_amount""")
 
+PURCHASE_SPELLS_SQL = _with(""",
+sales AS (SELECT customer_key, order_date, order_number, sales_amount,
+                 order_date - lag(order_date) OVER (PARTITION BY customer_key ORDER BY order_date) AS pause
+          FROM fact_sales WHERE order_date IS NOT NULL),
+numbered AS (SELECT *, sum(CASE WHEN pause <= 90 THEN 0 ELSE 1 END) OVER (
+               PARTITION BY customer_key ORDER BY order_date RANGE UNBOUNDED PRECEDING) AS spell FROM sales)
+SELECT customer_key, CAST(spell AS INTEGER) AS spell, min(order_date) AS start_date, max(order_date) AS end_date,
+       count(DISTINCT order_number) AS nb_orders, CAST(sum(sales_amount) AS BIGINT) AS total_sales,
+       CAST(min(order_date) - lag(max(order_date)) OVER (PARTITION BY customer_key ORDER BY spell) AS INTEGER)
+         AS pause_days
+FROM numbered GROUP BY customer_key, spell""")
+
+CUSTOMER_SURVIVAL_SQL = _with(""",
+buyers AS (SELECT customer_key, (max(order_date) - min(order_date)) // 30 AS tenure,
+                  (SELECT max(order_date) FROM fact_sales) - max(order_date) > 180 AS gone
+           FROM fact_sales WHERE order_date IS NOT NULL GROUP BY customer_key),
+tenures AS (SELECT t.tenure, (SELECT count(*) FROM buyers b WHERE b.tenure >= t.tenure) AS nb_at_risk,
+                   count(*) FILTER (gone) AS nb_left, count(*) FILTER (NOT gone) AS nb_active
+            FROM buyers t GROUP BY t.tenure)
+SELECT CAST(tenure AS INTEGER) AS tenure, nb_at_risk, nb_left, nb_active,
+       product(1 - nb_left / nb_at_risk) OVER (ORDER BY tenure) AS survival
+FROM tenures""")
+
+DAILY_ORDER_BACKLOG_SQL = _with(""",
+shipped AS (SELECT * FROM fact_sales WHERE shipping_date > order_date),
+days AS (SELECT CAST(unnest(generate_series(min(order_date), max(shipping_date), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM shipped)
+SELECT day, count(order_date) AS open_lines, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS open_units,
+       CAST(coalesce(sum(sales_amount), 0) AS BIGINT) AS open_amount, count(*) FILTER (due_date < day) AS overdue_lines
+FROM days LEFT JOIN shipped ON order_date <= day AND day < shipping_date GROUP BY day""")
+
 CUSTOMER_RFM_SCORES_SQL = _with("""
 SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date NULLS FIRST) - 1) // count(*) OVER ()
                AS INTEGER) AS recency_score,
