@@ -99,6 +99,15 @@ def exact_amount_percentiles(fact: DataFrame, products: DataFrame) -> DataFrame:
         "rows", "nb_lines")
 
 
+def usual_amounts(fact: DataFrame) -> DataFrame:
+    """Median of each product's sales amounts without their sign, zeros left out: ``usual_amount``."""
+    size = F.abs(F.col("sales_amount").cast("long"))
+    counts = fact.withColumn("_size", size).where("_size > 0").groupBy("product_key", "_size").agg(
+        F.count(F.lit(1)).alias("_lines"))
+    return exact_percentiles(counts, "product_key", "_size", "_lines", [50]).select(
+        "product_key", F.col("p50").alias("usual_amount"))
+
+
 def suspect_sales_lines(fact: DataFrame, products: DataFrame, factor: int = 100) -> DataFrame:
     """Sales lines whose amount, without its sign, is over ``factor`` times the product's median.
 
@@ -106,11 +115,7 @@ def suspect_sales_lines(fact: DataFrame, products: DataFrame, factor: int = 100)
     no suspect lines. Repeated lines are kept.
     """
     size = F.abs(F.col("sales_amount").cast("long"))
-    counts = fact.withColumn("_size", size).where("_size > 0").groupBy("product_key", "_size").agg(
-        F.count(F.lit(1)).alias("_lines"))
-    usual = exact_percentiles(counts, "product_key", "_size", "_lines", [50]).select(
-        "product_key", F.col("p50").alias("usual_amount"))
-    known = products.select("product_key", "product_name").join(usual, "product_key")
+    known = products.select("product_key", "product_name").join(usual_amounts(fact), "product_key")
     found = lookup_join(fact, known, "product_key", "product_key", how="inner").where(
         size > factor * F.col("usual_amount"))
     return found.select("order_number", "product_key", "product_name", "customer_key", "order_date", "quantity",

@@ -23,7 +23,7 @@ from ..config import ensure_checkpoint_dir, join_path, warehouse_root
 from ..functions import dates, measures, text
 from ..sources import raw as raw_source
 from ..sources.warehouse import Warehouse
-from . import analyses, duplicates, gold, history, kpi, loads, quality, silver
+from . import analyses, baskets, buyers, duplicates, forecast, gold, history, kpi, loads, quality, silver
 
 # State of the inputs and warehouse folder, by application and raw folder.
 _GOLD_BUILT: dict[tuple[str, str], tuple[tuple, str]] = {}
@@ -521,6 +521,25 @@ def daily_order_backlog(spark, raw_dir):
     return analyses.daily_order_backlog(fact)
 
 
+def frequent_product_sets(spark, raw_dir, min_orders: int = 5):
+    fact, products, _ = _gold(spark, raw_dir)
+    _checkpoints(spark)
+    return baskets.frequent_product_sets(fact, products, min_orders)
+
+
+def category_forecast(spark, raw_dir):
+    fact, products, _ = _gold(spark, raw_dir)
+    return forecast.category_forecast(fact, products)
+
+
+def buyers_in_any_period(spark, raw_dir):
+    """Store the daily summaries of buyers, then answer every period of whole months from them."""
+    fact, _, _ = _gold(spark, raw_dir)
+    summaries = new_warehouse(spark, "buyers")
+    buyers.store_daily_buyers(fact, summaries)
+    return buyers.buyers_by_months(summaries)
+
+
 def duplicate_customers(spark, raw_dir):
     _checkpoints(spark)
     return duplicates.duplicate_customers(silver_customers(spark, raw_dir), silver_demographics(spark, raw_dir))
