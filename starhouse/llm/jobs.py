@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import secrets
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +18,7 @@ from . import (
 )
 
 END_OF_TEXT = 2
-# Session setting with the secret that surrogates for personal data depend on.
-SURROGATE_KEY_CONF = "spark.starhouse.surrogate.key"
+_DRAWN_KEY = secrets.token_bytes(32)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -68,7 +68,11 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the source mix, repeated or cut as the mix takes them."""
-    return _with_length(mixing.mixed_documents(mixing.mix_sources(docs)))
+    others = F.struct(F.lit(0).alias("c"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)
+                                             if c != "text"]).alias("others")
+    mixed = mixing.mixed_documents(mixing.mix_sources(docs.select("doc_id", "text", "source", others)))
+    return _with_length(mixed.select(*[F.col("text") if c == "text" else F.col(f"others.c{i}").alias(c)
+                                       for i, c in enumerate(docs.columns)]))
 
 
 def packed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -89,20 +93,22 @@ def without_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with surrogates in place of personal data."""
-    return _with_length(pii.replace_entities(docs, surrogate_key(spark)))
+    return _with_length(pii.replace_entities(docs, surrogate_key()))
 
 
 def surrogate_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with surrogates for personal data, and how many there are."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    return pii.replace_entities(docs, surrogate_key(spark), count_col="n_replaced")
+    return pii.replace_entities(docs, surrogate_key(), count_col="n_replaced")
 
 
-def surrogate_key(spark: SparkSession) -> bytes:
-    """The secret in the session's setting ``SURROGATE_KEY_CONF``; drawn for the session if unset."""
-    if not spark.conf.get(SURROGATE_KEY_CONF, None):
-        spark.conf.set(SURROGATE_KEY_CONF, secrets.token_hex(32))
-    return spark.conf.get(SURROGATE_KEY_CONF).encode()
+def surrogate_key() -> bytes:
+    """The content of the file that ``SURROGATE_KEY_FILE`` names; drawn once for the process if unset.
+
+    It is no setting of the session, as Spark's event log shows those in clear text.
+    """
+    path = os.environ.get("SURROGATE_KEY_FILE")
+    return Path(path).read_bytes().strip() if path else _DRAWN_KEY
 
 
 def _with_length(docs: DataFrame) -> DataFrame:

@@ -94,18 +94,18 @@ def fit_languages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     language or id are not used. Each language is ranked in ``_RANKED_APART`` parts
     first, so that what the tasks hold of it does not meet in one place.
     """
+    rows = docs.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull()).select(
+        F.col(language_col).alias("lang"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     order = Window.partitionBy("_lang").orderBy("_hash", "_id")
     order_in_part = Window.partitionBy("_lang", F.pmod("_hash", F.lit(_RANKED_APART))).orderBy("_hash", "_id")
-    ids = (docs.where(F.col(text_col).isNotNull() & F.col(language_col).isNotNull()
-                      & F.col(id_col).isNotNull() & ~is_held_out(id_col))
-           .select(F.col(language_col).alias("_lang"), F.col(id_col).alias("_id"), F.xxhash64(id_col).alias("_hash"))
+    ids = (rows.where(F.col("id").isNotNull() & ~is_held_out("id"))
+           .select(F.col("lang").alias("_lang"), F.col("id").alias("_id"), F.xxhash64("id").alias("_hash"))
            .withColumn("_rank", F.row_number().over(order_in_part)).where(F.col("_rank") <= texts_per_language)
            .withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= texts_per_language)
            .select("_lang", "_id").distinct())
-    rows = (docs.where(F.col(text_col).isNotNull())
-            .join(F.broadcast(ids), (F.col(id_col) == F.col("_id")) & (F.col(language_col) == F.col("_lang")))
-            .groupBy("_lang", "_id").agg(F.min(text_col).alias("_text")).orderBy("_lang", "_id").collect())
-    return LanguageModel([r["_text"] for r in rows], [r["_lang"] for r in rows])
+    sample = (rows.join(F.broadcast(ids), (F.col("id") == F.col("_id")) & (F.col("lang") == F.col("_lang")))
+              .groupBy("_lang", "_id").agg(F.min("text").alias("_text")).orderBy("_lang", "_id").collect())
+    return LanguageModel([r["_text"] for r in sample], [r["_lang"] for r in sample])
 
 
 def predict_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",

@@ -255,13 +255,17 @@ def replace_entities(docs: DataFrame, key: bytes, text_col: str = "text",
     def rewrite(text: pd.Series, surrogates: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([_rewritten(*x) for x in zip(text, surrogates, strict=True)], columns=["text", "n"])
 
-    keyed = docs.where(maybe).withColumn("_text_key", F.unhex(F.md5(text_col)))
-    joined = keyed.join(of_text.withColumnRenamed("text_key", "_text_key"), "_text_key", "left")
-    done = joined.where("_surrogates is not null").withColumn("_new", rewrite(text_col, "_surrogates"))
+    # Other columns travel by position, so none of their names can clash.
+    others = F.struct(F.lit(0).alias("c"), *[F.col(f"`{c}`").alias(f"c{i}") for i, c in enumerate(docs.columns)
+                                             if c != text_col]).alias("others")
+    plain = docs.where(~maybe).select(others, F.col(text_col).alias("text"))
+    keyed = docs.where(maybe).select(others, F.col(text_col).alias("text"), F.unhex(F.md5(text_col)).alias("text_key"))
+    joined = keyed.join(of_text, "text_key", "left")
+    done = joined.where("_surrogates is not null").withColumn("_new", rewrite("text", "_surrogates"))
     parts = [(done, F.col("_new.text"), F.col("_new.n")),
-             (joined.where("_surrogates is null"), F.col(text_col), F.lit(0)),
-             (docs.where(~maybe), F.col(text_col), F.lit(0))]
-    out = [d.select(*[text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns],
+             (joined.where("_surrogates is null"), F.col("text"), F.lit(0)), (plain, F.col("text"), F.lit(0))]
+    out = [d.select(*[text.alias(c) if c == text_col else F.col(f"others.c{i}").alias(c)
+                      for i, c in enumerate(docs.columns)],
                     *([n.alias(count_col)] if count_col else [])) for d, text, n in parts]
     return out[0].unionByName(out[1]).unionByName(out[2])
 

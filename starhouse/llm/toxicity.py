@@ -183,9 +183,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     usable = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull() & ~is_held_out(id_col))
     chosen = (usable.groupBy(F.col(id_col).alias("_id")).agg(F.max(label_col).alias("_label"))
               .orderBy(F.xxhash64("_id"), "_id").limit(max_training_documents))
-    rows = (docs.where(F.col(text_col).isNotNull())
-            .join(F.broadcast(chosen), F.col(id_col) == F.col("_id"))  # at most max_training_documents rows
-            .groupBy("_id", "_label").agg(F.min(text_col).alias("_text")).orderBy("_id").collect())
+    rows = (docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+            .join(F.broadcast(chosen), F.col("id") == F.col("_id"))  # at most max_training_documents rows
+            .groupBy("_id", "_label").agg(F.min("text").alias("_text")).orderBy("_id").collect())
     return ToxicityModel([r["_text"] for r in rows], np.array([int(r["_label"] > 0) for r in rows]))
 
 
