@@ -196,12 +196,14 @@ def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     found = _labelled(docs, id_col, text_col, words, percent, miss_probability)
     chosen = (found.where(F.col("group_key").isNotNull() & F.col("id").eqNullSafe(F.col("component_id")))
-              .groupBy("group_key").agg(F.min("node").alias("_node"), F.first("id").alias("_id")))
+              .groupBy("group_key").agg(F.min("node").alias("node"), F.first("id").alias("id"))
+              .select(F.struct("node", "id").alias("chosen")))
     has_words = F.coalesce(F.col(text_col).rlike(WORD), F.lit(False))
-    keyed = docs.where(has_words).withColumn("_text_key", F.unhex(F.md5(text_col)))
-    kept = (keyed.join(chosen, (F.col("_text_key") == F.col("_node"))
-                       & F.col(id_col).eqNullSafe(F.col("_id")), "left_semi")
-            .dropDuplicates(["_text_key", id_col]).drop("_text_key"))
+    # Text and id as one key: the join's shuffle then serves the removal of repeats too.
+    key = F.struct(F.unhex(F.md5(text_col)).alias("node"), F.col(id_col).alias("id")).alias("key")
+    kept = (docs.where(has_words).select(F.struct("*").alias("row"), key)
+            .join(chosen, F.col("key") == F.col("chosen"), "left_semi")
+            .dropDuplicates(["key"]).select("row.*"))
     return kept.unionByName(docs.where(~has_words))
 
 
