@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import dates, measures, text
-from ..sources.raw import raw_path
+from ..sources.raw import read_raw
 
 # Repair rules counted by the audit, in report order.
 REPAIR_RULES = (
@@ -105,28 +105,28 @@ def customer_profile_conflicts(customers: DataFrame, demographics: DataFrame,
 def _with_latest_earlier(spark, raw_dir: str, block_rows: int) -> DataFrame:
     """Every raw sales line in file order with the latest earlier order date.
 
-    File order is file name, then row position within the file (Parquet row
+    File order is the file's path, then row position within the file (Parquet row
     index). The latest order date among all earlier lines is a prefix
     maximum, computed in blocks of ``block_rows`` positions: a window over
     each block's rows (at most ``block_rows`` per window partition), plus the
     running maximum of the per-block maxima (one row per block).
     """
-    raw = spark.read.parquet(raw_path(raw_dir, "crm_sales_details")).select(
-        F.col("_metadata.file_name").alias("file_name"),
+    raw = read_raw(spark, raw_dir, "crm_sales_details").select(
+        F.col("_metadata.file_name").alias("file_name"), F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.row_index").alias("row_index"),
         "sls_ord_num", "sls_prd_key", "sls_cust_id",
         dates.parse_yyyymmdd("sls_order_dt").alias("order_date"),
     ).withColumn("_block", F.floor(F.col("row_index") / F.lit(block_rows)))
-    block_max = raw.groupBy("file_name", "_block").agg(F.max("order_date").alias("_bmax"))
+    block_max = raw.groupBy("_file", "_block").agg(F.max("order_date").alias("_bmax"))
     earlier_blocks = block_max.select(
-        "file_name", "_block",
-        F.max("_bmax").over(Window.orderBy("file_name", "_block").rowsBetween(
+        "_file", "_block",
+        F.max("_bmax").over(Window.orderBy("_file", "_block").rowsBetween(
             Window.unboundedPreceding, -1)).alias("_before_block"),
     )
-    in_block = Window.partitionBy("file_name", "_block").orderBy("row_index").rowsBetween(
+    in_block = Window.partitionBy("_file", "_block").orderBy("row_index").rowsBetween(
         Window.unboundedPreceding, -1)
     with_prior = raw.withColumn("_in_block", F.max("order_date").over(in_block)).join(
-        earlier_blocks, ["file_name", "_block"], "left")
+        earlier_blocks, ["_file", "_block"], "left")
     return with_prior.withColumn("latest_earlier_date",
                                  F.greatest("_before_block", "_in_block"))
 

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..config import ensure_checkpoint_dir
 from .raw import SchemaMismatch
@@ -68,12 +69,28 @@ class RawDatabase:
         options = jdbc_options(self.url, table, self.schema_name, self.properties,
                                self.splits.get(table))
         df = spark.read.format("jdbc").options(**options).load()
-        names = {c.lower(): c for c in df.columns}
-        missing = [f.name for f in BRONZE[table].fields if f.name not in names]
-        if missing:
-            raise SchemaMismatch(f"{table}: declared columns missing: {', '.join(missing)}")
-        return df.select(*[F.col(names[f.name]).cast(f.dataType).alias(f.name)
-                           for f in BRONZE[table].fields])
+        return declared_columns(df, table)
+
+
+def _kind(of: T.DataType) -> str:
+    """What a value means, whatever width or precision a database gives it."""
+    if isinstance(of, T.IntegralType) or isinstance(of, T.DecimalType) and of.scale == 0:
+        return "whole number"
+    return "date" if isinstance(of, (T.DateType, T.TimestampType, T.TimestampNTZType)) else of.typeName()
+
+
+def declared_columns(df: DataFrame, table: str) -> DataFrame:
+    """The declared columns of a raw table, by name in any case, in their declared types.
+
+    A column that is missing, or holds another kind of value, fails the load:
+    a cast could turn it into NULLs or wrong values unseen.
+    """
+    stored = {f.name.lower(): f for f in df.schema.fields}
+    bad = [f"{f.name} {f.dataType.simpleString()}" for f in BRONZE[table].fields
+           if f.name not in stored or _kind(stored[f.name].dataType) != _kind(f.dataType)]
+    if bad:
+        raise SchemaMismatch(f"{table}: declared columns missing or mistyped: {', '.join(bad)}")
+    return df.select(*[F.col(stored[f.name].name).cast(f.dataType).alias(f.name) for f in BRONZE[table].fields])
 
 
 def jdbc_write_options(url: str, schema_name: str, table: str, properties: dict | None = None,
