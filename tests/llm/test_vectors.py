@@ -8,7 +8,7 @@ import pytest
 from starhouse.operators.components import connected_components
 from starhouse.llm.nearest import nearest_neighbours
 from starhouse.llm.vector_duplicates import fit_centres, fit_overlap, vector_duplicates
-from starhouse.llm.vectors import unit
+from starhouse.llm.vectors import first_vectors, sample_vectors, unit, usable_vectors
 
 
 @pytest.fixture(scope="module")
@@ -89,3 +89,12 @@ def test_partners_at_the_least_cosine_meet_in_a_shard():
     partners = 0.95 * x + np.sqrt(1 - 0.95 ** 2) * away
     near, other = (np.argsort(-(v @ centres.T), axis=1)[:, :overlap] for v in (x, partners))
     assert (near[:, :, None] == other[:, None]).any(axis=(1, 2)).mean() > 0.999
+
+
+def test_a_sample_sorts_few_rows_of_a_large_table(spark):
+    made = spark.range(0, 20_000, 1, 16).selectExpr("id", "array(double(id % 15000), 1d) AS vector")
+    rows = usable_vectors(made, "id", "vector").localCheckpoint()
+    first = rows.select("key", "vector").distinct().orderBy("key").limit(100).collect()
+    assert 100 <= first_vectors(rows, 100).count() < 400
+    assert sample_vectors(rows, 100).tobytes() == b"".join(r["vector"] for r in first)
+    assert len(sample_vectors(rows.where("id < 30"), 100)) == 30
