@@ -19,6 +19,9 @@ task. ``lookup_join`` isolates such hot keys and salts them:
 The result is exact: every probe row appears once, matched or not. The
 sample only decides which keys are salted, never which rows are kept.
 
+``possible_matches`` finds the few probe rows worth looking up at all when most
+match nothing, without shuffling the others.
+
 ``fanout_left_join`` covers the other direction, a left join whose right
 side may hold one key many times (every match is an output row).
 """
@@ -31,6 +34,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
+_HASHES = 1 << 22
 
 
 def hot_keys(df: DataFrame, keys: list[str], min_share: float | None = None,
@@ -105,6 +109,27 @@ def lookup_join(
     return joined.withColumnRenamed(lk, lookup_key)
 
 
+def possible_matches(probe: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
+    """The rows of ``probe`` that may hold one of the given keys, in any of the columns.
+
+    ``keys`` has, for each column of ``probe``, a DataFrame of one column. No row
+    that holds such a key is lost, NULL equalling NULL; few others stay. The
+    keys' hashes are marked in a bitmap of fixed size that every task gets, so
+    ``probe`` is not shuffled. A ``probe`` column must have its keys' type.
+    """
+    found = F.lit(False)
+    for n, (column, wanted) in enumerate(keys.items()):
+        place = F.pmod(F.xxhash64(wanted.columns[0]), F.lit(_HASHES))
+        marks = (wanted.select(place.alias("_place"))
+                 .groupBy(F.expr("_place div 64").alias(f"_word{n}"))
+                 .agg(F.bit_or(F.expr("shiftleft(1L, int(_place % 64))")).alias(f"_marks{n}")))
+        place = F.pmod(F.xxhash64(column), F.lit(_HASHES))
+        probe = probe.withColumn(f"_place{n}", place).join(
+            F.broadcast(marks), F.expr(f"_place{n} div 64 = _word{n}"), "left")
+        found = found | F.coalesce(F.getbit(f"_marks{n}", F.col(f"_place{n}") % 64) == 1, F.lit(False))
+    return probe.where(found).drop(*(f"_{c}{n}" for n in range(len(keys)) for c in ("place", "word", "marks")))
+
+
 def fanout_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                      left_keys: DataFrame | None = None) -> DataFrame:
     """Plain-equality left join that stays splittable when ``right`` has a hot key.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import text
-from ..operators.lookup import fanout_left_join, hot_keys, lookup_join
+from ..operators.lookup import fanout_left_join, hot_keys, lookup_join, possible_matches
 from ..operators.ordering import asc
 from ..operators.sequence import dense_key
 from ..sources.schemas import GOLD, conform
@@ -190,22 +190,23 @@ def unknown_key_lines(sales: DataFrame, cmap: DataFrame, pmap: DataFrame,
 
     The distinct customer ids and product numbers of the sales lines (map-
     side aggregates of one column each) are anti-joined to the key maps,
-    giving the unknown ids and numbers. Lines are then flagged by salted
-    lookups into those sets (each holds a key once), so NULL and hot keys
-    stay spread when the sets are too large to broadcast. Same rows and
-    reasons as filtering the keyed lines.
+    giving the unknown ids and numbers. Only lines that may hold one of them
+    (``possible_matches``) are shuffled: salted lookups into those sets (each
+    holds a key once) flag them, so NULL and hot keys stay spread when the
+    sets are too large to broadcast. Same rows and reasons as filtering the
+    keyed lines.
     """
     cust_hot, prod_hot = hot if hot is not None else sales_hot_keys(sales)
-    ids = sales.select(F.col("sls_cust_id").alias("_id")).where(F.col("_id").isNotNull())
-    unknown_ids = ids.distinct().join(
-        cmap, F.col("_id") == F.col("customer_id"), "left_anti").withColumn("_uc", F.lit(True))
+    # NULL is an unknown customer, whatever the key map holds.
+    ids = sales.select(F.col("sls_cust_id").alias("_id")).distinct()
+    unknown_ids = ids.join(cmap, F.col("_id") == F.col("customer_id"), "left_anti")
     numbers = sales.select(F.col("sls_prd_key").alias("_pk")).distinct()
     unknown_numbers = numbers.join(
-        pmap, F.col("_pk").eqNullSafe(F.col("product_number")), "left_anti"
-    ).withColumn("_up", F.lit(True))
+        pmap, F.col("_pk").eqNullSafe(F.col("product_number")), "left_anti")
+    suspects = possible_matches(sales, {"sls_cust_id": unknown_ids, "sls_prd_key": unknown_numbers})
     flagged = lookup_join(
-        lookup_join(sales, unknown_ids, "sls_cust_id", "_id", hot=cust_hot),
-        unknown_numbers, "sls_prd_key", "_pk", null_safe=True, hot=prod_hot)
+        lookup_join(suspects, unknown_ids.withColumn("_uc", F.lit(True)), "sls_cust_id", "_id", hot=cust_hot),
+        unknown_numbers.withColumn("_up", F.lit(True)), "sls_prd_key", "_pk", null_safe=True, hot=prod_hot)
     no_customer = F.col("sls_cust_id").isNull() | F.col("_uc").isNotNull()
     no_product = F.col("_up").isNotNull()
     out = flagged.where(no_customer | no_product).select(

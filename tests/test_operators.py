@@ -17,10 +17,12 @@ from starhouse.operators.lookup import (
     fanout_left_join,
     hot_keys,
     lookup_join,
+    possible_matches,
 )
 from starhouse.operators.ordering import asc, columns
 from starhouse.operators.sequence import dense_key
 from starhouse.operators.versions import next_in_group
+from starhouse.plans import gold
 
 
 def skewed_rows(n=3000, seed=7):
@@ -107,3 +109,33 @@ def test_fanout_left_join_matches_plain_join(spark):
     cols = ["k", "s", "rk", "v"]
     assert sorted(map(tuple, got.select(cols).collect()), key=repr) == sorted(
         map(tuple, want.select(cols).collect()), key=repr)
+
+
+def test_possible_matches_keep_every_match_and_few_others(spark):
+    rows = spark.range(5000).selectExpr("if(id = 7, null, id) AS a", "if(id % 10 = 3, null, concat('p', id)) AS b")
+    wanted = {"a": spark.createDataFrame([(None,), (11,), (9999,)], "k long"),
+              "b": spark.createDataFrame([("p12",), ("p12",)], "k string")}
+    found = possible_matches(rows, wanted)
+    assert found.columns == ["a", "b"]
+    got = {(r["a"], r["b"]) for r in found.collect()}
+    assert {(None, "p7"), (11, "p11"), (12, "p12")} <= got
+    assert found.count() == len(got) < 50
+    assert possible_matches(rows, {"b": wanted["b"].where("k is null")}).count() == 0
+
+
+def test_quarantine_looks_up_only_lines_that_may_lack_a_key(spark, monkeypatch):
+    sales = spark.range(4000).selectExpr(
+        "concat('o', id) AS sls_ord_num", "if(id % 500 = 1, null, concat('p', id % 50)) AS sls_prd_key",
+        "if(id % 400 = 2, null, id % 1000) AS sls_cust_id", "date'2024-01-01' AS sls_order_dt",
+        "date'2024-01-02' AS sls_ship_dt", "date'2024-01-03' AS sls_due_dt", "1 AS sls_sales", "1 AS sls_quantity",
+        "1 AS sls_price")
+    customers = spark.range(990).selectExpr("id AS customer_id", "int(id) AS customer_key")
+    products = spark.range(50).selectExpr("concat('p', id) AS product_number", "int(id) AS product_key")
+    keyed = gold.resolve_with_maps(sales, customers, products, hot=({}, {}))
+    expected = gold.rejected_rows(keyed).drop("dwh_create_date").collect()
+    looked_up = []
+    monkeypatch.setattr(gold, "lookup_join", lambda probe, *a, **k: looked_up.append(probe.count()) or lookup_join(
+        probe, *a, **k))
+    got = gold.unknown_key_lines(sales, customers, products, hot=({}, {})).drop("dwh_create_date").collect()
+    assert sorted(map(str, got)) == sorted(map(str, expected))
+    assert len(expected) <= max(looked_up) < 200
