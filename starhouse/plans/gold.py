@@ -137,12 +137,14 @@ def resolve_with_maps(sales: DataFrame, cmap: DataFrame, pmap: DataFrame,
     numbers match NULL-safely and exactly. Both lookups are salted for hot
     keys (``operators.lookup``), so one dominant customer or product does
     not pile into one task. ``hot`` is the pair of hot keys from ``sales_hot_keys``, found here when not given.
+    Products come first: callers that need no product number then do not
+    move it through the shuffle by customer.
     """
     cust_hot, prod_hot = hot if hot is not None else sales_hot_keys(sales, detect_hot_keys)
-    with_customer = lookup_join(sales, cmap, "sls_cust_id", "customer_id",
-                                null_safe=False, hot=cust_hot).drop("customer_id")
-    return lookup_join(with_customer, pmap, "sls_prd_key", "product_number",
-                       null_safe=True, hot=prod_hot).drop("product_number")
+    with_product = lookup_join(sales, pmap, "sls_prd_key", "product_number",
+                               null_safe=True, hot=prod_hot).drop("product_number")
+    return lookup_join(with_product, cmap, "sls_cust_id", "customer_id",
+                       null_safe=False, hot=cust_hot).drop("customer_id")
 
 
 def resolve_keys(sales: DataFrame, customers_dim: DataFrame, products_dim: DataFrame,
@@ -155,7 +157,8 @@ def resolve_keys(sales: DataFrame, customers_dim: DataFrame, products_dim: DataF
 def fact_rows(resolved: DataFrame, load_ts=None) -> DataFrame:
     """Keyed lines as fact rows, with a unique ``sale_key``."""
     kept = resolved.where(F.col("customer_key").isNotNull() & F.col("product_key").isNotNull())
-    out = kept.select(
+    # Keying scatters the lines; in order of time they take less room when stored.
+    out = kept.sortWithinPartitions("sls_order_dt", "sls_ord_num").select(
         (F.monotonically_increasing_id() + F.lit(1)).alias("sale_key"),
         F.col("sls_ord_num").alias("order_number"),
         "product_key",

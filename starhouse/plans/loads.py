@@ -141,7 +141,7 @@ def gold_reload(spark: SparkSession, warehouse, load_ts=None,
                 "dwh_create_date", load_time(load_ts)), GOLD, "product_key_map"),
     })
     cmap, pmap = stored_key_maps(out)
-    sales = s["crm_sales_details"]
+    sales = s["crm_sales_details"].drop("dwh_create_date")
     hot = gold.sales_hot_keys(sales, detect_hot_keys)
     resolved = gold.resolve_with_maps(sales, cmap, pmap, hot=hot)
     n_fact = out.write(gold.fact_rows(resolved, load_ts), GOLD, "fact_sales")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -20,6 +21,18 @@ def plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_by(df, column: str) -> list[str]:
+    """The columns that each shuffle by ``column`` moves, when nothing is broadcast."""
+    spark, limit = df.sparkSession, "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        text = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    finally:
+        spark.conf.set(limit, before)
+    return re.findall(rf"Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\({column}#", text)
+
+
 @pytest.fixture(scope="module")
 def wh(spark, tmp_path_factory):
     raw = sw.write_raw(spark, str(tmp_path_factory.mktemp("raw")))
@@ -106,3 +119,11 @@ def test_joins_never_plan_pairs(spark, wh):
     for df in frames:
         text = plan(df)
         assert "CartesianProduct" not in text and "NestedLoopJoin" not in text, text
+
+
+def test_fact_load_moves_no_product_number_by_customer(spark, wh):
+    _, warehouse = wh
+    keyed = gold.resolve_with_maps(warehouse.read("silver", "crm_sales_details"), *loads.stored_key_maps(warehouse),
+                                   hot=({}, {}))
+    moved = shuffled_by(gold.fact_rows(keyed), "sls_cust_id")
+    assert moved and not any("sls_prd_key" in columns for columns in moved)
