@@ -84,18 +84,16 @@ def run_fact_sales_stream(spark: SparkSession, source: str, dims: Warehouse, out
     cleaned = silver_sales(read_sales_stream(spark, source, max_files_per_trigger))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        resolved = gold.resolve_with_maps(batch, cmap, pmap).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        batch = batch.drop("dwh_create_date").persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            fact = gold.fact_rows(resolved).withColumn(
+            hot = gold.sales_hot_keys(batch)
+            fact = gold.fact_rows(gold.resolve_with_maps(batch, cmap, pmap, hot=hot)).withColumn(
                 "sale_key", F.col("sale_key") + (batch_id << _BATCH_SHIFT))
             fact.write.mode("overwrite").parquet(
                 join_path(out, "fact", f"batch_id={batch_id}"))
-            gold.rejected_rows(resolved).write.mode("overwrite").parquet(
+            gold.unknown_key_lines(batch, cmap, pmap, hot=hot).write.mode("overwrite").parquet(
                 join_path(out, "rejected", f"batch_id={batch_id}"))
         finally:
-            resolved.unpersist()
             batch.unpersist()
 
     writer = (cleaned.writeStream.foreachBatch(write_batch)

@@ -97,3 +97,15 @@ def test_monthly_stream_with_restart(spark, setup):
     stream.run_monthly_revenue_stream(spark, source, dims, out, ckpt, max_files_per_trigger=1)
     want = loads.kpi.kpi_monthly_revenue(dims.read("gold", "fact_sales"))
     assert rows(spark.read.parquet(out)) == rows(want)
+
+
+def test_fact_stream_keeps_no_copy_of_keyed_lines(spark, setup, monkeypatch):
+    raw_dir, base, paths, dims = setup
+    run = base / "fact-copies"
+    source, out, ckpt = str(run / "in"), str(run / "out"), str(run / "ckpt")
+    stage(paths, source, 1)
+    kind, kept = type(spark.range(1)), []
+    persist = kind.persist
+    monkeypatch.setattr(kind, "persist", lambda df, *a: kept.append(df.columns) or persist(df, *a))
+    stream.run_fact_sales_stream(spark, source, dims, out, ckpt)
+    assert kept and not any("customer_key" in columns for columns in kept)
