@@ -110,10 +110,15 @@ def lookup_join(
 
 
 def possible_matches(probe: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
-    """The rows of ``probe`` that may hold one of the given keys, in any of the columns.
+    """The rows that ``mark_possible_matches`` marks."""
+    return mark_possible_matches(probe, keys, "_possible").where("_possible").drop("_possible")
 
-    ``keys`` has, for each column of ``probe``, a DataFrame of one column. No row
-    that holds such a key is lost, NULL equalling NULL; few others stay. The
+
+def mark_possible_matches(probe: DataFrame, keys: dict[str, DataFrame], mark: str) -> DataFrame:
+    """``probe`` with a column ``mark``: whether a row may hold one of the given keys, in any of the columns.
+
+    ``keys`` has, for each column of ``probe``, a DataFrame of one column. Every row
+    that holds such a key is marked, NULL equalling NULL, and few others are. The
     keys' hashes are marked in a bitmap of fixed size that every task gets, so
     ``probe`` is not shuffled. A ``probe`` column must have its keys' type.
     """
@@ -127,7 +132,8 @@ def possible_matches(probe: DataFrame, keys: dict[str, DataFrame]) -> DataFrame:
         probe = probe.withColumn(f"_place{n}", place).join(
             F.broadcast(marks), F.expr(f"_place{n} div 64 = _word{n}"), "left")
         found = found | F.coalesce(F.getbit(f"_marks{n}", F.col(f"_place{n}") % 64) == 1, F.lit(False))
-    return probe.where(found).drop(*(f"_{c}{n}" for n in range(len(keys)) for c in ("place", "word", "marks")))
+    return probe.withColumn(mark, found).drop(
+        *(f"_{c}{n}" for n in range(len(keys)) for c in ("place", "word", "marks")))
 
 
 def fanout_left_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import join_path
-from ..operators.lookup import hot_keys, lookup_join
+from ..operators.lookup import hot_keys, lookup_join, mark_possible_matches
 from ..plans import queries as batch_queries
 from ..plans.silver import silver_sales
 from ..sources.schemas import BRONZE, SILVER
@@ -81,19 +81,25 @@ def _store_batch(batch: DataFrame, batch_id: int, known_products: DataFrame, out
 
     lines = batch.where("is_line").select(*_LINE.names)
     hot_customers, hot_products = hot_keys(lines, ["sls_cust_id", "sls_prd_key"])
-    known = earlier.unionByName(new).select(F.col("customer_id").alias("_id"), F.lit(True).alias("_known"))
+    # Most lines can be admitted. Only those that may lack a customer or product are shuffled.
+    absent = lines.select(F.col("sls_cust_id").alias("_id")).distinct().join(
+        earlier.unionByName(new), F.col("_id") == F.col("customer_id"), "left_anti")
+    unsold = lines.select(F.col("sls_prd_key").alias("_pk")).distinct().join(
+        known_products, F.col("_pk").eqNullSafe(F.col("_number")), "left_anti")
+    lines = mark_possible_matches(lines, {"sls_cust_id": absent, "sls_prd_key": unsold}, "_doubtful")
     looked_up = lookup_join(
-        lookup_join(lines, known, "sls_cust_id", "_id", hot=hot_customers),
-        known_products, "sls_prd_key", "_number", null_safe=True, hot=hot_products)
+        lookup_join(lines.where("_doubtful"), absent.withColumn("_absent", F.lit(True)), "sls_cust_id", "_id",
+                    hot=hot_customers),
+        unsold.withColumn("_unsold", F.lit(True)), "sls_prd_key", "_pk", null_safe=True, hot=hot_products)
     looked_up = looked_up.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        never = F.col("sls_cust_id").isNull() | F.col("_sold").isNull()
+        never = F.col("sls_cust_id").isNull() | F.col("_unsold").isNotNull()
         write(looked_up.where(never).select(*_LINE.names), "apart")
-        write(looked_up.where(~never & F.col("_known").isNull()).select(*_LINE.names), "held")
+        write(looked_up.where(~never & F.col("_absent").isNotNull()).select(*_LINE.names), "held")
         released = stored(spark, out, "held", before=batch_id).join(
             new, F.col("sls_cust_id") == F.col("customer_id"), "left_semi")
-        ready = looked_up.where(~never & F.col("_known").isNotNull()).select(*_LINE.names)
-        write(ready.unionByName(released), "admitted")
+        ready = looked_up.where(~never & F.col("_absent").isNull()).select(*_LINE.names)
+        write(lines.where("not _doubtful").select(*_LINE.names).unionByName(ready).unionByName(released), "admitted")
     finally:
         looked_up.unpersist()
 

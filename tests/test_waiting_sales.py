@@ -62,3 +62,20 @@ def test_a_repeated_batch_replaces_its_own_rows(spark, tmp_path):
         waiting._store_batch(batch.limit(0).unionByName(df, allowMissingColumns=True), batch_id, products, out)
     assert os.path.isdir(os.path.join(out, "admitted", "batch_id=2"))
     assert rows(waiting.stored(spark, out, "admitted")) == rows(lines.where("sls_cust_id = 1 and sls_prd_key in ('R1', 'H1')"))
+
+
+def test_only_lines_that_may_have_to_wait_are_looked_up(spark, tmp_path, monkeypatch):
+    lines = spark.range(4000).selectExpr(
+        "concat('o', id) AS sls_ord_num", "if(id % 500 = 1, null, concat('p', id % 50)) AS sls_prd_key",
+        "if(id % 400 = 2, null, id % 1000) AS sls_cust_id", "date'2024-01-01' AS sls_order_dt",
+        "date'2024-01-02' AS sls_ship_dt", "date'2024-01-03' AS sls_due_dt", "1 AS sls_sales", "1 AS sls_quantity",
+        "1 AS sls_price", "cast(null AS long) AS customer_id", "true AS is_line")
+    arrivals = spark.range(990).selectExpr("id AS customer_id", "false AS is_line")
+    products = spark.range(50).selectExpr("concat('p', id) AS _number", "true AS _sold")
+    looked_up, lookup_join, out = [], waiting.lookup_join, str(tmp_path / "out")
+    monkeypatch.setattr(waiting, "lookup_join", lambda probe, *a, **k: looked_up.append(probe.count()) or lookup_join(
+        probe, *a, **k))
+    waiting._store_batch(lines.unionByName(arrivals, allowMissingColumns=True), 0, products, out)
+    counts = {t: waiting.stored(spark, out, t).count() for t in ("apart", "held", "admitted")}
+    assert counts == {"apart": 18, "held": 40, "admitted": 3942}
+    assert max(looked_up) < 200
