@@ -61,6 +61,8 @@ class Warehouse:
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode(mode).format(self.fmt)
         if self.fmt == "csv":
             writer = writer.option("header", "true")
+        else:
+            writer = writer.option("compression", "zstd")  # about a third smaller than Spark's default
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.path(layer, table))

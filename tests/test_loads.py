@@ -195,3 +195,10 @@ def test_reports_as_csv(spark, raw, tmp_path):
     stored = out.read("reports/kpi_sales_by_category", "kpi_sales_by_category")
     assert sorted((r.category, r.total_sales) for r in stored.collect()) == [
         ("Accessories", 30), ("Bikes", 300), ("n/a", 30)]
+
+
+def test_stored_tables_are_compressed_well(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    wh.write(spark.range(3).coalesce(1), "silver", "numbers")
+    assert [f.name.endswith(".zstd.parquet") for f in (tmp_path / "silver" / "numbers").glob("*.parquet")] == [True]
+    assert wh.read("silver", "numbers").count() == 3
