@@ -249,6 +249,8 @@ def star_view(fact: DataFrame, products_dim: DataFrame, customers_dim: DataFrame
 
     Dimension keys are unique, so each fact row yields one row. Both joins
     are salted lookups so a dominant customer or product stays balanced.
+    Customers come first: there are more of them, so theirs is the join that
+    shuffles every line, and it then moves no product attributes.
     """
     p = products_dim.select("product_key", "product_number", "product_name", "category",
                             "subcategory", "product_line")
@@ -257,9 +259,9 @@ def star_view(fact: DataFrame, products_dim: DataFrame, customers_dim: DataFrame
     f = fact.select("order_number", "order_date", "shipping_date", "due_date", "sales_amount",
                     "quantity", "price", "product_key", "customer_key")
     hot_p, hot_c = hot_keys(f, ["product_key", "customer_key"]) if detect_hot_keys else ({}, {})
-    with_p = lookup_join(f, p, "product_key", "product_key", how="inner", hot=hot_p)
-    with_c = lookup_join(with_p, c, "customer_key", "customer_key", how="inner", hot=hot_c)
-    return with_c.select(
+    with_c = lookup_join(f, c, "customer_key", "customer_key", how="inner", hot=hot_c)
+    with_p = lookup_join(with_c, p, "product_key", "product_key", how="inner", hot=hot_p)
+    return with_p.select(
         "order_number", "order_date", "shipping_date", "due_date", "sales_amount", "quantity",
         "price", "product_key", "product_number", "product_name", "category", "subcategory",
         "product_line", "customer_key", "customer_id", "first_name", "last_name", "country",

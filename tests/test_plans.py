@@ -127,3 +127,10 @@ def test_fact_load_moves_no_product_number_by_customer(spark, wh):
                                    hot=({}, {}))
     moved = shuffled_by(gold.fact_rows(keyed), "sls_cust_id")
     assert moved and not any("sls_prd_key" in columns for columns in moved)
+
+
+def test_star_view_moves_no_product_attributes_by_customer(spark, wh):
+    g = loads.gold_tables(spark, wh[1])
+    view = gold.star_view(g["fact_sales"], g["dim_products"], g["dim_customers"], detect_hot_keys=False)
+    moved = shuffled_by(view, "customer_key")
+    assert moved and not any("product_name" in columns for columns in moved)
