@@ -29,6 +29,20 @@ def similar_names(names: DataFrame) -> DataFrame:
             .where(F.levenshtein("name", "other", 1) >= 0))
 
 
+def similar_pairs(pairs: DataFrame) -> DataFrame:
+    """Pairs of first and last name that are alike in both, each pair with itself included.
+
+    ``pairs`` has ``first``, ``last``, ``pair_id`` and ``undated``. The result names
+    no names: two alike pairs go by their ids, and are listed once, not both ways.
+    """
+    firsts, lasts = (similar_names(pairs.select(F.col(c).alias("name"))).toDF(c, f"other_{c}") for c in ("first", "last"))
+    return (pairs.join(firsts, "first").join(lasts, "last")
+            .where("struct(first, last) <= struct(other_first, other_last)")
+            .select("pair_id", "undated", "other_first", "other_last")
+            .join(pairs.toDF("other_first", "other_last", "other_id", "other_undated"), ["other_first", "other_last"])
+            .select("pair_id", "undated", "other_id", "other_undated"))
+
+
 def duplicate_customers(customers: DataFrame, demographics: DataFrame) -> DataFrame:
     """One row per customer id that is linked to another one, with its group.
 
@@ -46,21 +60,18 @@ def duplicate_customers(customers: DataFrame, demographics: DataFrame) -> DataFr
     pairs = people.groupBy("first", "last").agg(
         F.min("id").alias("pair_id"), F.bool_or(F.col("bdate").isNull()).alias("undated"))
     dated = people.where("bdate is not null").groupBy("first", "last", "bdate").agg(F.min("id").alias("date_id"))
-    firsts, lasts = (similar_names(pairs.select(F.col(c).alias("name"))).toDF(c, f"other_{c}") for c in ("first", "last"))
-    near = (pairs.join(firsts, "first").join(lasts, "last")
-            .join(pairs.toDF("other_first", "other_last", "other_id", "other_undated"), ["other_first", "other_last"])
-            .checkpoint())
+    near = similar_pairs(pairs).checkpoint()
 
     # An id without a birth date is linked to everyone of its own and of similar names.
     through_undated = near.where("undated or other_undated")
-    all_linked = through_undated.select("first", "last", "pair_id").distinct()
+    all_linked = through_undated.select(F.explode(F.array("pair_id", "other_id")).alias("pair_id")).distinct()
+    births = dated.join(pairs, ["first", "last"]).select("pair_id", "bdate", "date_id")
     edges = [
         through_undated.select("pair_id", "other_id"),
-        people.join(all_linked, ["first", "last"]).select("id", "pair_id"),
+        people.join(pairs.join(all_linked, "pair_id"), ["first", "last"]).select("id", "pair_id"),
         people.join(dated, ["first", "last", "bdate"]).select("id", "date_id"),
-        near.join(dated, ["first", "last"]).join(
-            dated.toDF("other_first", "other_last", "bdate", "other_date_id"),
-            ["other_first", "other_last", "bdate"]).select("date_id", "other_date_id"),
+        near.join(births, "pair_id").join(
+            births.toDF("other_id", "bdate", "other_date_id"), ["other_id", "bdate"]).select("date_id", "other_date_id"),
     ]
     links = edges[0].toDF("a", "b")
     for more in edges[1:]:

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 from starhouse.operators.percentiles import exact_percentiles
-from starhouse.plans.duplicates import duplicate_customers, similar_names
+from starhouse.plans.duplicates import duplicate_customers, similar_names, similar_pairs
 
 CUSTOMERS = "cst_id long, cst_key string, cst_firstname string, cst_lastname string"
 DEMOGRAPHICS = "cid string, bdate date"
@@ -85,3 +85,15 @@ def test_exact_percentiles(spark):
         assert got[group]["rows"] == len(values)
         for p in (1, 50, 99, 100):
             assert got[group][f"p{p}"] == values[-(-p * len(values) // 100) - 1]
+
+
+def test_similar_name_pairs_are_listed_once_by_id(spark):
+    pairs = spark.createDataFrame(
+        [("anna", "berg", 1, False), ("ana", "berg", 2, True), ("anna", "bergh", 3, False), ("otto", "berg", 4, False)],
+        "first string, last string, pair_id long, undated boolean")
+    found = similar_pairs(pairs)
+    assert found.columns == ["pair_id", "undated", "other_id", "other_undated"]
+    rows = found.collect()
+    assert sorted(sorted((r.pair_id, r.other_id)) for r in rows) == [
+        [1, 1], [1, 2], [1, 3], [2, 2], [2, 3], [3, 3], [4, 4]]
+    assert all(r.undated == (r.pair_id == 2) and r.other_undated == (r.other_id == 2) for r in rows)
