@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.lookup import hot_keys, lookup_join
+
 
 def frequent_product_sets(fact: DataFrame, products: DataFrame, min_orders: int = 5) -> DataFrame:
     """Every set of three or more products that at least ``min_orders`` orders hold.
@@ -16,9 +18,7 @@ def frequent_product_sets(fact: DataFrame, products: DataFrame, min_orders: int
     often enough grow on: no set is more frequent than its parts. Orders with
     the same products are looked at once. The session needs a checkpoint folder.
     """
-    lines = fact.where("order_number is not null").select("order_number", "product_key").distinct()
-    usual = lines.groupBy("product_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
-    baskets = (lines.join(usual.select("product_key"), "product_key")
+    baskets = (usual_lines(fact, min_orders)
                .groupBy("order_number").agg(F.sort_array(F.collect_list("product_key")).alias("_products"))
                .where(F.size("_products") >= 3)
                .groupBy("_products").agg(F.count(F.lit(1)).alias("_orders")).checkpoint()
@@ -40,6 +40,18 @@ def frequent_product_sets(fact: DataFrame, products: DataFrame, min_orders: int
     return named.select("product_keys", F.col("_named.product_name").alias("product_names"), "nb_orders")
 
 
+def usual_lines(fact: DataFrame, min_orders: int) -> DataFrame:
+    """Order number and product of every sale whose product is in enough orders, once each.
+
+    Lines of a product that many orders hold are spread over several tasks.
+    """
+    lines = (fact.where("order_number is not null and product_key is not null")
+             .select("order_number", "product_key").distinct())
+    usual = lines.groupBy("product_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_orders)
+    return lookup_join(lines, usual.select("product_key"), "product_key", "product_key", how="inner",
+                       hot=hot_keys(fact, ["product_key"])[0])
+
+
 def _longer_sets(held: DataFrame, min_orders: int) -> DataFrame:
     """The frequent sets with one more product, once for each basket that holds them."""
     more = held.select("_basket", "_start", F.col("_last").alias("_next"))
