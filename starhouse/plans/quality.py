@@ -172,17 +172,17 @@ def raw_data_profile(tables: dict[str, DataFrame]) -> DataFrame:
     are given as text. Columns of an empty table have 0 rows.
     """
     kinds = {"string": "text", "date": "date"}
-    facts = [(t, f.name, kinds.get(f.dataType.simpleString(), "number"))
-             for t, df in tables.items() for f in df.schema.fields]
-    columns = tables[facts[0][0]].sparkSession.createDataFrame(
-        facts, "table_name string, column_name string, kind string")
+    facts = [(n, t, f.name, kinds.get(f.dataType.simpleString(), "number")) for n, (t, f) in enumerate(
+        (t, f) for t, df in tables.items() for f in df.schema.fields)]
+    columns = next(iter(tables.values())).sparkSession.createDataFrame(
+        facts, "nth int, table_name string, column_name string, kind string")
+    # Each distinct value is held in memory, so it carries its column's number, not its names.
     cells = [df.select(F.explode(F.array(*[
-        F.struct(F.lit(t).alias("table_name"), F.lit(c).alias("column_name"),
-                 F.lit(kind).alias("kind"), F.col(c).cast("string").alias("value"))
-        for of, c, kind in facts if of == t])).alias("cell")).select("cell.*")
+        F.struct(F.lit(n).alias("nth"), F.col(c).cast("string").alias("value"))
+        for n, of, c, _ in facts if of == t])).alias("cell")).select("cell.*")
         for t, df in tables.items()]
-    per_value = reduce(DataFrame.unionByName, cells).groupBy(
-        "table_name", "column_name", "kind", "value").agg(F.count(F.lit(1)).alias("n"))
+    per_value = (reduce(DataFrame.unionByName, cells).groupBy("nth", "value").agg(F.count(F.lit(1)).alias("n"))
+                 .join(F.broadcast(columns.select("nth", "kind")), "nth"))
 
     value, kind, stripped = F.col("value"), F.col("kind"), text.strip("value")
     typed = {"text": value, "number": F.when(kind == "number", value).try_cast("bigint"),
@@ -196,11 +196,11 @@ def raw_data_profile(tables: dict[str, DataFrame]) -> DataFrame:
         return F.when(F.first("kind") == "text", of_kind["text"]).when(
             F.first("kind") == "number", of_kind["number"]).otherwise(of_kind["date"])
 
-    profile = per_value.groupBy("table_name", "column_name").agg(
+    profile = per_value.groupBy("nth").agg(
         F.sum("n").alias("rows"), rows_where(value.isNull()).alias("nulls"),
         rows_where((kind == "text") & (stripped == "")).alias("blanks"),
         rows_where((kind == "text") & (stripped != "") & (stripped != value)).alias("padded"),
         F.count("value").alias("distinct_values"),
         extreme(F.min).alias("min_value"), extreme(F.max).alias("max_value"))
-    return columns.drop("kind").join(profile, ["table_name", "column_name"], "left").fillna(
+    return columns.drop("kind").join(profile, "nth", "left").drop("nth").fillna(
         0, ["rows", "nulls", "blanks", "padded", "distinct_values"])

@@ -9,7 +9,7 @@ import pytest
 
 import small_warehouse as sw
 from starhouse.operators.lookup import fanout_left_join
-from starhouse.plans import baskets, gold, kpi, loads, silver
+from starhouse.plans import baskets, gold, kpi, loads, quality, silver
 from starhouse.sources.raw import read_raw
 from starhouse.sources.warehouse import Warehouse
 
@@ -129,14 +129,20 @@ def test_fact_load_moves_no_product_number_by_customer(spark, wh):
     assert moved and not any("sls_prd_key" in columns for columns in moved)
 
 
-def test_star_view_moves_no_product_attributes_by_customer(spark, wh):
-    g = loads.gold_tables(spark, wh[1])
-    view = gold.star_view(g["fact_sales"], g["dim_products"], g["dim_customers"], detect_hot_keys=False)
-    moved = shuffled_by(view, "customer_key")
-    assert moved and not any("product_name" in columns for columns in moved)
+def test_profile_moves_each_value_without_its_columns_names(spark, wh):
+    raw, _ = wh
+    text = plan(quality.raw_data_profile({"crm_prd_info": read_raw(spark, raw, "crm_prd_info")}))
+    assert re.search(r"hashpartitioning\(nth#\d+, value#\d+", text), text
 
 
 def test_lines_of_a_product_in_most_orders_are_spread(spark):
     fact = spark.range(4000).selectExpr("concat('o', id) AS order_number", "int(if(id % 4 = 0, id % 50, 99)) AS product_key")
     text = plan(baskets.usual_lines(fact, 5))
     assert "_salt" in text, text
+
+
+def test_star_view_moves_no_product_attributes_by_customer(spark, wh):
+    g = loads.gold_tables(spark, wh[1])
+    view = gold.star_view(g["fact_sales"], g["dim_products"], g["dim_customers"], detect_hot_keys=False)
+    moved = shuffled_by(view, "customer_key")
+    assert moved and not any("product_name" in columns for columns in moved)
