@@ -107,6 +107,16 @@ def test_row_copies(spark):
         (*row, before.count(row), after.count(row)) for row in {*before, *after}}
 
 
+def test_parts_that_hold_the_same_rows_are_left_out(spark):
+    schema = "day int, a string, b string"
+    before = [(1, "x", None), (1, "y", "y"), (None, "x", "x"), (2, "x", None), (3, "x", "x"), (3, "x", "x"), (4, "x", "x")]
+    after = [(None, "x", "x"), (1, "y", "y"), (1, "x", None), (2, None, "x"), (3, "y", "y"), (3, "y", "y"), (5, "x", "x")]
+    frames = [spark.createDataFrame(rows, schema) for rows in (before, after)]
+    for rows, left in zip((before, after), changes.without_equal_parts(*frames, ("day",))):
+        assert sorted(map(str, map(tuple, left.collect()))) == sorted(str(r) for r in rows if r[0] not in (None, 1))
+    assert not any(left.count() for left in changes.without_equal_parts(frames[0], frames[0]))
+
+
 def test_changes_between_warehouses(spark, data_dir):
     raw_dir = f"{data_dir}/sf0.001"
     before, after, rows = q.built_warehouse(spark, raw_dir), q.new_warehouse(spark, "after"), q.new_warehouse(spark, "rows")
