@@ -80,14 +80,13 @@ def _build(spark: SparkSession, delivery, wh: Warehouse, built: Warehouse, load_
 
     waiting = wh.read(GOLD, "rejected_sales").select(*(c for c in new_lines.columns if c != "dwh_create_date"))
     lines = built.read(SILVER, "crm_sales_details").drop("dwh_create_date").unionByName(waiting)
-    keyed = gold.resolve_with_maps(lines, built.read(GOLD, "customer_key_map").drop("dwh_create_date"), products)
-    # Stored once, since both the fact and the quarantine are cut from it.
-    built.write(keyed, _STATE, "keyed_lines")
-    keyed = built.read(_STATE, "keyed_lines")
+    customer_keys = built.read(GOLD, "customer_key_map").drop("dwh_create_date")
+    hot = gold.sales_hot_keys(lines)
+    keyed = gold.resolve_with_maps(lines, customer_keys, products, hot=hot)
     last_key = wh.read(GOLD, "fact_sales").select(F.coalesce(F.max("sale_key"), F.lit(0))).first()[0]
     fact = gold.fact_rows(keyed, load_ts).withColumn("sale_key", F.col("sale_key") + F.lit(last_key))
     built.write(fact, GOLD, "fact_sales")
-    built.write(gold.rejected_rows(keyed, load_ts), GOLD, "rejected_sales")
+    built.write(gold.unknown_key_lines(lines, customer_keys, products, load_ts, hot=hot), GOLD, "rejected_sales")
     built.write(spark.range(1).select(silver.load_time(load_ts).alias("load_time")), _STATE, "ready")
 
 
